@@ -57,20 +57,30 @@ _SEP = "\u0001"
 _JOINED = _SEP.join(f"${i}" for i in range(1, 14))
 
 
-def split_line(value: Column) -> Column:
-    """ARRAY<STRING> of the 13 fields of a well-formed line, else NULL.
+def joined_fields(value: Column) -> Column:
+    """The line regex applied once: the 13 fields split apart when the line
+    matches, else the unchanged line as a single piece."""
+    return F.split(F.regexp_replace(value, LINE_PATTERN, _JOINED), _SEP)
 
-    The common path is one ``regexp_replace`` plus a ``split``.  A line that
-    already contains the separator character takes the slower path of one
-    ``regexp_extract`` per field, so the result is exact for every input.
-    """
-    joined = F.split(F.regexp_replace(value, LINE_PATTERN, _JOINED), _SEP)
-    fast = F.when(F.size(joined) == 13, joined)
+
+def finish_fields(value: Column, joined: Column) -> Column:
+    """ARRAY<STRING> of the 13 fields of a well-formed line, else NULL, from
+    :func:`joined_fields`.  A line that already contains the separator
+    character takes the slower path of one ``regexp_extract`` per field, so
+    the result is exact for every input."""
     slow = F.when(
         value.rlike(LINE_PATTERN),
         F.array(*[F.regexp_extract(value, LINE_PATTERN, i) for i in range(1, 14)]),
     )
-    return F.when(value.contains(_SEP), slow).otherwise(fast)
+    return F.when(value.contains(_SEP), slow).when(F.size(joined) == 13, joined)
+
+
+def split_line(value: Column) -> Column:
+    """ARRAY<STRING> of the 13 fields of a well-formed line, else NULL.
+
+    As one expression; :func:`logsift.operators.parse.with_fields` runs the
+    regex once per line by materialising :func:`joined_fields` first."""
+    return finish_fields(value, joined_fields(value))
 
 
 def is_well_formed(value: Column) -> Column:

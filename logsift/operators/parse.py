@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.line import PARSED_FIELDS, split_line
+from logsift.functions.line import PARSED_FIELDS, finish_fields, joined_fields
 
 FIELDS = "_fields"
 
 
 def with_fields(df: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``_fields``: the 13 fields of a well-formed line, NULL otherwise."""
-    return df.select("*", F.explode(F.array(split_line(F.col(value)))).alias(FIELDS))
+    """Adds ``_fields``: the 13 fields of a well-formed line, NULL otherwise.
+
+    The regex result comes out of a generator, so it is computed once per
+    line and no filter on the fields can be pushed below it."""
+    raw = df.select("*", F.explode(F.array(joined_fields(F.col(value)))).alias("_joined"))
+    return raw.select(*df.columns, finish_fields(F.col(value), F.col("_joined")).alias(FIELDS))
 
 
 def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
