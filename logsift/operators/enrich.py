@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.agent import agent_labels, browser, device, operating_system
+from logsift.sources.tables import spread
 
 
 def enrich_user_agent(df: DataFrame, agent: str = "user_agent", keep_raw: bool = False) -> DataFrame:
     """Appends browser, os and device.  The labels come from one generator
     over a single struct, so filters on them do not re-run the rule chains."""
-    out = df.select("*", F.inline(F.array(agent_labels(F.col(agent)))))
+    out = spread(df).select("*", F.inline(F.array(agent_labels(F.col(agent)))))
     return out if keep_raw else out.drop(agent)
 
 

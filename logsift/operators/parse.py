@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.line import PARSED_FIELDS, finish_fields, joined_fields
+from logsift.sources.tables import spread
 
 FIELDS = "_fields"
 
@@ -20,7 +21,7 @@ def with_fields(df: DataFrame, value: str = "value") -> DataFrame:
 
     The regex result comes out of a generator, so it is computed once per
     line and no filter on the fields can be pushed below it."""
-    raw = df.select("*", F.explode(F.array(joined_fields(F.col(value)))).alias("_joined"))
+    raw = spread(df).select("*", F.explode(F.array(joined_fields(F.col(value)))).alias("_joined"))
     return raw.select(*df.columns, finish_fields(F.col(value), F.col("_joined")).alias(FIELDS))
 
 

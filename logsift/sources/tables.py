@@ -64,6 +64,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) ->
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan gives
+    fewer tasks than there are cores (a small table stored as one row group),
+    so per-row regex work runs in parallel.  A large table already scans as
+    many tasks and is returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw log text, one row per line, with the daily file it came from."""
     return read_table(spark, tables_dir, "access_lines", ACCESS_LINES)
