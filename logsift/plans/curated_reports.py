@@ -496,14 +496,11 @@ where rank <= 10
 def heavy_hitter_routes(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Routes that take at least ``share`` of all current requests, with
     their counts.  Route counts are exact: the aggregate has one row per
-    route, so it is cheap at any volume."""
+    route, so it is cheap at any volume; the total is summed from it."""
     counts = _with_route(_current(spark, tables_dir)).groupBy("route").agg(_count().alias("requests_estimate"))
-    total = F.sum("requests_estimate").over(Window.partitionBy())
-    return (
-        counts.withColumn("_t", total)
-        .where(F.col("requests_estimate") >= F.col("_t") * F.lit(share))
-        .select("route", "requests_estimate")
-    )
+    counts = counts.persist()
+    total = counts.agg(F.sum("requests_estimate")).first()[0] or 0
+    return counts.where(F.col("requests_estimate") >= F.lit(total * share)).select("route", "requests_estimate")
 
 
 HEAVY_HITTER_ROUTES_SQL = CURRENT_ROWS_SQL + f""",

@@ -246,3 +246,24 @@ def pipeline_funnel(
         "stage",
         "rows",
     )
+
+
+def load_user_activity(lines: DataFrame, root: str, quarantine_dir: str) -> DataFrame:
+    """Parses raw lines, appends the user-activity rows to one table per
+    source and batch under ``root`` and writes malformed lines to
+    ``quarantine_dir``.  Returns the malformed count per file."""
+    good, bad = split_malformed(lines.select("line_id", "file_path", "value"))
+    good = good.persist()
+    append_user_activity(user_activity_rows(good), root)
+    files.write_quarantine(bad, quarantine_dir)
+    good.unpersist()
+    return malformed_per_file(bad)
+
+
+def validate_and_load(curated: DataFrame, root: str, validation: DataFrame) -> DataFrame:
+    """Computes the validation report first, then loads the current rows
+    into the serving tables.  Returns the report (rule, violations)."""
+    report = validation.persist()
+    report.count()
+    load_serving_tables(serving_rows(curated), root)
+    return report

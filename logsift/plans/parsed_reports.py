@@ -157,6 +157,16 @@ def typing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.typing_rejects(_parsed(spark, tables_dir))
 
 
+def quarantine_typing_rejects(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Writes the typing rejects with their reasons to ``out_dir`` (Parquet,
+    one folder per source, replaced on rerun) and returns them."""
+    from logsift.sources.files import write_quarantine
+
+    rejects = typing_rejects(spark, tables_dir)
+    write_quarantine(rejects, out_dir)
+    return rejects
+
+
 TYPING_REJECTS_SQL = f"""
 select file_path, time, bytesize, processing_time, reasons from (
     select file_path, time, bytesize, processing_time,

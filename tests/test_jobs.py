@@ -155,3 +155,53 @@ def test_scans_prune_columns(spark):
 
     plan = _physical(curated_reports.requests_per_browser(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<browser:string,source:string,log_date:date,run_id:string>" in plan
+
+
+def test_curated_csv_round_trip(spark):
+    curated = job_queries.curate_parsed_logs(spark, data_dir("odd"))
+    root = os.path.join(_scratch(), "curated")
+    files.write_partitioned_csv(curated, root)
+    back = files.read_curated_csv(spark, [root])
+    cols = list(jobs.CURATED_COLUMNS)
+
+    def norm(rows):
+        return sorted((tuple(x if x != "" else None for x in r) for r in rows), key=str)
+
+    assert norm(back.select(*cols).collect()) == norm(curated.select(*cols).collect())
+    assert set(back.columns) >= {"source", "batch", "log_date"}
+    inferred = files.read_csv_inferred(spark, [root])
+    assert inferred.columns[:3] == ["_c0", "_c1", "_c2"] and inferred.count() == curated.count()
+
+
+def test_user_activity_load_writes_tables_and_quarantine(spark, lines):
+    root, quarantine = _scratch(), _scratch()
+    counts = jobs.load_user_activity(lines, os.path.join(root, "t"), os.path.join(quarantine, "q"))
+    assert [tuple(r) for r in counts.collect()] == [(FILE, 1)]
+    assert os.path.isdir(os.path.join(root, "t", "serving_table=web_02"))
+    assert spark.read.parquet(os.path.join(root, "t")).count() == 5
+
+
+def test_whole_flow_counts_match_outputs(spark):
+    tables_dir = data_dir("odd")
+    out = _scratch()
+    funnel = {(r["source"], r["batch"], r["stage"]): r["rows"] for r in jobs.run_pipeline(spark, tables_dir, out).collect()}
+    curated = spark.read.schema(files.CURATED_SCHEMA).csv(os.path.join(out, "curated"), escape='"')
+    assert curated.count() == sum(v for (s, b, st), v in funnel.items() if st == "curated")
+    assert spark.read.parquet(os.path.join(out, "serving")).count() == curated.count()
+    stages = ["listed", "well_formed", "valid", "allowed_browser", "curated"]
+    for s, b in {(s, b) for s, b, _ in funnel}:
+        counts = [funnel[(s, b, st)] for st in stages]
+        assert counts == sorted(counts, reverse=True)
+
+
+def test_validate_then_load(spark):
+    from logsift.plans import curated_reports
+    from logsift.sources import tables
+
+    tables_dir = data_dir("odd")
+    root = _scratch()
+    report = jobs.validate_and_load(
+        tables.curated_requests(spark, tables_dir), root, curated_reports.validate_curated_partitions(spark, tables_dir)
+    )
+    assert sorted(r["rule"] for r in report.collect()) == ["batch", "device", "source"]
+    assert spark.read.parquet(root).count() == job_queries.load_curated_tables(spark, tables_dir).count()
