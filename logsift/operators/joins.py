@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest row count broadcast to every executor.  Tables keyed by daily file
 # (source, log_date) stay far below it: they grow with calendar days, not
 # with the number of requests.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
