@@ -113,8 +113,11 @@ def referer_path(referer: Column) -> Column:
 
 
 def source_of_path(file_path: Column) -> Column:
-    """'web' from 'web_log/log_01/access_2025-01-06.txt'."""
-    return F.when(file_path.contains("_log/"), F.substring_index(file_path, "_log/", 1))
+    """'web' from 'web_log/log_01/access_2025-01-06.txt': the text before
+    '_log/', from the start of that path segment (so a full URI such as
+    'hdfs://nn/logs/web_log/...' also gives 'web')."""
+    before = F.substring_index(file_path, "_log/", 1)
+    return F.when(file_path.contains("_log/"), F.substring_index(before, "/", -1))
 
 
 def batch_of_path(file_path: Column) -> Column:

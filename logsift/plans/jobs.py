@@ -267,3 +267,26 @@ def validate_and_load(curated: DataFrame, root: str, validation: DataFrame) -> D
     report.count()
     load_serving_tables(serving_rows(curated), root)
     return report
+
+
+def _inside(path: str, folder: str) -> bool:
+    a, b = path.rstrip("/") + "/", folder.rstrip("/") + "/"
+    return a.startswith(b) or b.startswith(a)
+
+
+def convert_files_to_csv(
+    spark: SparkSession, src_paths: Iterable[str], out_dir: str, quarantine_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Raw daily log files (text, any Hadoop path) to headerless 13-column
+    CSV per source, batch and date, with malformed lines quarantined.
+
+    Refuses output folders that overlap an input path, so a conversion
+    never writes over the logs it reads.  Returns malformed counts per file.
+    """
+    src_paths = list(src_paths)
+    for target in (out_dir, quarantine_dir):
+        if any(_inside(src, target) for src in src_paths):
+            raise ValueError(f"output {target!r} overlaps an input path")
+    raw = files.read_raw_logs(spark, src_paths)
+    lines = raw.withColumn("line_id", F.monotonically_increasing_id())
+    return convert_to_csv(lines, out_dir, quarantine_dir, mode)

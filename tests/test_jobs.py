@@ -205,3 +205,18 @@ def test_validate_then_load(spark):
     )
     assert sorted(r["rule"] for r in report.collect()) == ["batch", "device", "source"]
     assert spark.read.parquet(root).count() == job_queries.load_curated_tables(spark, tables_dir).count()
+
+
+def test_convert_files_never_writes_over_input(spark):
+    root = _scratch()
+    src_dir = os.path.join(root, "web_log", "log_02")
+    os.makedirs(src_dir)
+    path = os.path.join(src_dir, "access_2024-02-05.txt")
+    with open(path, "w") as fh:
+        fh.write("\n".join(LINES))
+    with pytest.raises(ValueError):
+        jobs.convert_files_to_csv(spark, [path], os.path.join(root, "web_log"), os.path.join(root, "q"))
+    counts = jobs.convert_files_to_csv(spark, [path], os.path.join(root, "csv"), os.path.join(root, "q"))
+    assert [r["malformed"] for r in counts.collect()] == [1]
+    folder = glob.glob(os.path.join(root, "csv", "source=web", "batch=02", "log_date=2024-02-05"))
+    assert folder and files.read_parsed_csv(spark, folder).count() == len(LINES) - 1
