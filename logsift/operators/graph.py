@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from logsift.operators.lineage import cut
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def connected_components(
     memberships: DataFrame, node: str, hub: str, max_rounds: int = 400, check_every: int = 3
 ) -> DataFrame:
@@ -29,19 +33,28 @@ def connected_components(
     compared with the previous checkpoint, and the rounds stop once no
     label changed.
     """
+    parts = _partitions(memberships)
     nodes = memberships.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
-    edges = cut(
+    edges = (
         memberships.select(F.col(node).alias("node"), F.col(hub).alias("hub"))
         .where(F.col("node").isNotNull() & F.col("hub").isNotNull())
         .distinct()
     )
-    labels = cut(nodes.select("node", F.col("node").alias("label")))
+    # Two layouts of the edges, each partitioned once, so a round moves only
+    # aggregated labels and never the edges themselves.
+    by_node = cut(edges.repartition(parts, "node"))
+    by_hub = cut(edges.repartition(parts, "hub"))
+    labels = cut(nodes.select("node", F.col("node").alias("label")).repartition(parts, "node"))
     for _ in range(0, max_rounds, check_every):
         state = labels
         for _ in range(check_every):
-            hub_label = edges.join(state, "node").groupBy("hub").agg(F.min("label").alias("label"))
-            offered = edges.join(hub_label, "hub").select("node", "label").unionByName(state)
-            state = offered.groupBy("node").agg(F.min("label").alias("label"))
+            hub_label = (
+                by_node.join(state.repartition(parts, "node"), "node")
+                .groupBy("hub")
+                .agg(F.min("label").alias("label"))
+            )
+            offered = by_hub.join(hub_label.repartition(parts, "hub"), "hub").select("node", "label")
+            state = offered.unionByName(state).groupBy("node").agg(F.min("label").alias("label"))
         state = cut(state)
         moved = state.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         labels = state
@@ -76,8 +89,13 @@ def pagerank(
     """
     weights = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("w"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
+    parts = _partitions(edges)
+    # The transitions are partitioned by source once; each round moves only
+    # the rank vector to them (or broadcasts it when Spark finds it small).
     transitions = cut(
-        weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        weights.join(out_weight, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src")
     )
     nodes = cut(
         transitions.select(F.col("src").alias("node"))
@@ -93,7 +111,8 @@ def pagerank(
     for _ in range(0, max_rounds, check_every):
         state = x
         for _ in range(check_every):
-            flow = transitions.join(state.select(F.col("node").alias("src"), "x"), "src").select(
+            ranks = state.select(F.col("node").alias("src"), "x").repartition(parts, "src")
+            flow = transitions.join(ranks, "src").select(
                 F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c")
             )
             state = flow.unionByName(zeros).groupBy("node").agg(
