@@ -156,25 +156,67 @@ from access_lines group by file_path
 """
 
 
-def first_lines_sample(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> DataFrame:
-    """The first ``n`` lines in ingest (line_id) order, copies counted.
-
-    Only the ``line_id`` column goes through the top-n step, which keeps the
-    per-task buffer small; the rows are then selected by a cutoff id.  Rows
-    sharing a line id are identical, so any copies at the cutoff will do.
+def first_lines_sample(
+    spark: SparkSession, tables_dir: str, n: int = 1_000_000, buckets: int = 4096, exact_below: int = 2_000_000
+) -> DataFrame:
+    """The first ``n`` lines in ingest (line_id) order, copies counted."""
+    return first_rows_by_id(_lines(spark, tables_dir), "line_id", n, buckets, exact_below)
+
+
+def first_rows_by_id(df: DataFrame, id_col: str, n: int, buckets: int = 4096, exact_below: int = 2_000_000) -> DataFrame:
+    """The ``n`` rows with the smallest ``id_col``, where rows sharing an id
+    are identical copies.
+
+    No task ever sorts more than ``exact_below`` ids: one aggregate pass
+    counts rows per equal-width id bucket, the bucket where the running
+    count reaches ``n`` is found in that small histogram, every row below it
+    is taken by a filter, and the search repeats inside the cutoff bucket
+    until it holds few enough rows to order, or a single id (whose copies
+    are interchangeable).
     """
-    lines = _lines(spark, tables_dir)
-    ids = lines.select("line_id").orderBy("line_id").limit(n).persist()
-    cutoff_row = ids.agg(F.max("line_id").alias("c"), _count().alias("k")).first()
-    cutoff, taken = cutoff_row["c"], cutoff_row["k"]
-    if cutoff is None:
-        ids.unpersist()
-        return lines.limit(0)
-    below = ids.where(F.col("line_id") < cutoff).count()
-    ids.unpersist()
-    before = lines.where(F.col("line_id") < F.lit(cutoff))
-    at = lines.where(F.col("line_id") == F.lit(cutoff)).limit(taken - below)
-    return before.unionByName(at)
+    ids = df.select(id_col).where(F.col(id_col).isNotNull())
+    bounds = ids.agg(F.min(id_col), F.max(id_col)).first()
+    low, high = bounds[0], bounds[1]
+    if low is None:
+        return df.limit(0)
+    taken = 0
+    pieces = []
+    while True:
+        window = ids.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) <= F.lit(high)))
+        if low == high:
+            pieces.append(df.where(F.col(id_col) == F.lit(low)).limit(n - taken))
+            break
+        width = (high - low) // buckets + 1
+        hist = (
+            window.groupBy(F.floor((F.col(id_col) - F.lit(low)) / F.lit(width)).alias("b"))
+            .agg(F.count(F.lit(1)).alias("c"))
+            .orderBy("b")
+            .collect()
+        )
+        total = sum(r["c"] for r in hist)
+        if taken + total <= n:
+            pieces.append(df.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) <= F.lit(high))))
+            break
+        running = taken
+        for r in hist:
+            if running + r["c"] >= n:
+                cut_low = low + r["b"] * width
+                cut_high = min(high, cut_low + width - 1)
+                count_in = r["c"]
+                break
+            running += r["c"]
+        if cut_low > low:
+            pieces.append(df.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) < F.lit(cut_low))))
+        taken = running
+        low, high = cut_low, cut_high
+        if count_in <= exact_below:
+            inside = df.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) <= F.lit(high)))
+            pieces.append(inside.orderBy(id_col).limit(n - taken))
+            break
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out
 
 
 FIRST_LINES_SAMPLE_SQL = """

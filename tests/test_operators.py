@@ -191,3 +191,15 @@ def test_profile_and_present_counts(spark):
     assert prof == {("x", "a"): 2, ("x", "b"): 1, ("y", "-"): 1, ("y", ""): 1, ("y", " - "): 1}
     pc = {r["column_name"]: tuple(r)[1:] for r in present_counts(df, ["x", "y"]).collect()}
     assert pc == {"x": (4, 3, 2), "y": (4, 1, 1)}
+
+
+def test_first_rows_by_id_matches_sort(spark):
+    from logsift.plans.line_reports import first_rows_by_id
+
+    rnd = random.Random(2)
+    ids = [rnd.randint(0, 10**12) for _ in range(3000)] + [5] * 40 + [10**12 + 7] * 3
+    df = spark.createDataFrame([(i, f"v{i}") for i in ids], "line_id long, value string")
+    for n in (1, 17, 40, 45, 2999, 3043, 5000):
+        for exact_below in (10, 100000):
+            got = sorted(r["line_id"] for r in first_rows_by_id(df, "line_id", n, buckets=8, exact_below=exact_below).collect())
+            assert got == sorted(ids)[:n], (n, exact_below)
