@@ -69,3 +69,11 @@ def test_union_logs_keeps_duplicates(spark):
     a = spark.createDataFrame([("x", 1), ("x", 1)], "k string, v long")
     b = spark.createDataFrame([(1, "x")], "v long, k string")
     assert union_logs(a, b).count() == 3
+
+
+def test_catalogue_lists_every_report():
+    from logsift.plans.catalog import reports
+
+    found = reports()
+    assert {"requests_per_browser", "curate_parsed_logs", "page_rank_by_referer", "device_class_model"} <= set(found)
+    assert "quarantine_bad_lines" not in found
