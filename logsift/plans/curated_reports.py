@@ -685,3 +685,39 @@ from s group by email, sid
 def latest_run_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current run of each daily file."""
     return latest_runs(tables.curated_requests(spark, tables_dir))
+
+
+def route_error_hotspots(spark: SparkSession, tables_dir: str, min_requests: int = 20, factor: float = 3.0) -> DataFrame:
+    """Route-hours whose server-error rate is at least ``factor`` times the
+    route's own rate over the whole period (and above zero), with at least
+    ``min_requests`` requests: failing endpoints during traffic storms."""
+    rows = _with_route(_current(spark, tables_dir)).where(F.col("datetime").isNotNull())
+    err = F.col("status_code").startswith("5")
+    hourly = rows.groupBy("route", V.floor_time(F.col("datetime"), 3600).alias("hour")).agg(
+        _count().alias("requests"), F.count_if(err).alias("server_errors")
+    )
+    per_route = Window.partitionBy("route")
+    rate = (F.col("server_errors") / F.col("requests")).cast("double")
+    overall = (F.sum("server_errors").over(per_route) / F.sum("requests").over(per_route)).cast("double")
+    return (
+        hourly.select("route", "hour", "requests", "server_errors", rate.alias("error_rate"), overall.alias("route_error_rate"))
+        .where(
+            (F.col("requests") >= min_requests)
+            & (F.col("server_errors") > 0)
+            & (F.col("error_rate") >= F.lit(factor) * F.col("route_error_rate"))
+        )
+    )
+
+
+ROUTE_ERROR_HOTSPOTS_SQL = CURRENT_ROWS_SQL + f""",
+h as (
+    select {ROUTE_SQL} as route, date_trunc('hour', datetime) as hour, count(*) as requests,
+           count(*) filter (where starts_with(status_code, '5')) as server_errors
+    from cur where datetime is not null group by all
+),
+o as (select route, (sum(server_errors) / sum(requests))::DOUBLE as route_error_rate from h group by route)
+select h.route, hour, requests::BIGINT as requests, server_errors::BIGINT as server_errors,
+       (server_errors / requests)::DOUBLE as error_rate, route_error_rate
+from h join o on h.route is not distinct from o.route
+where requests >= 20 and server_errors > 0 and server_errors / requests >= 3.0 * route_error_rate
+"""

@@ -412,3 +412,62 @@ select email,
        count(*)::BIGINT as requests
 from parsed_requests where email <> '-' group by email
 """
+
+
+def rule_removal_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, log-text bytes and response bytes removed by each curation rule
+    on its own, per source and week of the file date: the first rule that
+    rejects a row is charged with it (invalid, browser not allowed, unknown
+    OS), and 'kept' rows are listed too, so each (source, week) adds up to
+    its input."""
+    enriched = enrich_user_agent(fill_empty(_parsed(spark, tables_dir)), keep_raw=True)
+    text_bytes = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in PARSED_FIELDS)
+    from logsift.functions.agent import ALLOWED_BROWSERS
+
+    verdict = (
+        F.when(~R.valid_condition(), F.lit("invalid"))
+        .when(~F.coalesce(F.col("browser").isin(*ALLOWED_BROWSERS), F.lit(False)), F.lit("browser not allowed"))
+        .when(~F.coalesce(F.col("os") != "Other", F.lit(False)), F.lit("unknown os"))
+        .otherwise(F.lit("kept"))
+    )
+    marked = enriched.select(
+        V.source_of_path(F.col("file_path")).alias("source"),
+        V.week_start(V.date_of_path(F.col("file_path"))).alias("week_start"),
+        verdict.alias("rule"),
+        text_bytes.alias("_text"),
+        V.byte_size(F.col("bytesize")).alias("_served"),
+    )
+    return marked.groupBy("source", "week_start", "rule").agg(
+        _count().alias("rows"),
+        F.sum("_text").cast("bigint").alias("text_bytes"),
+        F.coalesce(F.sum("_served"), F.lit(0)).cast("bigint").alias("served_bytes"),
+    )
+
+
+def agent_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of the file date: requests whose agent has a usable human
+    review, and how many of them the rule table labels with a device class
+    other than the reviewers' consensus.  A rising share says the rule
+    table needs new entries."""
+    from logsift.functions.agent import device
+    from logsift.operators.joins import broadcast_if_small
+    from logsift.plans.models import consensus
+
+    agreed = broadcast_if_small(
+        consensus(tables.agent_reviews(spark, tables_dir)).select("user_agent", F.col("device_class").alias("_agreed"))
+    )
+    rows = _parsed(spark, tables_dir).select("file_path", "user_agent").join(agreed, "user_agent")
+    per_agent = rows.groupBy(V.week_start(V.date_of_path(F.col("file_path"))).alias("week_start"), "user_agent", "_agreed").agg(
+        _count().alias("n")
+    )
+    labelled = per_agent.withColumn("_rule", device(F.coalesce(F.col("user_agent"), F.lit(""))))
+    return (
+        labelled.groupBy("week_start")
+        .agg(
+            F.sum("n").cast("bigint").alias("reviewed_requests"),
+            F.coalesce(F.sum(F.when(F.col("_rule") != F.col("_agreed"), F.col("n"))), F.lit(0))
+            .cast("bigint")
+            .alias("disagreeing_requests"),
+        )
+        .withColumn("disagreement", (F.col("disagreeing_requests") / F.col("reviewed_requests")).cast("double"))
+    )

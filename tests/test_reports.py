@@ -82,3 +82,17 @@ def test_agent_labels_per_distinct_agent(spark, tables_dir):
     assert agents.count() == agents.select("user_agent").distinct().count()
     other = P.agents_of_device_other(spark, tables_dir).collect()
     assert all(r["requests"] > 0 for r in other)
+
+
+def test_rule_breakdown_adds_up(spark, tables_dir):
+    rows = P.rule_removal_breakdown(spark, tables_dir).collect()
+    totals = {r["level"]: r for r in P.bytes_removed_by_rules(spark, tables_dir).collect() if r["level"] == 1}[1]
+    assert sum(r["rows"] for r in rows) == totals["rows"]
+    assert sum(r["rows"] for r in rows if r["rule"] != "kept") == totals["removed_rows"]
+    assert sum(r["text_bytes"] for r in rows if r["rule"] != "kept") == totals["removed_text_bytes"]
+
+
+def test_label_drift_shares(spark, tables_dir):
+    rows = P.agent_label_drift(spark, tables_dir).collect()
+    assert all(0 <= r["disagreement"] <= 1 for r in rows)
+    assert all(r["disagreeing_requests"] <= r["reviewed_requests"] for r in rows)
