@@ -471,3 +471,56 @@ def agent_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .withColumn("disagreement", (F.col("disagreeing_requests") / F.col("reviewed_requests")).cast("double"))
     )
+
+
+def login_success_after_failures(
+    spark: SparkSession, tables_dir: str, min_failures: int = 5, within_minutes: int = 30
+) -> DataFrame:
+    """Password-guessing bursts (at least ``min_failures`` 401/403 for one
+    address and account in a ten-minute window) followed by a successful
+    (2xx or 3xx) POST to a login path from the same address for the same
+    account, from the window's start until ``within_minutes`` after its end:
+    likely compromised accounts.  Bursts are few, so they are broadcast
+    behind a size check against the successful logins."""
+    from logsift.operators.joins import broadcast_if_small
+
+    bursts = broadcast_if_small(auth_failure_bursts(spark, tables_dir, min_failures))
+    status = F.col("status_code")
+    logins = _timed(
+        _parsed(spark, tables_dir).where(
+            (F.col("request") == "POST")
+            & F.col("url").startswith("/login")
+            & (status.startswith("2") | status.startswith("3"))
+            & V.is_present(F.col("ip"))
+            & F.col("email").isNotNull()
+        )
+    ).select("ip", "email", F.col("_t").alias("success_at"))
+    horizon = F.expr(f"INTERVAL {10 + int(within_minutes)} MINUTES")
+    cond = (
+        (logins["ip"] == bursts["ip"])
+        & (logins["email"] == bursts["email"])
+        & (logins["success_at"] >= bursts["window_start"])
+        & (logins["success_at"] < bursts["window_start"] + horizon)
+    )
+    joined = logins.join(bursts, cond)
+    return joined.groupBy(bursts["ip"], bursts["email"], bursts["window_start"], bursts["failures"]).agg(
+        F.min("success_at").alias("first_success_at"), F.count(F.lit(1)).alias("successes")
+    )
+
+
+LOGIN_SUCCESS_AFTER_FAILURES_SQL = f"""
+with t as (select *, {LOG_TIME_SQL} as ts from parsed_requests),
+b as (
+    select ip, email, time_bucket(interval 10 minute, ts) as window_start, count(*)::BIGINT as failures
+    from t where status_code in ('401', '403') and ip <> '-' and email is not null and ts is not null
+    group by all having count(*) >= 5
+),
+s as (
+    select ip, email, ts from t
+    where request = 'POST' and starts_with(url, '/login') and (starts_with(status_code, '2') or starts_with(status_code, '3'))
+      and ip <> '-' and email is not null and ts is not null
+)
+select b.ip, b.email, b.window_start, b.failures, min(s.ts) as first_success_at, count(*)::BIGINT as successes
+from b join s on s.ip = b.ip and s.email = b.email and s.ts >= b.window_start and s.ts < b.window_start + interval 40 minute
+group by b.ip, b.email, b.window_start, b.failures
+"""
