@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.agent import agent_labels, browser, device, operating_system
-from logsift.sources.tables import spread
+from logsift.operators.layout import spread
 
 
 def enrich_user_agent(df: DataFrame, agent: str = "user_agent", keep_raw: bool = False) -> DataFrame:

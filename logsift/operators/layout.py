@@ -1,0 +1,19 @@
+"""Layout of small inputs across the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan gives
+    fewer tasks than there are cores (a small table stored as one row group),
+    so per-row regex work runs in parallel.  A large table already scans as
+    many tasks and is returned unchanged, without a shuffle, and so is a
+    stream, whose micro-batches are sized by their trigger."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.line import PARSED_FIELDS, finish_fields, joined_fields
-from logsift.sources.tables import spread
+from logsift.operators.layout import spread
 
 FIELDS = "_fields"
 

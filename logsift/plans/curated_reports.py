@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import values as V
 from logsift.functions.agent import DEVICE_CLASSES
+from logsift.operators.profile import filter_funnel, profile
 from logsift.operators.quantiles import approx_percentiles, exact_percentiles
 from logsift.operators.runs import current_rows, latest_runs
 from logsift.operators.sample import stratified_sample
@@ -126,8 +127,6 @@ from cur group by source, browser
 def profile_log_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per value of browser, os and device (current curated rows) and of
     identifier, go_agent and protocol (all parsed rows); NULL is not counted."""
-    from logsift.operators.profile import profile
-
     curated = profile(_current(spark, tables_dir), ["browser", "os", "device"])
     parsed = profile(tables.parsed_requests(spark, tables_dir), ["identifier", "go_agent", "protocol"])
     return curated.unionByName(parsed)
@@ -291,8 +290,6 @@ from curated_requests
 def device_filter_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows left after removing device Server, then device Other,
     with the rows and percentage each step removes."""
-    from logsift.operators.profile import filter_funnel
-
     not_server = F.coalesce(F.col("device") != "Server", F.lit(True))
     not_other = F.coalesce(F.col("device") != "Other", F.lit(True))
     return filter_funnel(_current(spark, tables_dir), [("not Server", not_server), ("not Other", not_other)])

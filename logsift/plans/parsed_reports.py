@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import values as V
-from logsift.functions.agent import agent_labels
+from logsift.functions.agent import ALLOWED_BROWSERS, agent_labels, device
 from logsift.functions.line import PARSED_FIELDS
 from logsift.operators import filters as R
 from logsift.operators import typed as X
 from logsift.operators.enrich import enrich_user_agent
+from logsift.operators.joins import broadcast_if_small
 from logsift.operators.parse import fill_empty, label_missing
 from logsift.operators.profile import filter_funnel, present_counts as present_counts_of, value_counts, value_sets
+from logsift.plans.models import consensus
 from logsift.sources import tables
+from logsift.sources.files import write_quarantine
 
 ALL_COLUMNS_SQL = (
     "ip, identifier, email, time, request, url, protocol, status_code, bytesize, referer, user_agent, go_agent, "
@@ -160,8 +163,6 @@ def typing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_typing_rejects(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Writes the typing rejects with their reasons to ``out_dir`` (Parquet,
     one folder per source, replaced on rerun) and returns them."""
-    from logsift.sources.files import write_quarantine
-
     rejects = typing_rejects(spark, tables_dir)
     write_quarantine(rejects, out_dir)
     return rejects
@@ -422,8 +423,6 @@ def rule_removal_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     its input."""
     enriched = enrich_user_agent(fill_empty(_parsed(spark, tables_dir)), keep_raw=True)
     text_bytes = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in PARSED_FIELDS)
-    from logsift.functions.agent import ALLOWED_BROWSERS
-
     verdict = (
         F.when(~R.valid_condition(), F.lit("invalid"))
         .when(~F.coalesce(F.col("browser").isin(*ALLOWED_BROWSERS), F.lit(False)), F.lit("browser not allowed"))
@@ -449,10 +448,6 @@ def agent_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     review, and how many of them the rule table labels with a device class
     other than the reviewers' consensus.  A rising share says the rule
     table needs new entries."""
-    from logsift.functions.agent import device
-    from logsift.operators.joins import broadcast_if_small
-    from logsift.plans.models import consensus
-
     agreed = broadcast_if_small(
         consensus(tables.agent_reviews(spark, tables_dir)).select("user_agent", F.col("device_class").alias("_agreed"))
     )
@@ -482,8 +477,6 @@ def login_success_after_failures(
     account, from the window's start until ``within_minutes`` after its end:
     likely compromised accounts.  Bursts are few, so they are broadcast
     behind a size check against the successful logins."""
-    from logsift.operators.joins import broadcast_if_small
-
     bursts = broadcast_if_small(auth_failure_bursts(spark, tables_dir, min_failures))
     status = F.col("status_code")
     logins = _timed(
