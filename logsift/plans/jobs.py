@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import values as V
@@ -73,6 +73,30 @@ SERVING_COLUMNS = (
 )
 
 
+def curation_verdict(
+    parsed: DataFrame,
+    exclude_devices: Iterable[str] = (),
+    strict: bool = False,
+    fill: bool = True,
+) -> DataFrame:
+    """Every parsed row, curated (labels added, redundant columns dropped,
+    fields typed), with ``_keep`` saying whether the curation rules keep it
+    and ``_valid`` / ``_allowed`` the first two rules on their own."""
+    df = fill_empty(parsed) if fill else parsed
+    df = enrich_user_agent(df)
+    df = df.withColumns(
+        {
+            "_keep": R.curation_condition(exclude_devices, strict),
+            "_valid": R.valid_condition(strict),
+            "_allowed": F.coalesce(F.col("browser").isin(*ALLOWED_BROWSERS), F.lit(False)),
+        }
+    )
+    df = drop_redundant(df)
+    df = X.type_request_fields(df)
+    extra = [c for c in df.columns if c not in CURATED_COLUMNS and c not in PARSED_FIELDS]
+    return df.select(*CURATED_COLUMNS, *extra)
+
+
 def curate(
     parsed: DataFrame,
     exclude_devices: Iterable[str] = (),
@@ -87,13 +111,8 @@ def curate(
     byte size and processing time.  Anonymous rows are kept.  Columns other
     than the 13 parsed fields (such as file_path) pass through at the end.
     """
-    df = fill_empty(parsed) if fill else parsed
-    df = enrich_user_agent(df)
-    df = df.where(R.curation_condition(exclude_devices, strict))
-    df = drop_redundant(df)
-    df = X.type_request_fields(df)
-    extra = [c for c in df.columns if c not in CURATED_COLUMNS and c not in PARSED_FIELDS]
-    return df.select(*CURATED_COLUMNS, *extra)
+    verdict = curation_verdict(parsed, exclude_devices, strict, fill)
+    return verdict.where(F.col("_keep")).drop("_keep", "_valid", "_allowed")
 
 
 def curate_with_partitions(parsed: DataFrame, **kwargs) -> DataFrame:
@@ -176,6 +195,9 @@ def convert_to_csv(lines: DataFrame, out_dir: str, quarantine_dir: str, mode: st
     return malformed_per_file(bad)
 
 
+FUNNEL_STAGES = ("listed", "well_formed", "valid", "allowed_browser", "curated")
+
+
 def run_pipeline(
     spark: SparkSession,
     tables_dir: str,
@@ -184,21 +206,80 @@ def run_pipeline(
     batches: Iterable[str] = ("01", "02", "03"),
 ) -> DataFrame:
     """The scheduled flow as one Spark job: the listed raw files of the chosen
-    sources and batches are parsed, curated, written as partitioned CSV and
-    loaded into serving tables.  Returns the row count of every stage."""
-    funnel = pipeline_funnel(spark, tables_dir, sources, batches).persist()
+    sources and batches are parsed, curated, written as partitioned CSV,
+    quarantined and loaded into serving tables.  Returns the row count of
+    every stage per source and batch.
+
+    The raw lines are parsed once: a single pass writes ``<out>/staged``
+    (curated rows and malformed lines, partitioned by kind) while
+    ``observe`` counts every stage; the CSV, quarantine and serving outputs
+    then read the staged Parquet.
+    """
+    sources, batches = tuple(sources), tuple(batches)
     lines = tables.access_lines(spark, tables_dir)
     listed = read_listed_files(tables.log_manifests(spark, tables_dir), lines)
     listed = listed.where(F.col("source").isin(*sources) & F.col("batch").isin(*batches))
-    good, bad = split_malformed(listed)
-    curated = curate(good.drop("line_id"))
-    curated = curated.select(*CURATED_COLUMNS, "source", "batch", "log_date")
+    fielded = with_fields(listed)
+    parsed = fielded.select(
+        "line_id",
+        "file_path",
+        "value",
+        "source",
+        "batch",
+        "log_date",
+        F.col(FIELDS).isNotNull().alias("_well_formed"),
+        *[F.get(F.col(FIELDS), i).alias(n) for i, n in enumerate(PARSED_FIELDS)],
+    )
+    verdict = curation_verdict(parsed)
+    valid = F.col("_well_formed") & F.col("_valid")
+    allowed = valid & F.col("_allowed")
+    stage_conditions = {
+        "listed": F.lit(True),
+        "well_formed": F.col("_well_formed"),
+        "valid": valid,
+        "allowed_browser": allowed,
+        "curated": F.col("_well_formed") & F.col("_keep"),
+    }
+    metrics = [
+        F.count_if((F.col("source") == s) & (F.col("batch") == b) & cond).alias(f"{s}|{b}|{stage}")
+        for s in sources
+        for b in batches
+        for stage, cond in stage_conditions.items()
+    ]
+    observation = Observation("pipeline_stages")
+    kind = F.when(~F.col("_well_formed"), F.lit("malformed")).when(F.col("_keep"), F.lit("curated"))
+    out = (
+        verdict.observe(observation, *metrics)
+        .withColumn("kind", kind)
+        .where(F.col("kind").isNotNull())
+        .select(
+            "kind",
+            *CURATED_COLUMNS,
+            "line_id",
+            "file_path",
+            F.when(F.col("kind") == "malformed", F.col("value")).alias("value"),
+            "source",
+            "batch",
+            "log_date",
+        )
+    )
+    staged_dir = f"{out_dir}/staged"
+    files.write_partitioned_parquet(out, staged_dir, ["kind", "source", "batch", "log_date"])
+    counts = observation.get
+    result = spark.read.parquet(staged_dir)
+    curated = result.where(F.col("kind") == "curated").select(*CURATED_COLUMNS, "source", "batch", "log_date")
     files.write_partitioned_csv(curated, f"{out_dir}/curated", mode="overwrite")
-    files.write_quarantine(bad.select("line_id", "file_path", "value"), f"{out_dir}/quarantine")
+    malformed = result.where(F.col("kind") == "malformed").select("line_id", "file_path", "value")
+    files.write_quarantine(malformed, f"{out_dir}/quarantine")
     loaded = curated.select(F.concat("source", "batch").alias("serving_table"), *SERVING_COLUMNS)
     load_serving_tables(loaded, f"{out_dir}/serving")
-    funnel.count()
-    return funnel
+    rows = [
+        (s, b, FUNNEL_STAGES.index(stage) + 1, stage, int(counts.get(f"{s}|{b}|{stage}", 0)))
+        for s in sources
+        for b in batches
+        for stage in FUNNEL_STAGES
+    ]
+    return spark.createDataFrame(rows, "source string, batch string, stage_no int, stage string, rows bigint")
 
 
 def pipeline_funnel(

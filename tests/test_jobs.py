@@ -220,3 +220,11 @@ def test_convert_files_never_writes_over_input(spark):
     assert [r["malformed"] for r in counts.collect()] == [1]
     folder = glob.glob(os.path.join(root, "csv", "source=web", "batch=02", "log_date=2024-02-05"))
     assert folder and files.read_parsed_csv(spark, folder).count() == len(LINES) - 1
+
+
+def test_whole_flow_observed_counts_equal_the_funnel_query(spark):
+    tables_dir = data_dir("sf0.001")
+    observed = sorted(tuple(r) for r in jobs.run_pipeline(spark, tables_dir, _scratch()).collect())
+    standalone = sorted(tuple(r) for r in job_queries.raw_logs_to_serving(spark, tables_dir).collect())
+    present = {(s, b) for s, b, *_ in standalone}
+    assert [r for r in observed if (r[0], r[1]) in present] == standalone
