@@ -36,14 +36,21 @@ def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
 def split_malformed(df: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: parsed well-formed rows, and malformed rows unchanged.
 
-    Every input row lands in exactly one of the two.
+    Every input row lands in exactly one of the two.  When both are written,
+    pass a cached :func:`with_fields` result to :func:`split_fielded` so the
+    regex runs once.
     """
-    fielded = with_fields(df, value)
-    keep = [c for c in df.columns if c != value]
+    return split_fielded(with_fields(df, value), df.columns, value)
+
+
+def split_fielded(fielded: DataFrame, columns, value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)`` from a frame that already carries ``_fields``;
+    ``columns`` are the original input columns."""
+    keep = [c for c in columns if c != value]
     good = fielded.where(F.col(FIELDS).isNotNull()).select(
         *keep, *[F.get(F.col(FIELDS), i).alias(n) for i, n in enumerate(PARSED_FIELDS)]
     )
-    bad = fielded.where(F.col(FIELDS).isNull()).select(*df.columns)
+    bad = fielded.where(F.col(FIELDS).isNull()).select(*columns)
     return good, bad
 
 

@@ -17,7 +17,15 @@ from logsift.operators import filters as R
 from logsift.operators import typed as X
 from logsift.operators.enrich import enrich_user_agent
 from logsift.functions.agent import ALLOWED_BROWSERS, agent_labels
-from logsift.operators.parse import FIELDS, drop_redundant, fill_empty, malformed_per_file, split_malformed, with_fields
+from logsift.operators.parse import (
+    FIELDS,
+    drop_redundant,
+    fill_empty,
+    malformed_per_file,
+    split_fielded,
+    split_malformed,
+    with_fields,
+)
 from logsift.operators.runs import current_rows
 from logsift.sources import files, tables
 from logsift.sources.manifests import read_listed_files
@@ -185,14 +193,17 @@ def convert_to_csv(lines: DataFrame, out_dir: str, quarantine_dir: str, mode: st
     Returns malformed counts per file.  The output folders must differ from
     the input; with ``mode='overwrite'`` a rerun replaces its own partitions.
     """
-    good, bad = split_malformed(lines.select("line_id", "file_path", "value"))
-    good = good.persist()
+    raw = lines.select("line_id", "file_path", "value")
+    fielded = with_fields(raw).persist()
+    good, bad = split_fielded(fielded, raw.columns)
     files.write_partitioned_csv(
         files.with_file_partition(good).select(*PARSED_FIELDS, "source", "batch", "log_date"), out_dir, mode=mode
     )
     files.write_quarantine(bad, quarantine_dir, mode="overwrite" if mode == "overwrite" else "errorifexists")
-    good.unpersist()
-    return malformed_per_file(bad)
+    counts = malformed_per_file(bad).persist()
+    counts.count()
+    fielded.unpersist()
+    return counts
 
 
 FUNNEL_STAGES = ("listed", "well_formed", "valid", "allowed_browser", "curated")
@@ -333,12 +344,15 @@ def load_user_activity(lines: DataFrame, root: str, quarantine_dir: str) -> Data
     """Parses raw lines, appends the user-activity rows to one table per
     source and batch under ``root`` and writes malformed lines to
     ``quarantine_dir``.  Returns the malformed count per file."""
-    good, bad = split_malformed(lines.select("line_id", "file_path", "value"))
-    good = good.persist()
+    raw = lines.select("line_id", "file_path", "value")
+    fielded = with_fields(raw).persist()
+    good, bad = split_fielded(fielded, raw.columns)
     append_user_activity(user_activity_rows(good), root)
     files.write_quarantine(bad, quarantine_dir)
-    good.unpersist()
-    return malformed_per_file(bad)
+    counts = malformed_per_file(bad).persist()
+    counts.count()
+    fielded.unpersist()
+    return counts
 
 
 def validate_and_load(curated: DataFrame, root: str, validation: DataFrame) -> DataFrame:
