@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions import values as V
 from logsift.functions.line import PARSED_FIELDS
-from logsift.operators.parse import FIELDS, with_fields
+from logsift.operators.parse import FIELDS, split_fielded, with_fields
 from logsift.operators.sessions import chain_pieces
 from logsift.plans.jobs import user_activity_rows
 
@@ -276,15 +276,13 @@ def start_user_activity(
     ``quarantine_dir``; both keyed by batch so a replay rewrites them."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        fielded = with_fields(batch)
-        good = fielded.where(F.col(FIELDS).isNotNull()).select(
-            "line_id", "file_path", *[F.get(F.col(FIELDS), i).alias(n) for i, n in enumerate(PARSED_FIELDS)]
-        )
-        bad = fielded.where(F.col(FIELDS).isNull()).select("line_id", "file_path", "value")
+        fielded = with_fields(batch).persist()
+        good, bad = split_fielded(fielded, batch.columns)
+        good = good.select("line_id", "file_path", *PARSED_FIELDS)
+        bad = bad.select("line_id", "file_path", "value")
         user_activity_rows(good).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
         bad.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}"))
-        batch.unpersist()
+        fielded.unpersist()
 
     stream = read_landed_lines(spark, landing_dir, max_files_per_trigger)
     return (
