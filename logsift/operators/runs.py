@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.operators.joins import broadcast_if_small
+from logsift.operators.joins import broadcast_if_small, null_safe_keys
 
 FILE_KEYS = ("source", "log_date")
 
@@ -34,9 +34,4 @@ def latest_runs(curated: DataFrame) -> DataFrame:
 def current_rows(curated: DataFrame) -> DataFrame:
     """Rows of the latest run of each daily file, with all columns kept."""
     latest = broadcast_if_small(latest_runs(curated).select(*FILE_KEYS, "run_id"))
-    keys = (*FILE_KEYS, "run_id")
-    cond = None
-    for k in keys:
-        c = curated[k].eqNullSafe(latest[k])
-        cond = c if cond is None else cond & c
-    return curated.join(latest, cond, "left_semi")
+    return curated.join(latest, null_safe_keys(curated, latest, (*FILE_KEYS, "run_id")), "left_semi")
