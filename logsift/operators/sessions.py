@@ -26,7 +26,9 @@ def session_pieces(df: DataFrame, user: str, ts: str, gap_seconds: int, measures
 
 def chain_pieces(pieces: DataFrame, user: str, gap_seconds: int, measures: dict[str, str]) -> DataFrame:
     """Joins pieces whose gap is at most ``gap_seconds`` into sessions.
-    ``measures`` maps each partial column to the function combining it."""
+    ``measures`` maps each partial column to how pieces combine: 'sum',
+    'min', 'max', or 'first' / 'last' for the value of the earliest /
+    latest piece."""
     order = Window.partitionBy(user).orderBy("_start")
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     prev_end = F.lag("_end").over(order)
@@ -36,11 +38,17 @@ def chain_pieces(pieces: DataFrame, user: str, gap_seconds: int, measures: dict[
     numbered = starts.withColumn(
         "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    combine = {"sum": F.sum, "min": F.min, "max": F.max}
+    def combined(name: str, how: str):
+        if how == "first":
+            return F.min_by(name, F.struct("_start", name))
+        if how == "last":
+            return F.max_by(name, F.struct("_end", name))
+        return {"sum": F.sum, "min": F.min, "max": F.max}[how](name)
+
     return numbered.groupBy(user, "_session").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
-        *[combine[how](name).alias(name) for name, how in measures.items()],
+        *[combined(name, how).alias(name) for name, how in measures.items()],
     ).drop("_session")
 
 

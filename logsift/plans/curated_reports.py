@@ -19,7 +19,7 @@ from logsift.operators.profile import filter_funnel, profile
 from logsift.operators.quantiles import approx_percentiles, exact_percentiles
 from logsift.operators.runs import current_rows, latest_runs
 from logsift.operators.sample import stratified_sample
-from logsift.operators.sessions import sessionize
+from logsift.operators.sessions import chain_pieces, session_pieces, sessionize
 from logsift.operators.topk import top_k, top_k_per_group
 from logsift.sources import tables
 
@@ -718,3 +718,71 @@ select h.route, hour, requests::BIGINT as requests, server_errors::BIGINT as ser
 from h join o on h.route is not distinct from o.route
 where requests >= 20 and server_errors > 0 and server_errors / requests >= 3.0 * route_error_rate
 """
+
+
+def entry_exit_pages(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per route: how many signed-in sessions (split at gaps over
+    ``gap_minutes``) start there and how many end there, with the share of
+    all sessions: the pages where users arrive and where they leave.  Ties
+    at the same second go to the greatest route (entry: smallest)."""
+    rows = _with_route(_current(spark, tables_dir)).where(_signed_in() & F.col("datetime").isNotNull())
+    gap = gap_minutes * 60
+    pieces = session_pieces(
+        rows,
+        "email",
+        "datetime",
+        gap,
+        {
+            "entry": F.min_by("route", F.struct("datetime", "route")),
+            "exit": F.max_by("route", F.struct("datetime", "route")),
+        },
+    )
+    sessions = chain_pieces(pieces, "email", gap, {"entry": "first", "exit": "last"})
+    ends = sessions.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("entry").alias("route"), F.lit(1).alias("e"), F.lit(0).alias("x")),
+                F.struct(F.col("exit").alias("route"), F.lit(0).alias("e"), F.lit(1).alias("x")),
+            )
+        ).alias("_p")
+    ).select("_p.*")
+    counts = ends.groupBy("route").agg(F.sum("e").cast("bigint").alias("entries"), F.sum("x").cast("bigint").alias("exits"))
+    counts = counts.persist()
+    total = counts.agg(F.sum("entries")).first()[0] or 0
+    return counts.select(
+        "route",
+        "entries",
+        "exits",
+        (F.col("entries") / F.lit(total)).cast("double").alias("entry_share"),
+        (F.col("exits") / F.lit(total)).cast("double").alias("exit_share"),
+    )
+
+
+ENTRY_EXIT_PAGES_SQL = CURRENT_ROWS_SQL + f""",
+r as (select email, datetime, {ROUTE_SQL} as route from cur where email <> '-' and datetime is not null),
+g as (
+    select *, case when lag(datetime) over w is null or datetime - lag(datetime) over w > interval 30 minute
+                   then 1 else 0 end as new_session
+    from r window w as (partition by email order by datetime)
+),
+s as (
+    select *, sum(new_session) over (partition by email order by datetime
+                                     rows between unbounded preceding and current row) as sid
+    from g
+),
+firsts as (
+    select email, sid, route as entry from (
+        select *, row_number() over (partition by email, sid order by datetime, route nulls first) as rn from s)
+    where rn = 1
+),
+lasts as (
+    select email, sid, route as exit from (
+        select *, row_number() over (partition by email, sid order by datetime desc, route desc nulls last) as rn from s)
+    where rn = 1
+),
+p as (select entry as route, 1 as en, 0 as ex from firsts union all select exit, 0, 1 from lasts)
+select route, sum(en)::BIGINT as entries, sum(ex)::BIGINT as exits,
+       (sum(en) / (select count(*) from firsts))::DOUBLE as entry_share,
+       (sum(ex) / (select count(*) from firsts))::DOUBLE as exit_share
+from p group by route
+"""
