@@ -74,12 +74,17 @@ def _idempotent_writer(out_dir: str, transform):
     return write
 
 
-def _start(stream: DataFrame, out_dir: str, checkpoint_dir: str, transform, available_now: bool = True) -> StreamingQuery:
+def _trigger(writer, continuous: bool):
+    """Run until the landed files are processed, or keep running with a
+    one-minute micro-batch when ``continuous``."""
+    return writer.trigger(processingTime="1 minute") if continuous else writer.trigger(availableNow=True)
+
+
+def _start(stream: DataFrame, out_dir: str, checkpoint_dir: str, transform, continuous: bool = False) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         _idempotent_writer(out_dir, transform)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, continuous).start()
 
 
 def _read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -94,7 +99,12 @@ def _read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 
 def start_requests_per_minute(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Per-batch request counts per (source, minute)."""
 
@@ -104,7 +114,9 @@ def start_requests_per_minute(
             F.count(F.lit(1)).alias("requests")
         )
 
-    return _start(read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial)
+    return _start(
+        read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial, continuous
+    )
 
 
 def requests_per_minute(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -117,7 +129,12 @@ def requests_per_minute(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_error_rate(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Per-batch request and server-error counts per (source, 5 minutes)."""
 
@@ -128,7 +145,9 @@ def start_error_rate(
             F.count_if(F.col("status_code").startswith("5")).alias("server_errors"),
         )
 
-    return _start(read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial)
+    return _start(
+        read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial, continuous
+    )
 
 
 def error_rate(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -152,6 +171,7 @@ def start_active_users_hourly(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     lg_nom_entries: int = 14,
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Per-batch theta sketches of signed-in e-mails per hour."""
 
@@ -161,7 +181,9 @@ def start_active_users_hourly(
             F.theta_sketch_agg("email", lg_nom_entries).alias("sketch")
         )
 
-    return _start(read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial)
+    return _start(
+        read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial, continuous
+    )
 
 
 def active_users_hourly(spark: SparkSession, out_dir: str, lg_nom_entries: int = 14) -> DataFrame:
@@ -183,6 +205,7 @@ def start_session_pieces(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     gap_seconds: int = 1800,
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Per-batch session pieces: first and last time and count per
     (e-mail, bucket as wide as the gap)."""
@@ -194,7 +217,9 @@ def start_session_pieces(
             F.min("t").alias("_start"), F.max("t").alias("_end"), F.count(F.lit(1)).alias("requests")
         )
 
-    return _start(read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial)
+    return _start(
+        read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial, continuous
+    )
 
 
 def sessions(spark: SparkSession, out_dir: str, gap_seconds: int = 1800) -> DataFrame:
@@ -222,6 +247,7 @@ def start_hostile_ip_alerts(
     max_files_per_trigger: int | None = None,
     threshold: int = 60,
     lateness: str = "14 days",
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Alerts for addresses with at least ``threshold`` lines in one minute.
 
@@ -250,9 +276,8 @@ def start_hostile_ip_alerts(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_idempotent_writer(out_dir, lambda df: df))
-        .trigger(availableNow=True)
     )
-    return writer.start()
+    return _trigger(writer, continuous).start()
 
 
 def hostile_ip_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -271,6 +296,7 @@ def start_user_activity(
     quarantine_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> StreamingQuery:
     """User-activity rows of each landed batch, plus its malformed lines in
     ``quarantine_dir``; both keyed by batch so a replay rewrites them."""
@@ -285,12 +311,8 @@ def start_user_activity(
         fielded.unpersist()
 
     stream = read_landed_lines(spark, landing_dir, max_files_per_trigger)
-    return (
-        stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, continuous).start()
 
 
 USER_ACTIVITY_SCHEMA = (
