@@ -228,3 +228,10 @@ def test_whole_flow_observed_counts_equal_the_funnel_query(spark):
     standalone = sorted(tuple(r) for r in job_queries.raw_logs_to_serving(spark, tables_dir).collect())
     present = {(s, b) for s, b, *_ in standalone}
     assert [r for r in observed if (r[0], r[1]) in present] == standalone
+
+
+def test_agent_rules_run_once_under_filters(spark, lines):
+    parsed = parse_lines(lines).drop("line_id")
+    plan = jobs.curate(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Electron/") == 1
+    assert plan.count("regexp_replace") == 1
