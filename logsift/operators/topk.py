@@ -39,7 +39,8 @@ def top_k_per_group(
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of the whole frame under ``order``, numbered from 1.
 
-    ``orderBy().limit()`` becomes a per-partition top-k merged on the driver
-    side of the plan, so only ``k`` rows per partition move."""
+    ``orderBy().limit()`` becomes a top-k in every partition merged in one
+    task, so only ``k`` rows per partition move; use it on aggregated
+    frames, where ``k`` times the partition count stays small."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
