@@ -29,7 +29,7 @@ from logsift.functions import values as V
 from logsift.functions.line import PARSED_FIELDS
 from logsift.operators.parse import FIELDS, split_fielded, with_fields
 from logsift.operators.sessions import chain_pieces
-from logsift.plans.jobs import user_activity_rows
+from logsift.plans.jobs import CURATED_COLUMNS, curate, user_activity_rows
 
 LINE_SCHEMA = T.StructType(
     [
@@ -325,3 +325,55 @@ USER_ACTIVITY_SCHEMA = (
 def user_activity(spark: SparkSession, out_dir: str) -> DataFrame:
     """All user-activity rows written so far."""
     return _read_batches(spark, out_dir, USER_ACTIVITY_SCHEMA)
+
+
+# ------------------------------------------------------------ curation
+
+
+def start_curation(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
+) -> StreamingQuery:
+    """Curates each batch of newly landed raw files: well-formed lines are
+    parsed, labelled, filtered and typed as the curation job does, written
+    under ``out_dir`` per batch with source, batch and log_date, and
+    malformed lines go to ``quarantine_dir``.  A restart resumes from the
+    checkpoint; a replayed batch rewrites only its own output."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fielded = with_fields(batch).persist()
+        good, bad = split_fielded(fielded, batch.columns)
+        curated = curate(good.select("file_path", *PARSED_FIELDS))
+        path = F.col("file_path")
+        curated = curated.select(
+            *CURATED_COLUMNS,
+            V.source_of_path(path).alias("source"),
+            V.batch_of_path(path).alias("batch"),
+            V.date_of_path(path).alias("log_date"),
+        )
+        curated.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        bad.select("line_id", "file_path", "value").write.mode("overwrite").parquet(
+            os.path.join(quarantine_dir, f"batch_id={batch_id}")
+        )
+        fielded.unpersist()
+
+    stream = read_landed_lines(spark, landing_dir, max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, continuous).start()
+
+
+CURATED_SCHEMA = (
+    "ip string, email string, request string, url string, status_code string, bytesize bigint, referer string, "
+    "processing_time double, browser string, os string, device string, datetime timestamp_ntz, source string, "
+    "batch string, log_date date"
+)
+
+
+def curated(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All curated rows written so far."""
+    return _read_batches(spark, out_dir, CURATED_SCHEMA)
