@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over log files as they land: counts, error
+rates, distinct users, sessions, alerts, user activity and curation."""
