@@ -16,7 +16,7 @@ from logsift.functions.line import PARSED_FIELDS
 from logsift.operators import filters as R
 from logsift.operators import typed as X
 from logsift.operators.enrich import enrich_user_agent
-from logsift.functions.agent import ALLOWED_BROWSERS, agent_labels
+from logsift.functions.agent import ALLOWED_BROWSERS
 from logsift.operators.parse import (
     FIELDS,
     drop_redundant,
@@ -209,24 +209,9 @@ def convert_to_csv(lines: DataFrame, out_dir: str, quarantine_dir: str, mode: st
 FUNNEL_STAGES = ("listed", "well_formed", "valid", "allowed_browser", "curated")
 
 
-def run_pipeline(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    sources: Iterable[str] = ("web", "admin"),
-    batches: Iterable[str] = ("01", "02", "03"),
-) -> DataFrame:
-    """The scheduled flow as one Spark job: the listed raw files of the chosen
-    sources and batches are parsed, curated, written as partitioned CSV,
-    quarantined and loaded into serving tables.  Returns the row count of
-    every stage per source and batch.
-
-    The raw lines are parsed once: a single pass writes ``<out>/staged``
-    (curated rows and malformed lines, partitioned by kind) while
-    ``observe`` counts every stage; the CSV, quarantine and serving outputs
-    then read the staged Parquet.
-    """
-    sources, batches = tuple(sources), tuple(batches)
+def _listed_verdicts(spark: SparkSession, tables_dir: str, sources, batches) -> DataFrame:
+    """Every line of the listed files of the chosen sources and batches,
+    parsed once, with its curation verdict and ``_well_formed``."""
     lines = tables.access_lines(spark, tables_dir)
     listed = read_listed_files(tables.log_manifests(spark, tables_dir), lines)
     listed = listed.where(F.col("source").isin(*sources) & F.col("batch").isin(*batches))
@@ -241,16 +226,42 @@ def run_pipeline(
         F.col(FIELDS).isNotNull().alias("_well_formed"),
         *[F.get(F.col(FIELDS), i).alias(n) for i, n in enumerate(PARSED_FIELDS)],
     )
-    verdict = curation_verdict(parsed)
+    return curation_verdict(parsed)
+
+
+def _stage_conditions() -> dict:
+    """Whether a line survives each stage of the flow, cumulatively."""
     valid = F.col("_well_formed") & F.col("_valid")
     allowed = valid & F.col("_allowed")
-    stage_conditions = {
+    return {
         "listed": F.lit(True),
         "well_formed": F.col("_well_formed"),
         "valid": valid,
         "allowed_browser": allowed,
         "curated": F.col("_well_formed") & F.col("_keep"),
     }
+
+
+def run_pipeline(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    sources: Iterable[str] = ("web", "admin"),
+    batches: Iterable[str] = ("01", "02", "03"),
+) -> DataFrame:
+    """The scheduled flow as one Spark job: the listed raw files of the chosen
+    sources and batches are parsed, curated, written as partitioned CSV,
+    quarantined and loaded into serving tables.  Returns the row count of
+    every stage per source and batch.
+
+    The raw lines are parsed once: a single pass writes ``<out>/staged``
+    (curated rows and malformed lines, partitioned by kind) while
+    ``observe`` counts every stage; the CSV, quarantine and serving outputs
+    then read the staged Parquet.
+    """
+    sources, batches = tuple(sources), tuple(batches)
+    verdict = _listed_verdicts(spark, tables_dir, sources, batches)
+    stage_conditions = _stage_conditions()
     metrics = [
         F.count_if((F.col("source") == s) & (F.col("batch") == b) & cond).alias(f"{s}|{b}|{stage}")
         for s in sources
@@ -300,41 +311,16 @@ def pipeline_funnel(
     batches: Iterable[str] = ("01", "02", "03"),
 ) -> DataFrame:
     """Rows per stage of the flow, per source and batch, in one pass:
-    listed lines, well formed, valid, allowed browser, known OS (curated)."""
+    listed lines, well formed, valid, allowed browser, curated."""
     sources, batches = tuple(sources), tuple(batches)
-    lines = tables.access_lines(spark, tables_dir)
-    listed = read_listed_files(tables.log_manifests(spark, tables_dir), lines)
-    listed = listed.where(F.col("source").isin(*sources) & F.col("batch").isin(*batches))
-    f = with_fields(listed)
-    arr = F.col(FIELDS)
-
-    def filled(name: str):
-        return F.coalesce(F.nullif(F.get(arr, PARSED_FIELDS.index(name)), F.lit("")), F.lit("-"))
-
-    time, protocol, agent = filled("time"), filled("protocol"), filled("user_agent")
-    labels = f.select(
-        "source",
-        "batch",
-        arr.isNotNull().alias("well_formed"),
-        ((time != "-") | protocol.isin("HTTP/1.0", "HTTP/1.1")).alias("valid"),
-        F.inline(F.array(agent_labels(agent))),
-    )
-    ok = F.col("well_formed")
-    valid = ok & F.col("valid")
-    allowed = valid & F.col("browser").isin(*ALLOWED_BROWSERS)
-    known = allowed & (F.col("os") != "Other")
-    counts = labels.groupBy("source", "batch").agg(
-        F.count(F.lit(1)).alias("listed"),
-        F.count_if(ok).alias("well_formed"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(allowed).alias("allowed_browser"),
-        F.count_if(known).alias("curated"),
+    verdict = _listed_verdicts(spark, tables_dir, sources, batches)
+    counts = verdict.groupBy("source", "batch").agg(
+        *[F.count_if(cond).alias(stage) for stage, cond in _stage_conditions().items()]
     )
-    stages = ["listed", "well_formed", "valid", "allowed_browser", "curated"]
-    return counts.unpivot(["source", "batch"], stages, "stage", "rows").select(
+    return counts.unpivot(["source", "batch"], list(FUNNEL_STAGES), "stage", "rows").select(
         "source",
         "batch",
-        F.array_position(F.array(*[F.lit(s) for s in stages]), F.col("stage")).cast("int").alias("stage_no"),
+        F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STAGES]), F.col("stage")).cast("int").alias("stage_no"),
         "stage",
         "rows",
     )
