@@ -28,6 +28,7 @@ from logsift.operators.parse import (
 )
 from logsift.operators.runs import current_rows
 from logsift.sources import files, tables
+from logsift.sources.jdbc import write_jdbc
 from logsift.sources.manifests import read_listed_files
 
 CURATED_COLUMNS = (
@@ -371,3 +372,29 @@ def convert_files_to_csv(
     raw = files.read_raw_logs(spark, src_paths)
     lines = raw.withColumn("line_id", F.monotonically_increasing_id())
     return convert_to_csv(lines, out_dir, quarantine_dir, mode)
+
+
+def load_curated_files(
+    spark: SparkSession,
+    curated_root: str,
+    url: str,
+    properties: dict[str, str],
+    mode: str = "append",
+    write=None,
+) -> list[str]:
+    """Loads curated CSV (as written by the curation job, partitioned by
+    source, batch and log date) into one database table per source and
+    batch, named like ``public.web01``.  Each table gets one scan pruned to
+    its partitions and one JDBC write.  ``write(df, url, table, properties,
+    mode)`` defaults to :func:`logsift.sources.jdbc.write_jdbc`.  Returns
+    the table names."""
+    write = write or write_jdbc
+    curated = files.read_curated_csv(spark, [curated_root])
+    targets = sorted((r["source"], r["batch"]) for r in curated.select("source", "batch").distinct().collect())
+    names = []
+    for source, batch in targets:
+        part = curated.where((F.col("source") == source) & (F.col("batch") == batch)).drop("source", "batch")
+        table = f"public.{source}{batch}"
+        write(part, url, table, properties, mode)
+        names.append(table)
+    return names

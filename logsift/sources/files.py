@@ -75,11 +75,24 @@ def read_parsed_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(PARSED_SCHEMA).options(**_CSV).csv(list(paths))
 
 
+# Partition columns of curated folders, declared so '01' stays a string.
+CURATED_PARTITIONS = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("log_date", T.DateType()),
+    ]
+)
+
+
 def read_curated_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Headerless comma CSV of the 12 curated columns, typed.  Partition
-    folders such as ``source=web/batch=01/log_date=...`` become columns."""
+    folders such as ``source=web/batch=01/log_date=...`` become the columns
+    source, batch (a string, so '01' keeps its zero) and log_date; files
+    outside such folders give NULL there."""
+    schema = T.StructType(CURATED_SCHEMA.fields + CURATED_PARTITIONS.fields)
     return (
-        spark.read.schema(CURATED_SCHEMA)
+        spark.read.schema(schema)
         .options(**_CSV)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(list(paths))

@@ -235,3 +235,20 @@ def test_agent_rules_run_once_under_filters(spark, lines):
     plan = jobs.curate(parsed)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Electron/") == 1
     assert plan.count("regexp_replace") == 1
+
+
+def test_load_curated_files_one_table_per_source_and_batch(spark):
+    curated = job_queries.curate_parsed_logs(spark, data_dir("odd"))
+    root = os.path.join(_scratch(), "curated")
+    files.write_partitioned_csv(curated, root)
+    sink = _scratch()
+    written = {}
+
+    def write(df, url, table, properties, mode):
+        # A Parquet folder per table stands in for the database in this test.
+        df.write.mode(mode).parquet(os.path.join(sink, table))
+        written[table] = df.count()
+
+    names = jobs.load_curated_files(spark, root, "jdbc:none", {}, write=write)
+    want = {f"public.{r['source']}{r['batch']}": r["n"] for r in curated.groupBy("source", "batch").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert written == want and names == sorted(want)
