@@ -7,6 +7,7 @@ carriage returns; blank entries are ignored.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +58,39 @@ def reconcile(manifests: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("unlisted"))
         .alias("status"),
     )
+
+
+def read_manifest_files(spark, root: str, sources=("web", "admin"), batches=("01", "02", "03")) -> DataFrame:
+    """Lines of exactly the daily files that the manifest files under
+    ``root`` list (``meta/<source>_log/<batch>/<source>_filename.txt``),
+    each file once, in one multi-file text scan, with source, batch and
+    log_date.  Listed files that do not exist add nothing; only the file
+    names, never the log lines, pass through the driver."""
+    manifest_paths = [f"{root}/meta/{s}_log/{b}/{s}_filename.txt" for s in sources for b in batches]
+    entries = (
+        spark.read.option("ignoreMissingFiles", "true")
+        .text(manifest_paths)
+        .select(F.col("_metadata.file_path").alias("manifest_path"), F.col("value").alias("entry"))
+    )
+    rel = F.regexp_extract("manifest_path", r"meta/([^/]+_log/[^/]+/[^/]+)\z", 1)
+    tables_form = entries.select(F.concat(F.lit("meta/"), rel).alias("manifest_path"), "entry")
+    names = sorted({r["file_path"] for r in listed_files(tables_form).distinct().collect()})
+    empty = spark.createDataFrame([], "file_path string, value string, source string, batch string, log_date date")
+    if not names:
+        return empty
+    try:
+        scan = spark.read.text(f"{root}/*_log/log_*/*")
+    except AnalysisException:
+        return empty
+    # The filter is on a file-constant metadata column, so it sits on the
+    # scan itself and Spark can skip unlisted files as a whole.
+    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_log/[^/]+/[^/]+)\z", 1)
+    lines = scan.where(rel.isin(*names)).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    path = F.col("file_path")
+    return lines.select(
+        "file_path",
+        "value",
+        V.source_of_path(path).alias("source"),
+        V.batch_of_path(path).alias("batch"),
+        V.date_of_path(path).alias("log_date"),
+    )

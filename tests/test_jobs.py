@@ -252,3 +252,18 @@ def test_load_curated_files_one_table_per_source_and_batch(spark):
     names = jobs.load_curated_files(spark, root, "jdbc:none", {}, write=write)
     want = {f"public.{r['source']}{r['batch']}": r["n"] for r in curated.groupBy("source", "batch").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert written == want and names == sorted(want)
+
+
+def test_read_manifest_files(spark):
+    root = _scratch()
+    os.makedirs(os.path.join(root, "meta", "web_log", "02"))
+    os.makedirs(os.path.join(root, "web_log", "log_02"))
+    with open(os.path.join(root, "meta", "web_log", "02", "web_filename.txt"), "w") as fh:
+        fh.write(" access_2024-02-05.txt\t\n\naccess_2024-02-06.txt\r\naccess_2024-02-05.txt\n")
+    with open(os.path.join(root, "web_log", "log_02", "access_2024-02-05.txt"), "w") as fh:
+        fh.write("\n".join(LINES[:3]))
+    with open(os.path.join(root, "web_log", "log_02", "access_2024-02-07.txt"), "w") as fh:
+        fh.write("unlisted")
+    got = manifests.read_manifest_files(spark, root, sources=("web",), batches=("02",)).collect()
+    assert len(got) == 3
+    assert {(r["source"], r["batch"], r["log_date"]) for r in got} == {("web", "02", dt.date(2024, 2, 5))}
