@@ -68,7 +68,7 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-12,
     max_rounds: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
