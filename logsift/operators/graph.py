@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from logsift.operators.lineage import cut
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+ROWS_PER_PARTITION = 1_000_000
+
+
+def _partitions(df: DataFrame, rows: int) -> int:
+    """Partitions for a graph of ``rows`` edges: about a million edges each,
+    at most the session's shuffle partitions, at least one."""
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
 
 
 def connected_components(
@@ -33,13 +39,13 @@ def connected_components(
     compared with the previous checkpoint, and the rounds stop once no
     label changed.
     """
-    parts = _partitions(memberships)
     nodes = memberships.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
-    edges = (
+    edges = cut(
         memberships.select(F.col(node).alias("node"), F.col(hub).alias("hub"))
         .where(F.col("node").isNotNull() & F.col("hub").isNotNull())
         .distinct()
     )
+    parts = _partitions(memberships, edges.count())
     # Two layouts of the edges, each partitioned once, so a round moves only
     # aggregated labels and never the edges themselves.
     by_node = cut(edges.repartition(parts, "node"))
@@ -70,7 +76,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_rounds: int = 500,
-    check_every: int = 10,
+    check_every: int = 3,
 ) -> DataFrame:
     """PageRank with weighted edges and dangling mass spread evenly.
 
@@ -83,20 +89,19 @@ def pagerank(
     The rounds iterate ``x = (1-d)/N + d * P'x`` with the dangling mass left
     out; its fixed point is a multiple of ``r``, so ``r = x / sum(x)``.  With
     no per-round scalar, ``check_every`` rounds chain lazily into one plan
+    (short chains plan fastest; adaptive execution re-plans the whole chain
+    after each stage)
     (one shuffle each: contributions and a zero per node, summed per node),
     then the state is checkpointed and its relative L1 change tested
     against ``tolerance``.
     """
     weights = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("w"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    parts = _partitions(edges)
+    pairs = cut(weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    parts = _partitions(edges, pairs.count())
     # The transitions are partitioned by source once; each round moves only
     # the rank vector to them (or broadcasts it when Spark finds it small).
-    transitions = cut(
-        weights.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .repartition(parts, "src")
-    )
+    transitions = cut(pairs.repartition(parts, "src"))
     nodes = cut(
         transitions.select(F.col("src").alias("node"))
         .union(transitions.select(F.col("dst").alias("node")))
