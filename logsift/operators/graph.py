@@ -88,12 +88,11 @@ def pagerank(
 
     The rounds iterate ``x = (1-d)/N + d * P'x`` with the dangling mass left
     out; its fixed point is a multiple of ``r``, so ``r = x / sum(x)``.  With
-    no per-round scalar, ``check_every`` rounds chain lazily into one plan
-    (short chains plan fastest; adaptive execution re-plans the whole chain
-    after each stage)
-    (one shuffle each: contributions and a zero per node, summed per node),
-    then the state is checkpointed and its relative L1 change tested
-    against ``tolerance``.
+    no per-round scalar, ``check_every`` rounds chain lazily into one plan,
+    one shuffle each (contributions and a zero per node, summed per node);
+    then the state is checkpointed and its relative L1 change tested against
+    ``tolerance``.  Short chains run fastest, since adaptive execution
+    re-plans the whole chain after each stage.
     """
     weights = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("w"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
