@@ -96,3 +96,33 @@ def test_label_drift_shares(spark, tables_dir):
     rows = P.agent_label_drift(spark, tables_dir).collect()
     assert all(0 <= r["disagreement"] <= 1 for r in rows)
     assert all(r["disagreeing_requests"] <= r["reviewed_requests"] for r in rows)
+
+
+def test_clusters_flag_hammering_error_addresses(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(4)
+    rows = []
+    base = dt.datetime(2025, 1, 6, 9, 0)
+    # Made-up traffic: ordinary clients browsing, and two addresses hammering with rejected requests.
+    for i in range(60):
+        for j in range(rnd.randint(3, 30)):
+            t = base + dt.timedelta(minutes=rnd.randint(0, 600))
+            rows.append((f"10.0.0.{i}", f"/page/{rnd.randint(1, 20)}", "200", f"agent{rnd.randint(1, 3)}", t))
+    for ip in ("192.0.2.200", "192.0.2.201"):
+        for j in range(200):
+            t = base + dt.timedelta(seconds=j * 2)
+            rows.append((ip, "/login", "401", "tool", t))
+    records = [
+        (ip, "-", "-", t.strftime("%d/%b/%Y:%H:%M:%S"), "GET", url, "HTTP/1.0", status, "1", "-", agent, "-", "0.1",
+         "web_log/log_01/access_2025-01-06.txt")
+        for ip, url, status, agent, t in rows
+    ]
+    schema = ", ".join(f"{c} string" for c in (
+        "ip", "identifier", "email", "time", "request", "url", "protocol", "status_code", "bytesize", "referer",
+        "user_agent", "go_agent", "processing_time", "file_path"))
+    spark.createDataFrame(records, schema).write.parquet(str(tmp_path / "parsed_requests.parquet"))
+    flags = {r["ip"]: r["suspicious"] for r in models.ip_behaviour_clusters(spark, str(tmp_path)).collect()}
+    assert flags["192.0.2.200"] and flags["192.0.2.201"]
+    assert not any(v for k, v in flags.items() if k.startswith("10.0.0."))
