@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsift.functions import values as V
 from logsift.functions.line import PARSED_FIELDS
 from logsift.operators.parse import FIELDS, split_fielded, with_fields
-from logsift.operators.sessions import chain_pieces
+from logsift.operators.sessions import chain_pieces, session_pieces
 from logsift.plans.jobs import CURATED_COLUMNS, curate, user_activity_rows
 
 LINE_SCHEMA = T.StructType(
@@ -212,10 +212,8 @@ def start_session_pieces(
 
     def partial(batch: DataFrame) -> DataFrame:
         lines = counted_lines(batch).where(F.col("email") != "-")
-        bucket = F.floor(V.epoch_micros(F.col("t")) / F.lit(gap_seconds * 1_000_000))
-        return lines.groupBy("email", bucket.alias("bucket")).agg(
-            F.min("t").alias("_start"), F.max("t").alias("_end"), F.count(F.lit(1)).alias("requests")
-        )
+        pieces = session_pieces(lines, "email", "t", gap_seconds, {"requests": F.count(F.lit(1))})
+        return pieces.withColumnRenamed("_bucket", "bucket")
 
     return _start(
         read_landed_lines(spark, landing_dir, max_files_per_trigger), out_dir, checkpoint_dir, partial, continuous
