@@ -267,3 +267,18 @@ def test_read_manifest_files(spark):
     got = manifests.read_manifest_files(spark, root, sources=("web",), batches=("02",)).collect()
     assert len(got) == 3
     assert {(r["source"], r["batch"], r["log_date"]) for r in got} == {("web", "02", dt.date(2024, 2, 5))}
+
+
+def test_quarantine_writers_round_trip(spark):
+    from logsift.plans import line_reports, parsed_reports
+
+    tables_dir = data_dir("odd")
+    root = _scratch()
+    rejects = parsed_reports.quarantine_typing_rejects(spark, tables_dir, os.path.join(root, "rejects"))
+    back = spark.read.parquet(os.path.join(root, "rejects"))
+    assert back.count() == rejects.count() > 0
+    assert all(r["reasons"] == sorted(r["reasons"]) and r["reasons"] for r in back.collect())
+    report = line_reports.quarantine_bad_lines(spark, tables_dir, os.path.join(root, "bad"))
+    bad = spark.read.parquet(os.path.join(root, "bad"))
+    assert bad.count() == sum(r["malformed"] for r in report.collect())
+    assert set(bad.columns) >= {"line_id", "file_path", "value", "source"}
