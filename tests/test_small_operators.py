@@ -77,3 +77,17 @@ def test_catalogue_lists_every_report():
     found = reports()
     assert {"requests_per_browser", "curate_parsed_logs", "page_rank_by_referer", "device_class_model"} <= set(found)
     assert "quarantine_bad_lines" not in found
+
+
+def test_command_line_runs_a_report(spark, tmp_path, capsys):
+    import os
+
+    from logsift.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "requests_per_browser:" in capsys.readouterr().out
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "top")
+    assert main(["run", "top_browsers", tables_dir, "--out", out, "--format", "parquet"]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["run", "no_such_report", tables_dir]) == 2
