@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ACCESS_LINES = ("line_id", "file_path", "value", "received_at")
@@ -60,7 +61,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """A stored table, selected down to ``columns``; ``<name>.parquet`` is
+    tried first, then a folder ``<name>``, on any file system."""
+    try:
+        df = spark.read.parquet(table_path(tables_dir, name))
+    except AnalysisException:
+        df = spark.read.parquet(os.path.join(tables_dir, name))
     return df.select(*columns) if columns else df
 
 

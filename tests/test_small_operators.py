@@ -91,3 +91,11 @@ def test_command_line_runs_a_report(spark, tmp_path, capsys):
     assert main(["run", "top_browsers", tables_dir, "--out", out, "--format", "parquet"]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["run", "no_such_report", tables_dir]) == 2
+
+
+def test_tables_as_folders(spark, tmp_path):
+    from logsift.sources import tables
+
+    df = spark.createDataFrame([("m", 1, " e ")], "manifest_path string, line_no long, entry string")
+    df.write.parquet(str(tmp_path / "log_manifests"))
+    assert tables.log_manifests(spark, str(tmp_path)).count() == 1
