@@ -65,3 +65,20 @@ def test_file_path_parts(spark):
     rows = df.select(V.source_of_path(F.col("p")), V.batch_of_path(F.col("p")), V.date_of_path(F.col("p"))).collect()
     assert tuple(rows[0]) == ("web", "02", dt.date(2025, 2, 17))
     assert tuple(rows[1]) == (None, None, None)
+
+
+def test_time_helpers_edge_cases(spark):
+    df = spark.createDataFrame(
+        [(dt.date(2025, 1, 5), dt.datetime(1969, 12, 31, 23, 59, 30), "web_log/log_02/access_2025-02-30.txt")],
+        "d date, t timestamp_ntz, p string",
+    )
+    row = df.select(
+        V.week_start(F.col("d")),
+        V.floor_time(F.col("t"), 60),
+        V.floor_time(F.col("t"), 3600),
+        V.epoch_micros(F.col("t")),
+        V.date_of_path(F.col("p")),
+    ).first()
+    assert row[0] == dt.date(2024, 12, 30)
+    assert row[1] == dt.datetime(1969, 12, 31, 23, 59) and row[2] == dt.datetime(1969, 12, 31, 23)
+    assert row[3] == -30_000_000 and row[4] is None
