@@ -12,9 +12,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.plans import curated_reports, graphs, job_queries, line_reports, models, parsed_reports
-
-MODULES = (curated_reports, parsed_reports, line_reports, job_queries, graphs, models)
+from logsift.plans import (
+    curated_reports,
+    graphs,
+    job_queries,
+    line_reports,
+    models,
+    parsed_reports,
+    route_reports,
+    user_reports,
+)
+
+MODULES = (curated_reports, route_reports, user_reports, parsed_reports, line_reports, job_queries, graphs, models)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -16,56 +16,17 @@ from pyspark.sql import functions as F
 from logsift.functions import values as V
 from logsift.functions.agent import DEVICE_CLASSES
 from logsift.operators.profile import filter_funnel, profile
-from logsift.operators.quantiles import approx_percentiles, exact_percentiles
-from logsift.operators.runs import current_rows, latest_runs
+from logsift.operators.runs import latest_runs
 from logsift.operators.sample import stratified_sample
-from logsift.operators.sessions import chain_pieces, session_pieces, sessionize
-from logsift.operators.topk import top_k, top_k_per_group
+from logsift.operators.topk import top_k
+from logsift.plans.current import CURRENT_ROWS_SQL, bytes_sum, count_rows, current, signed_in
 from logsift.sources import tables
 
-# DuckDB: the current rows of curated_requests, as CTE ``cur``.
-CURRENT_ROWS_SQL = """
-with latest as (
-    select source, log_date, run_id from (
-        select source, log_date, run_id,
-               row_number() over (partition by source, log_date order by written_at desc, run_id desc) as rn
-        from curated_requests)
-    where rn = 1
-),
-cur as (
-    select c.* from curated_requests c
-    join latest l on c.source = l.source and c.log_date = l.log_date and c.run_id = l.run_id
-)
-"""
-
-# DuckDB: a url's route, the path before '?' with all-digit segments as ':id'.
-ROUTE_SQL = (
-    "case when url is null then null else array_to_string(list_transform(string_split(split_part(url, '?', 1), '/'), "
-    "lambda s: case when regexp_full_match(s, '[0-9]+') then ':id' else s end), '/') end"
-)
-
-
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_rows(tables.curated_requests(spark, tables_dir))
-
-
-def _signed_in(col: str = "email"):
-    return F.col(col).isNotNull() & (F.col(col) != "-")
-
-
-def _bytes_sum():
-    return F.coalesce(F.sum("bytesize"), F.lit(0)).cast("bigint")
-
-
-def _count():
-    return F.count(F.lit(1))
-
-
 # ---------------------------------------------------------------- frequencies
 
 
 def _per_value(spark: SparkSession, tables_dir: str, col: str) -> DataFrame:
-    counts = _current(spark, tables_dir).groupBy(col).agg(_count().alias("requests"))
+    counts = current(spark, tables_dir).groupBy(col).agg(count_rows().alias("requests"))
     return counts.orderBy(F.col("requests").desc(), F.col(col).asc())
 
 
@@ -97,7 +58,7 @@ select device, count(*)::BIGINT as requests from cur group by device order by re
 
 def top_browsers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` browsers with the most current requests, ranked from 1."""
-    counts = _current(spark, tables_dir).groupBy("browser").agg(_count().alias("requests"))
+    counts = current(spark, tables_dir).groupBy("browser").agg(count_rows().alias("requests"))
     ranked = top_k(counts, [F.col("requests").desc(), F.col("browser").asc()], k)
     return ranked.select("rank", "browser", "requests")
 
@@ -112,7 +73,7 @@ where rank <= 20 order by rank
 
 def browser_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per browser within each source and the browser's share of it."""
-    counts = _current(spark, tables_dir).groupBy("source", "browser").agg(_count().alias("requests"))
+    counts = current(spark, tables_dir).groupBy("source", "browser").agg(count_rows().alias("requests"))
     total = F.sum("requests").over(Window.partitionBy("source"))
     return counts.withColumn("share", (F.col("requests") / total).cast("double"))
 
@@ -127,7 +88,7 @@ from cur group by source, browser
 def profile_log_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per value of browser, os and device (current curated rows) and of
     identifier, go_agent and protocol (all parsed rows); NULL is not counted."""
-    curated = profile(_current(spark, tables_dir), ["browser", "os", "device"])
+    curated = profile(current(spark, tables_dir), ["browser", "os", "device"])
     parsed = profile(tables.parsed_requests(spark, tables_dir), ["identifier", "go_agent", "protocol"])
     return curated.unionByName(parsed)
 
@@ -154,9 +115,9 @@ def bot_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per daily file: current requests, those from automated clients
     (device Server) and their share."""
     return (
-        _current(spark, tables_dir)
+        current(spark, tables_dir)
         .groupBy("source", "log_date")
-        .agg(_count().alias("requests"), F.count_if(F.col("device") == "Server").alias("server_requests"))
+        .agg(count_rows().alias("requests"), F.count_if(F.col("device") == "Server").alias("server_requests"))
         .withColumn("server_share", (F.col("server_requests") / F.col("requests")).cast("double"))
     )
 
@@ -171,15 +132,15 @@ from cur group by source, log_date
 def daily_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and file date: requests, signed-in requests, distinct users,
     bytes served and server errors."""
-    signed = _signed_in()
+    signed = signed_in()
     return (
-        _current(spark, tables_dir)
+        current(spark, tables_dir)
         .groupBy("source", "log_date")
         .agg(
-            _count().alias("requests"),
+            count_rows().alias("requests"),
             F.count_if(signed).alias("signed_in_requests"),
             F.count_distinct(F.when(signed, F.col("email"))).alias("users"),
-            _bytes_sum().alias("bytes"),
+            bytes_sum().alias("bytes"),
             F.count_if(F.col("status_code").startswith("5")).alias("server_errors"),
         )
     )
@@ -197,7 +158,7 @@ from cur group by source, log_date
 
 def status_code_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per status code of each daily file, with the code's share."""
-    counts = _current(spark, tables_dir).groupBy("source", "log_date", "status_code").agg(_count().alias("requests"))
+    counts = current(spark, tables_dir).groupBy("source", "log_date", "status_code").agg(count_rows().alias("requests"))
     total = F.sum("requests").over(Window.partitionBy("source", "log_date"))
     return counts.withColumn("share", (F.col("requests") / total).cast("double"))
 
@@ -216,8 +177,8 @@ def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str, lg_nom_e
     distinct users and within about 1% above it; sketches merge, so the
     same aggregate serves dashboards over any range of days."""
     return (
-        _current(spark, tables_dir)
-        .where(_signed_in())
+        current(spark, tables_dir)
+        .where(signed_in())
         .groupBy("source", "log_date")
         .agg(F.theta_sketch_estimate(F.theta_sketch_agg("email", lg_nom_entries)).cast("bigint").alias("users_estimate"))
     )
@@ -234,7 +195,7 @@ def curated_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     of current and stale runs."""
     curated = tables.curated_requests(spark, tables_dir)
     per_run = curated.groupBy("source", "log_date", "run_id").agg(
-        _count().alias("n"), F.max("written_at").alias("w")
+        count_rows().alias("n"), F.max("written_at").alias("w")
     )
     latest = F.max(F.struct("w", "run_id", "n"))
     return per_run.groupBy("source", "log_date").agg(
@@ -292,7 +253,7 @@ def device_filter_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the rows and percentage each step removes."""
     not_server = F.coalesce(F.col("device") != "Server", F.lit(True))
     not_other = F.coalesce(F.col("device") != "Other", F.lit(True))
-    return filter_funnel(_current(spark, tables_dir), [("not Server", not_server), ("not Other", not_other)])
+    return filter_funnel(current(spark, tables_dir), [("not Server", not_server), ("not Other", not_other)])
 
 
 DEVICE_FILTER_FUNNEL_SQL = CURRENT_ROWS_SQL + """,
@@ -313,8 +274,8 @@ select 2, 'not Other', c::BIGINT, (b - c)::BIGINT, case when b = 0 then null els
 def sample_requests_per_day(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
     """A uniform random sample of ``k`` current requests per daily file
     (all of them when the file has fewer), for manual review."""
-    current = _current(spark, tables_dir).drop("run_id", "written_at")
-    picked = stratified_sample(current, ["source", "log_date"], k, seed)
+    rows = current(spark, tables_dir).drop("run_id", "written_at")
+    picked = stratified_sample(rows, ["source", "log_date"], k, seed)
     return picked.select(
         "source",
         "log_date",
@@ -340,11 +301,11 @@ def sample_requests_per_day(spark: SparkSession, tables_dir: str, k: int = 100,
 def error_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and clock hour of the request time: requests, client and
     server errors, and the server-error rate."""
-    current = _current(spark, tables_dir).where(F.col("datetime").isNotNull())
+    rows = current(spark, tables_dir).where(F.col("datetime").isNotNull())
     return (
-        current.groupBy("source", V.floor_time(F.col("datetime"), 3600).alias("hour"))
+        rows.groupBy("source", V.floor_time(F.col("datetime"), 3600).alias("hour"))
         .agg(
-            _count().alias("requests"),
+            count_rows().alias("requests"),
             F.count_if(F.col("status_code").startswith("4")).alias("client_errors"),
             F.count_if(F.col("status_code").startswith("5")).alias("server_errors"),
         )
@@ -363,9 +324,9 @@ from cur where datetime is not null group by source, date_trunc('hour', datetime
 
 def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per hour of the day for each source, with the hour's share."""
-    current = _current(spark, tables_dir).where(F.col("datetime").isNotNull())
-    counts = current.groupBy("source", F.hour("datetime").cast("int").alias("hour_of_day")).agg(
-        _count().alias("requests")
+    rows = current(spark, tables_dir).where(F.col("datetime").isNotNull())
+    counts = rows.groupBy("source", F.hour("datetime").cast("int").alias("hour_of_day")).agg(
+        count_rows().alias("requests")
     )
     total = F.sum("requests").over(Window.partitionBy("source"))
     return counts.withColumn("share", (F.col("requests") / total).cast("double"))
@@ -385,9 +346,9 @@ def method_status_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests by method and status code with all subtotals: level 0 per
     pair, 1 per method, 2 per status code, 3 the grand total."""
     return (
-        _current(spark, tables_dir)
+        current(spark, tables_dir)
         .cube("request", "status_code")
-        .agg(F.grouping_id().cast("int").alias("level"), _count().alias("requests"))
+        .agg(F.grouping_id().cast("int").alias("level"), count_rows().alias("requests"))
         .select("level", "request", "status_code", "requests")
     )
 
@@ -404,9 +365,9 @@ def traffic_rollup_source_device_browser(spark: SparkSession, tables_dir: str) -
     gid = F.grouping_id()
     level = F.when(gid == 0, 0).when(gid == 1, 1).when(gid == 3, 2).otherwise(3).cast("int")
     return (
-        _current(spark, tables_dir)
+        current(spark, tables_dir)
         .rollup("source", "device", "browser")
-        .agg(level.alias("level"), _count().alias("requests"), _bytes_sum().alias("bytes"))
+        .agg(level.alias("level"), count_rows().alias("requests"), bytes_sum().alias("bytes"))
         .select("level", "source", "device", "browser", "requests", "bytes")
     )
 
@@ -423,10 +384,10 @@ def weekly_bytes_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     with per-source and grand totals (levels 0 to 2)."""
     gid = F.grouping_id()
     level = F.when(gid == 0, 0).when(gid == 1, 1).otherwise(2).cast("int")
-    current = _current(spark, tables_dir).withColumn("week_start", V.week_start(F.col("log_date")))
+    rows = current(spark, tables_dir).withColumn("week_start", V.week_start(F.col("log_date")))
     return (
-        current.rollup("source", "week_start")
-        .agg(level.alias("level"), _count().alias("requests"), _bytes_sum().alias("bytes"))
+        rows.rollup("source", "week_start")
+        .agg(level.alias("level"), count_rows().alias("requests"), bytes_sum().alias("bytes"))
         .select("level", "source", "week_start", "requests", "bytes")
     )
 
@@ -439,350 +400,8 @@ group by rollup (source, week_start)
 """
 
 
-# ------------------------------------------------------------------ routes
-
-
-def _with_route(df: DataFrame) -> DataFrame:
-    return df.withColumn("route", V.route(F.col("url")))
-
-
-def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per source and route: requests, distinct signed-in users, bytes served
-    and mean processing time."""
-    signed = _signed_in()
-    return (
-        _with_route(_current(spark, tables_dir))
-        .groupBy("source", "route")
-        .agg(
-            _count().alias("requests"),
-            F.count_distinct(F.when(signed, F.col("email"))).alias("users"),
-            _bytes_sum().alias("bytes"),
-            F.avg("processing_time").cast("double").alias("mean_processing_time"),
-        )
-    )
-
-
-ROUTE_COUNTS_SQL = CURRENT_ROWS_SQL + f"""
-select source, route, count(*)::BIGINT as requests,
-       count(distinct case when email <> '-' then email end)::BIGINT as users,
-       coalesce(sum(bytesize), 0)::BIGINT as bytes,
-       avg(processing_time)::DOUBLE as mean_processing_time
-from (select *, {ROUTE_SQL} as route from cur) group by source, route
-"""
-
-
-def top_pages_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most requested routes of each daily file."""
-    counts = _with_route(_current(spark, tables_dir)).groupBy("source", "log_date", "route").agg(
-        _count().alias("requests")
-    )
-    order = Window.partitionBy("source", "log_date").orderBy(F.col("requests").desc(), F.col("route").asc_nulls_last())
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("source", "log_date", "rank", "route", "requests")
-
-
-TOP_PAGES_PER_DAY_SQL = CURRENT_ROWS_SQL + f"""
-select source, log_date, rank, route, requests from (
-    select source, log_date, route, count(*)::BIGINT as requests,
-           row_number() over (partition by source, log_date order by count(*) desc, route asc nulls last)::INTEGER as rank
-    from (select *, {ROUTE_SQL} as route from cur) group by source, log_date, route)
-where rank <= 10
-"""
-
-
-def heavy_hitter_routes(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Routes that take at least ``share`` of all current requests, with
-    their counts.  Route counts are exact: the aggregate has one row per
-    route, so it is cheap at any volume; the total is summed from it."""
-    counts = _with_route(_current(spark, tables_dir)).groupBy("route").agg(_count().alias("requests_estimate"))
-    counts = counts.persist()
-    total = counts.agg(F.sum("requests_estimate")).first()[0] or 0
-    return counts.where(F.col("requests_estimate") >= F.lit(total * share)).select("route", "requests_estimate")
-
-
-HEAVY_HITTER_ROUTES_SQL = CURRENT_ROWS_SQL + f""",
-r as (select {ROUTE_SQL} as route from cur)
-select route, count(*)::BIGINT as requests_estimate from r group by route
-having count(*) * 100 >= (select count(*) from r)
-"""
-
-
-def latency_percentiles_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact nearest-rank median, 95th and 99th percentile of processing
-    time per route."""
-    out = exact_percentiles(_with_route(_current(spark, tables_dir)), ["route"], "processing_time")
-    return out.select("route", F.col("count").alias("timed_requests"), "p50", "p95", "p99")
-
-
-LATENCY_PERCENTILES_PER_ROUTE_SQL = CURRENT_ROWS_SQL + f""",
-t as (select {ROUTE_SQL} as route, processing_time as v from cur where processing_time is not null),
-r as (select route, v, row_number() over (partition by route order by v) as rn, count(*) over (partition by route) as n from t)
-select route, any_value(n)::BIGINT as timed_requests,
-       min(v) filter (where rn >= (n * 50 + 99) // 100) as p50,
-       min(v) filter (where rn >= (n * 95 + 99) // 100) as p95,
-       min(v) filter (where rn >= (n * 99 + 99) // 100) as p99
-from r group by route
-"""
-
-
-def approx_latency_quantiles(spark: SparkSession, tables_dir: str, relative_accuracy: float = 0.01) -> DataFrame:
-    """Median, 95th and 99th percentile of processing time per route, each
-    within ``relative_accuracy`` of the exact value, from log histograms."""
-    out = approx_percentiles(
-        _with_route(_current(spark, tables_dir)), ["route"], "processing_time", relative_accuracy=relative_accuracy
-    )
-    return out.select("route", F.col("count").alias("timed_requests"), "p50", "p95", "p99")
-
-
-def slowest_requests_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` slowest requests of each daily file."""
-    current = _current(spark, tables_dir).where(F.col("processing_time").isNotNull())
-    order = [
-        F.col("processing_time").desc(),
-        F.col("datetime").asc_nulls_last(),
-        F.col("url").asc_nulls_last(),
-        F.col("ip").asc_nulls_last(),
-        F.col("email").asc_nulls_last(),
-    ]
-    cols = ["source", "log_date", "processing_time", "datetime", "url", "ip", "email", "status_code"]
-    ranked = top_k_per_group(current.select(*cols), ["source", "log_date"], order, k)
-    return ranked.select("source", "log_date", "rank", *cols[2:])
-
-
-SLOWEST_REQUESTS_PER_DAY_SQL = CURRENT_ROWS_SQL + """
-select source, log_date, rank, processing_time, datetime, url, ip, email, status_code from (
-    select *, row_number() over (partition by source, log_date
-        order by processing_time desc, datetime asc nulls last, url asc nulls last, ip asc nulls last,
-                 email asc nulls last)::INTEGER as rank
-    from cur where processing_time is not null)
-where rank <= 10
-"""
-
-
-def referer_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests per source and referring host (ASCII lower-cased)."""
-    current = _current(spark, tables_dir).where(F.col("referer").contains("://"))
-    return current.groupBy("source", V.referer_host(F.col("referer")).alias("host")).agg(_count().alias("requests"))
-
-
-REFERER_DOMAIN_COUNTS_SQL = CURRENT_ROWS_SQL + """
-select source,
-       translate(regexp_extract(substr(referer, strpos(referer, '://') + 3), '^[^/?#]*'),
-                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as host,
-       count(*)::BIGINT as requests
-from cur where contains(referer, '://') group by all
-"""
-
-
-# ------------------------------------------------------------------- users
-
-
-def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct signed-in users per day of activity (request date), overall
-    and per source, with the request count."""
-    rows = _current(spark, tables_dir).where(_signed_in() & F.col("datetime").isNotNull())
-    return rows.groupBy(F.to_date("datetime").alias("day")).agg(
-        F.count_distinct("email").alias("users"),
-        F.count_distinct(F.when(F.col("source") == "web", F.col("email"))).alias("web_users"),
-        F.count_distinct(F.when(F.col("source") == "admin", F.col("email"))).alias("admin_users"),
-        _count().alias("requests"),
-    )
-
-
-DAILY_ACTIVE_USERS_SQL = CURRENT_ROWS_SQL + """
-select datetime::DATE as day, count(distinct email)::BIGINT as users,
-       count(distinct case when source = 'web' then email end)::BIGINT as web_users,
-       count(distinct case when source = 'admin' then email end)::BIGINT as admin_users,
-       count(*)::BIGINT as requests
-from cur where email <> '-' and datetime is not null group by datetime::DATE
-"""
-
-
-def new_vs_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day: active users seen for the first time, and the others."""
-    rows = _current(spark, tables_dir).where(_signed_in() & F.col("datetime").isNotNull())
-    active = rows.select("email", F.to_date("datetime").alias("day")).distinct()
-    first = F.min("day").over(Window.partitionBy("email"))
-    marked = active.withColumn("_first", first)
-    return marked.groupBy("day").agg(
-        F.count_if(F.col("day") == F.col("_first")).alias("new_users"),
-        F.count_if(F.col("day") > F.col("_first")).alias("returning_users"),
-    )
-
-
-NEW_VS_RETURNING_USERS_SQL = CURRENT_ROWS_SQL + """,
-act as (select distinct email, datetime::DATE as day from cur where email <> '-' and datetime is not null),
-firsts as (select email, min(day) as fd from act group by email)
-select day, count(*) filter (where day = fd)::BIGINT as new_users, count(*) filter (where day > fd)::BIGINT as returning_users
-from act join firsts using (email) group by day
-"""
-
-
-def user_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per signed-in user: first and last request time, active days and requests."""
-    rows = _current(spark, tables_dir).where(_signed_in())
-    return rows.groupBy("email").agg(
-        F.min("datetime").alias("first_seen"),
-        F.max("datetime").alias("last_seen"),
-        F.count_distinct(F.to_date("datetime")).cast("int").alias("active_days"),
-        _count().alias("requests"),
-    )
-
-
-USER_FIRST_LAST_SEEN_SQL = CURRENT_ROWS_SQL + """
-select email, min(datetime) as first_seen, max(datetime) as last_seen,
-       count(distinct datetime::DATE)::INTEGER as active_days, count(*)::BIGINT as requests
-from cur where email <> '-' group by email
-"""
-
-
-def bytes_per_user_top(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` signed-in users served the most bytes, ranked from 1."""
-    per_user = _current(spark, tables_dir).where(_signed_in()).groupBy("email").agg(
-        _bytes_sum().alias("bytes"), _count().alias("requests")
-    )
-    ranked = top_k(per_user, [F.col("bytes").desc(), F.col("email").asc()], k)
-    return ranked.select("rank", "email", "bytes", "requests")
-
-
-BYTES_PER_USER_TOP_SQL = CURRENT_ROWS_SQL + """
-select * from (
-    select row_number() over (order by coalesce(sum(bytesize), 0) desc, email)::INTEGER as rank, email,
-           coalesce(sum(bytesize), 0)::BIGINT as bytes, count(*)::BIGINT as requests
-    from cur where email <> '-' group by email)
-where rank <= 100 order by rank
-"""
-
-
-def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Each signed-in user's requests split into sessions wherever the gap
-    exceeds ``gap_minutes`` (both sources together)."""
-    rows = _current(spark, tables_dir).where(_signed_in() & F.col("datetime").isNotNull())
-    return sessionize(rows, "email", "datetime", gap_minutes * 60, bytes_col="bytesize")
-
-
-USER_SESSIONS_SQL = CURRENT_ROWS_SQL + """,
-r as (select email, datetime, bytesize from cur where email <> '-' and datetime is not null),
-g as (
-    select *, case when lag(datetime) over w is null or datetime - lag(datetime) over w > interval 30 minute
-                   then 1 else 0 end as new_session
-    from r window w as (partition by email order by datetime)
-),
-s as (
-    select *, sum(new_session) over (partition by email order by datetime
-                                     rows between unbounded preceding and current row) as sid
-    from g
-)
-select email, min(datetime) as session_start, max(datetime) as session_end, count(*)::BIGINT as requests,
-       coalesce(sum(bytesize), 0)::BIGINT as bytes
-from s group by email, sid
-"""
-
-
 def latest_run_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current run of each daily file."""
     return latest_runs(tables.curated_requests(spark, tables_dir))
 
 
-def route_error_hotspots(spark: SparkSession, tables_dir: str, min_requests: int = 20, factor: float = 3.0) -> DataFrame:
-    """Route-hours whose server-error rate is at least ``factor`` times the
-    route's own rate over the whole period (and above zero), with at least
-    ``min_requests`` requests: failing endpoints during traffic storms."""
-    rows = _with_route(_current(spark, tables_dir)).where(F.col("datetime").isNotNull())
-    err = F.col("status_code").startswith("5")
-    hourly = rows.groupBy("route", V.floor_time(F.col("datetime"), 3600).alias("hour")).agg(
-        _count().alias("requests"), F.count_if(err).alias("server_errors")
-    )
-    per_route = Window.partitionBy("route")
-    rate = (F.col("server_errors") / F.col("requests")).cast("double")
-    overall = (F.sum("server_errors").over(per_route) / F.sum("requests").over(per_route)).cast("double")
-    return (
-        hourly.select("route", "hour", "requests", "server_errors", rate.alias("error_rate"), overall.alias("route_error_rate"))
-        .where(
-            (F.col("requests") >= min_requests)
-            & (F.col("server_errors") > 0)
-            & (F.col("error_rate") >= F.lit(factor) * F.col("route_error_rate"))
-        )
-    )
-
-
-ROUTE_ERROR_HOTSPOTS_SQL = CURRENT_ROWS_SQL + f""",
-h as (
-    select {ROUTE_SQL} as route, date_trunc('hour', datetime) as hour, count(*) as requests,
-           count(*) filter (where starts_with(status_code, '5')) as server_errors
-    from cur where datetime is not null group by all
-),
-o as (select route, (sum(server_errors) / sum(requests))::DOUBLE as route_error_rate from h group by route)
-select h.route, hour, requests::BIGINT as requests, server_errors::BIGINT as server_errors,
-       (server_errors / requests)::DOUBLE as error_rate, route_error_rate
-from h join o on h.route is not distinct from o.route
-where requests >= 20 and server_errors > 0 and server_errors / requests >= 3.0 * route_error_rate
-"""
-
-
-def entry_exit_pages(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Per route: how many signed-in sessions (split at gaps over
-    ``gap_minutes``) start there and how many end there, with the share of
-    all sessions: the pages where users arrive and where they leave.  Ties
-    at the same second go to the greatest route (entry: smallest)."""
-    rows = _with_route(_current(spark, tables_dir)).where(_signed_in() & F.col("datetime").isNotNull())
-    gap = gap_minutes * 60
-    pieces = session_pieces(
-        rows,
-        "email",
-        "datetime",
-        gap,
-        {
-            "entry": F.min_by("route", F.struct("datetime", "route")),
-            "exit": F.max_by("route", F.struct("datetime", "route")),
-        },
-    )
-    sessions = chain_pieces(pieces, "email", gap, {"entry": "first", "exit": "last"})
-    ends = sessions.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("entry").alias("route"), F.lit(1).alias("e"), F.lit(0).alias("x")),
-                F.struct(F.col("exit").alias("route"), F.lit(0).alias("e"), F.lit(1).alias("x")),
-            )
-        ).alias("_p")
-    ).select("_p.*")
-    counts = ends.groupBy("route").agg(F.sum("e").cast("bigint").alias("entries"), F.sum("x").cast("bigint").alias("exits"))
-    counts = counts.persist()
-    total = counts.agg(F.sum("entries")).first()[0] or 0
-    return counts.select(
-        "route",
-        "entries",
-        "exits",
-        (F.col("entries") / F.lit(total)).cast("double").alias("entry_share"),
-        (F.col("exits") / F.lit(total)).cast("double").alias("exit_share"),
-    )
-
-
-ENTRY_EXIT_PAGES_SQL = CURRENT_ROWS_SQL + f""",
-r as (select email, datetime, {ROUTE_SQL} as route from cur where email <> '-' and datetime is not null),
-g as (
-    select *, case when lag(datetime) over w is null or datetime - lag(datetime) over w > interval 30 minute
-                   then 1 else 0 end as new_session
-    from r window w as (partition by email order by datetime)
-),
-s as (
-    select *, sum(new_session) over (partition by email order by datetime
-                                     rows between unbounded preceding and current row) as sid
-    from g
-),
-firsts as (
-    select email, sid, route as entry from (
-        select *, row_number() over (partition by email, sid order by datetime, route nulls first) as rn from s)
-    where rn = 1
-),
-lasts as (
-    select email, sid, route as exit from (
-        select *, row_number() over (partition by email, sid order by datetime desc, route desc nulls last) as rn from s)
-    where rn = 1
-),
-p as (select entry as route, 1 as en, 0 as ex from firsts union all select exit, 0, 1 from lasts)
-select route, sum(en)::BIGINT as entries, sum(ex)::BIGINT as exits,
-       (sum(en) / (select count(*) from firsts))::DOUBLE as entry_share,
-       (sum(ex) / (select count(*) from firsts))::DOUBLE as exit_share
-from p group by route
-"""

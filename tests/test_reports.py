@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.plans import curated_reports as C
+from logsift.plans import route_reports as RT
 from logsift.plans import graphs, models
 from logsift.plans import parsed_reports as P
 from tests.conftest import data_dir
@@ -19,8 +20,8 @@ def tables_dir(request):
 
 
 def test_approx_quantiles_within_one_percent_of_exact(spark, tables_dir):
-    exact = {r["route"]: r for r in C.latency_percentiles_per_route(spark, tables_dir).collect()}
-    approx = {r["route"]: r for r in C.approx_latency_quantiles(spark, tables_dir).collect()}
+    exact = {r["route"]: r for r in RT.latency_percentiles_per_route(spark, tables_dir).collect()}
+    approx = {r["route"]: r for r in RT.approx_latency_quantiles(spark, tables_dir).collect()}
     assert exact.keys() == approx.keys()
     for route, e in exact.items():
         a = approx[route]
@@ -37,10 +38,10 @@ def test_sample_sizes_per_file(spark, tables_dir):
 
 
 def test_heavy_hitters_threshold(spark, tables_dir):
-    counts = C.route_counts(spark, tables_dir).groupBy("route").agg(F.sum("requests").alias("n")).collect()
+    counts = RT.route_counts(spark, tables_dir).groupBy("route").agg(F.sum("requests").alias("n")).collect()
     total = sum(r["n"] for r in counts)
     want = {r["route"]: r["n"] for r in counts if r["n"] * 100 >= total}
-    got = {r["route"]: r["requests_estimate"] for r in C.heavy_hitter_routes(spark, tables_dir).collect()}
+    got = {r["route"]: r["requests_estimate"] for r in RT.heavy_hitter_routes(spark, tables_dir).collect()}
     assert got == want
 
 
