@@ -1,13 +1,14 @@
 """Graph algorithms as iterated DataFrame joins and aggregates.
 
-Both algorithms keep one small state row per node, checkpointed every round,
+Both algorithms keep one small state row per node, checkpointed as they go,
 and touch the edges only through joins and partial-then-final aggregates.  A
-hub with very many edges (a shared gateway address) is handled by the
-partial aggregate and by adaptive execution's skew-join splitting.
+hub with very many edges (a shared gateway address) is reduced by the partial
+aggregate, and its joins are split by adaptive execution.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from logsift.operators.lineage import cut
 
 
 ROWS_PER_PARTITION = 1_000_000
+#: Edges that one task can unite in memory.
+EDGES_PER_TASK = 500_000
 
 
 def _partitions(df: DataFrame, rows: int) -> int:
@@ -24,49 +27,74 @@ def _partitions(df: DataFrame, rows: int) -> int:
     return max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
 
 
-def connected_components(
-    memberships: DataFrame, node: str, hub: str, max_rounds: int = 400, check_every: int = 3
-) -> DataFrame:
-    """Components of the graph where nodes sharing a hub are linked.
+def _unite(batches):
+    """Union-find over the edges of one task: each node with a representative."""
+    parent: dict = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for batch in batches:
+        kind = batch.column(0).type
+        for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            parent[root(a)] = root(b)
+    if parent:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(parent), kind), pa.array([root(x) for x in list(parent)], kind)], ["src", "to"]
+        )
 
-    ``memberships`` has one row per (node, hub); a node may appear with a
-    NULL hub, which only makes it a node.  Returns one row per node with
-    ``component``, the least node of its component (binary string order).
 
-    Each round passes every node's label to its hubs and back, keeping the
-    least: one join and partial aggregate per side.  ``check_every`` rounds
-    chain lazily into one plan; the labels are then checkpointed and
-    compared with the previous checkpoint, and the rounds stop once no
-    label changed.
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", one_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Components of an undirected graph, one row per node of ``edges``:
+    ``node`` and ``component``, the least node of its component.
+
+    Randomised contraction: every round each node joins the neighbour (or
+    itself) with the least random rank of that round, and edges are rewritten
+    between the joined nodes.  A constant share of the nodes disappears per
+    round on average, so rounds grow with the logarithm of the node count
+    however long a chain is, and a hub's edges are reduced by partial
+    aggregates before any shuffle.  Once at most ``one_task`` edges are left,
+    one task unites them, which gives the same result as further rounds.
+    Edges with a NULL end are ignored; a loop only makes its node known.
     """
-    nodes = memberships.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
     edges = cut(
-        memberships.select(F.col(node).alias("node"), F.col(hub).alias("hub"))
-        .where(F.col("node").isNotNull() & F.col("hub").isNotNull())
+        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .where("src is not null and dst is not null")
         .distinct()
     )
-    parts = _partitions(memberships, edges.count())
-    # Two layouts of the edges, each partitioned once, so a round moves only
-    # aggregated labels and never the edges themselves.
-    by_node = cut(edges.repartition(parts, "node"))
-    by_hub = cut(edges.repartition(parts, "hub"))
-    labels = cut(nodes.select("node", F.col("node").alias("label")).repartition(parts, "node"))
-    for _ in range(0, max_rounds, check_every):
-        state = labels
-        for _ in range(check_every):
-            hub_label = (
-                by_node.join(state.repartition(parts, "node"), "node")
-                .groupBy("hub")
-                .agg(F.min("label").alias("label"))
-            )
-            offered = by_hub.join(hub_label.repartition(parts, "hub"), "hub").select("node", "label")
-            state = offered.unionByName(state).groupBy("node").agg(F.min("label").alias("label"))
-        state = cut(state)
-        moved = state.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        labels = state
-        if moved.limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    labels = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("at", F.col("node"))
+    edges, turn = edges.where("src <> dst"), 0
+    while (left := edges.count()) > one_task:
+        turn += 1
+        both = edges.union(edges.select("dst", "src"))
+        nearest = both.groupBy("src").agg(F.min(_ranked("dst", turn)).alias("best"))
+        joins = cut(nearest.select("src", F.least("best", _ranked("src", turn))["to"].alias("to")))
+        one = joins.select("src", F.col("to").alias("a"))
+        two = joins.select(F.col("src").alias("dst"), F.col("to").alias("b"))
+        ends = edges.join(one, "src").join(two, "dst").where("a <> b")
+        edges = cut(ends.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
+        labels = cut(_relabelled(labels, joins))
+    if left:
+        kind = edges.schema["src"].dataType.simpleString()
+        labels = _relabelled(labels, edges.repartition(1).mapInArrow(_unite, f"src {kind}, to {kind}"))
+    labels = cut(labels)
+    least = labels.groupBy("at").agg(F.min("node").alias("component"))
+    return labels.join(least, "at").select("node", "component")
+
+
+def _ranked(node: str, turn: int):
+    """``node`` behind its random rank in this round."""
+    return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("to"))
+
+
+def _relabelled(labels: DataFrame, joins: DataFrame) -> DataFrame:
+    moved = joins.select(F.col("src").alias("at"), "to")
+    return labels.join(moved, "at", "left").select("node", F.coalesce("to", "at").alias("at"))
 
 
 def pagerank(

@@ -10,6 +10,10 @@ from logsift.operators.graph import connected_components, pagerank
 from logsift.operators.runs import current_rows
 from logsift.sources import tables
 
+#: Marks addresses among the nodes; it sorts after every e-mail character, so
+#: a component's least node is always an e-mail.
+ADDRESS = "\U0010ffff"
+
 
 def shared_ip_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of signed-in users connected through client addresses they
@@ -17,10 +21,9 @@ def shared_ip_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     group and group_size its number of users; a user with no shared address
     is a group of one.  Large gateways legitimately merge many users."""
     parsed = tables.parsed_requests(spark, tables_dir).where(V.is_present(F.col("email")))
-    memberships = parsed.select(
-        F.col("email"), F.when(V.is_present(F.col("ip")), F.col("ip")).alias("ip")
-    )
-    comp = connected_components(memberships, "email", "ip")
+    seen = F.when(V.is_present(F.col("ip")), F.concat(F.lit(ADDRESS), "ip"))
+    links = parsed.select("email", F.coalesce(seen, "email").alias("hub"))
+    comp = connected_components(links, "email", "hub").where(~F.col("node").startswith(ADDRESS))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("email"), F.col("component").alias("group_id"), "group_size"
