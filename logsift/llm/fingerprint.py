@@ -23,6 +23,8 @@ RAREST, COMMONEST = 0.001, 0.1
 SUBSETS = 32
 #: A text with fewer lexicon terms is judged by all its terms.
 FEWEST = 16
+#: Texts marked at a time, which bounds a task's memory.
+TOGETHER = 500
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SUBSETS, dtype=np.uint64) | np.uint64(1)
 
@@ -129,6 +131,8 @@ def fingerprint(text: Column | str, terms: np.ndarray) -> Column:
 
     @F.pandas_udf("string")
     def mark(texts: pd.Series) -> pd.Series:
-        return pd.Series(fingerprints(pa.Array.from_pandas(texts, type=pa.string()), terms), dtype=object)
+        parts = [texts.iloc[i : i + TOGETHER] for i in range(0, len(texts), TOGETHER)]
+        marks = [m for part in parts for m in fingerprints(pa.Array.from_pandas(part, type=pa.string()), terms)]
+        return pd.Series(marks, dtype=object)
 
     return mark(text)
