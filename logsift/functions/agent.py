@@ -91,7 +91,7 @@ DEVICE_RULES: tuple[Rule, ...] = (
     (
         "Server",
         "regex",
-        r"(?i)bot\b|crawl|spider|slurp|fetcher|siteprobe|bingpreview|facebookexternalhit|\Ajava/",
+        r"(?i)bot\b|crawl|spider|slurp|fetcher|bingpreview|facebookexternalhit|\Ajava/",
     ),
     ("Tablet", "regex", r"iPad|Tablet|Kindle|Silk/|Android(?!.*Mobile)"),
     ("Phone", "regex", r"iPhone|iPod|Mobile|Android|\AOutlook-iOS/|Windows Phone|BlackBerry|Opera Mini"),

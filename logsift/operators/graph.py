@@ -159,5 +159,7 @@ def pagerank(
         x = state
         if stats[0] <= tolerance * stats[1]:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count broadcast to every executor.  Tables keyed by daily file
-# (source, log_date) stay far below it: they grow with calendar days, not
-# with the number of requests.
-MAX_BROADCAST_ROWS = 500_000
+# Most bytes of values broadcast to every executor.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its values take at most ``max_bytes``.
 
-    The frame is persisted and counted first; a larger one is returned
-    unmarked, so the join falls back to a shuffled sort-merge join.  Lost
-    cached blocks are recomputed from lineage, so executor loss is safe.
+    The size is measured first, strings by their bytes; a larger frame is
+    returned unmarked, so its join shuffles both sides.  Nothing is cached, so
+    the next call sees tables as they are then.
     """
-    df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    width = F.lit(16 * len(df.columns)).cast("long")
+    for text in texts:
+        width = width + text
+    size = df.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys):

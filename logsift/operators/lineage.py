@@ -8,6 +8,7 @@ executor costs one round, not the whole history, and plans stay shallow.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +36,16 @@ def cut(df: DataFrame) -> DataFrame:
     saved = df.checkpoint(eager=True)
     df.unpersist()
     return saved
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A folder under the shared checkpoint folder that nothing uses yet."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str = "staged") -> DataFrame:
+    """``df`` written once as Parquet to a fresh path and read from there, for
+    rows that several outputs share and that are too many to cache."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

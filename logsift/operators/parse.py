@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.line import PARSED_FIELDS, finish_fields, joined_fields
-from logsift.operators.layout import spread
 
 FIELDS = "_fields"
 
@@ -21,7 +20,7 @@ def with_fields(df: DataFrame, value: str = "value") -> DataFrame:
 
     The regex result comes out of a generator, so it is computed once per
     line and no filter on the fields can be pushed below it."""
-    raw = spread(df).select("*", F.explode(F.array(joined_fields(F.col(value)))).alias("_joined"))
+    raw = df.select("*", F.explode(F.array(joined_fields(F.col(value)))).alias("_joined"))
     return raw.select(*df.columns, finish_fields(F.col(value), F.col("_joined")).alias(FIELDS))
 
 
@@ -37,7 +36,7 @@ def split_malformed(df: DataFrame, value: str = "value") -> tuple[DataFrame, Dat
     """``(good, bad)``: parsed well-formed rows, and malformed rows unchanged.
 
     Every input row lands in exactly one of the two.  When both are written,
-    pass a cached :func:`with_fields` result to :func:`split_fielded` so the
+    pass a stored :func:`with_fields` result to :func:`split_fielded` so the
     regex runs once.
     """
     return split_fielded(with_fields(df, value), df.columns, value)

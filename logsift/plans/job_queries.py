@@ -1,54 +1,57 @@
 """The log jobs as queries over the stored tables.
 
-Each function returns the rows a job produces, lazily, so it can be
-inspected, tested or handed to a writer in :mod:`logsift.plans.jobs`.
+Each function runs a job with its writing steps into fresh folders on the
+session's shared storage and returns the rows the job produced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from logsift.operators.lineage import fresh_path, staged
 from logsift.plans import jobs
-from logsift.sources import tables
+from logsift.sources import files, tables
+
+
+def _curated(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
+    rows = staged(jobs.curate_with_partitions(tables.parsed_requests(spark, tables_dir), **rules), "curated")
+    files.write_partitioned_csv(rows, fresh_path(spark, "curated-csv"))
+    return rows
 
 
 def curate_parsed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated rows of the parsed requests, as the curation job computes
-    them: valid rows (a time or a known protocol) of allowed browsers and
-    known OS, typed, with source, batch and log_date for partitioned writes."""
-    return jobs.curate_with_partitions(tables.parsed_requests(spark, tables_dir))
+    """Curated rows of the parsed requests, written as partitioned CSV: valid
+    rows (a time or a known protocol) of allowed browsers and known OS, typed,
+    with source, batch and log_date."""
+    return _curated(spark, tables_dir)
 
 
 def curate_parsed_logs_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curation as intended: both time and protocol required, and devices
     Server and Other removed as well."""
-    return jobs.curate_with_partitions(
-        tables.parsed_requests(spark, tables_dir), strict=True, exclude_devices=("Server", "Other")
-    )
+    return _curated(spark, tables_dir, strict=True, exclude_devices=("Server", "Other"))
 
 
 def user_activity_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed per-request rows of signed-in users from the raw lines, with
-    agent labels and the source, batch and date of their file."""
-    rows, _ = jobs.user_activity(tables.access_lines(spark, tables_dir))
-    return rows
+    agent labels and the source, batch and date of their file, as loaded into
+    one table per source and batch; malformed lines are quarantined."""
+    root = fresh_path(spark, "user-activity")
+    jobs.load_user_activity(tables.access_lines(spark, tables_dir), root, fresh_path(spark, "quarantine"))
+    expected, _ = jobs.user_activity(tables.access_lines(spark, tables_dir))
+    return spark.read.schema(expected.schema).parquet(root)
 
 
 def load_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows for the serving tables: each daily file's latest curation run,
-    tagged with its table (source followed by batch)."""
-    return jobs.serving_rows(tables.curated_requests(spark, tables_dir))
-
-
-def raw_logs_to_serving(
-    spark: SparkSession,
-    tables_dir: str,
-    sources: Iterable[str] = ("web", "admin"),
-    batches: Iterable[str] = ("01", "02", "03"),
-) -> DataFrame:
-    """Row counts per stage of the scheduled flow (listed lines, well formed,
-    valid, allowed browser, curated) per source and batch.  See
-    :func:`logsift.plans.jobs.run_pipeline` for the run that also writes."""
-    return jobs.pipeline_funnel(spark, tables_dir, sources, batches)
+    """Each daily file's latest curation run, as loaded into the serving table
+    of its source and batch."""
+    rows, root = jobs.serving_rows(tables.curated_requests(spark, tables_dir)), fresh_path(spark, "serving")
+    jobs.load_serving_tables(rows, root)
+    return spark.read.schema(rows.schema).parquet(root).select(rows.columns)
+
+
+def raw_logs_to_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the scheduled flow over all listed files and returns its row
+    counts per stage (listed lines, well formed, valid, allowed browser,
+    curated), source and batch."""
+    return jobs.run_pipeline(spark, tables_dir, fresh_path(spark, "flow"))

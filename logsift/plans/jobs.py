@@ -17,6 +17,7 @@ from logsift.operators import filters as R
 from logsift.operators import typed as X
 from logsift.operators.enrich import enrich_user_agent
 from logsift.functions.agent import ALLOWED_BROWSERS
+from logsift.operators.lineage import staged
 from logsift.operators.parse import (
     FIELDS,
     drop_redundant,
@@ -29,7 +30,7 @@ from logsift.operators.parse import (
 from logsift.operators.runs import current_rows
 from logsift.sources import files, tables
 from logsift.sources.jdbc import write_jdbc
-from logsift.sources.manifests import read_listed_files
+from logsift.sources.manifests import listed_files, read_listed_files
 
 CURATED_COLUMNS = (
     "ip",
@@ -176,8 +177,19 @@ def serving_rows(curated: DataFrame) -> DataFrame:
 def load_serving_tables(rows: DataFrame, root: str) -> None:
     """Writes one Parquet table per serving table under ``root``, replacing
     each daily file's rows rather than appending, so a rerun or a restart
-    after a stop leaves the same content."""
+    after a stop leaves the same content.  A day that moved to another batch
+    is emptied in its source's other tables."""
     files.write_partitioned_parquet(rows, root, ["serving_table", "log_date"], mode="overwrite")
+    spark = rows.sparkSession
+    source = F.regexp_replace("serving_table", r"[0-9]+\z", "")
+    loaded = rows.select(F.col("serving_table").alias("_new"), source.alias("source"), "log_date").distinct()
+    held = spark.read.schema(rows.schema).parquet(root).select("serving_table", source.alias("source"), "log_date").distinct()
+    moved = held.join(loaded, ["source", "log_date"]).groupBy("serving_table", "log_date").agg(
+        F.max((F.col("serving_table") == F.col("_new")).cast("int")).alias("current")
+    )
+    nothing = rows.drop("serving_table", "log_date").limit(0)
+    for old in moved.where("current = 0").collect():
+        nothing.write.mode("overwrite").parquet(f"{root}/serving_table={old['serving_table']}/log_date={old['log_date']}")
 
 
 def append_user_activity(rows: DataFrame, root: str) -> None:
@@ -187,6 +199,13 @@ def append_user_activity(rows: DataFrame, root: str) -> None:
     files.write_partitioned_parquet(named, root, ["serving_table"], mode="append")
 
 
+def split_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed and malformed lines, parsed once into a staged table that both
+    are read from."""
+    raw = lines.select("line_id", "file_path", "value")
+    return split_fielded(staged(with_fields(raw), "lines"), raw.columns)
+
+
 def convert_to_csv(lines: DataFrame, out_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Writes well-formed lines as headerless 13-column CSV, one folder per
     source, batch and log date, and malformed lines to ``quarantine_dir``.
@@ -194,17 +213,12 @@ def convert_to_csv(lines: DataFrame, out_dir: str, quarantine_dir: str, mode: st
     Returns malformed counts per file.  The output folders must differ from
     the input; with ``mode='overwrite'`` a rerun replaces its own partitions.
     """
-    raw = lines.select("line_id", "file_path", "value")
-    fielded = with_fields(raw).persist()
-    good, bad = split_fielded(fielded, raw.columns)
+    good, bad = split_staged(lines)
     files.write_partitioned_csv(
         files.with_file_partition(good).select(*PARSED_FIELDS, "source", "batch", "log_date"), out_dir, mode=mode
     )
     files.write_quarantine(bad, quarantine_dir, mode="overwrite" if mode == "overwrite" else "errorifexists")
-    counts = malformed_per_file(bad).persist()
-    counts.count()
-    fielded.unpersist()
-    return counts
+    return malformed_per_file(bad)
 
 
 FUNNEL_STAGES = ("listed", "well_formed", "valid", "allowed_browser", "curated")
@@ -215,7 +229,9 @@ def _listed_verdicts(spark: SparkSession, tables_dir: str, sources, batches) ->
     parsed once, with its curation verdict and ``_well_formed``."""
     lines = tables.access_lines(spark, tables_dir)
     listed = read_listed_files(tables.log_manifests(spark, tables_dir), lines)
-    listed = listed.where(F.col("source").isin(*sources) & F.col("batch").isin(*batches))
+    for column, wanted in (("source", sources), ("batch", batches)):
+        if wanted is not None:
+            listed = listed.where(F.col(column).isin(*wanted))
     fielded = with_fields(listed)
     parsed = fielded.select(
         "line_id",
@@ -247,20 +263,23 @@ def run_pipeline(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str,
-    sources: Iterable[str] = ("web", "admin"),
-    batches: Iterable[str] = ("01", "02", "03"),
+    sources: Iterable[str] | None = None,
+    batches: Iterable[str] | None = None,
 ) -> DataFrame:
     """The scheduled flow as one Spark job: the listed raw files of the chosen
     sources and batches are parsed, curated, written as partitioned CSV,
     quarantined and loaded into serving tables.  Returns the row count of
-    every stage per source and batch.
+    every stage per source and batch; all that the manifests name by default.
 
     The raw lines are parsed once: a single pass writes ``<out>/staged``
     (curated rows and malformed lines, partitioned by kind) while
     ``observe`` counts every stage; the CSV, quarantine and serving outputs
     then read the staged Parquet.
     """
-    sources, batches = tuple(sources), tuple(batches)
+    paths = listed_files(tables.log_manifests(spark, tables_dir))
+    found = paths.select(V.source_of_path(F.col("file_path")), V.batch_of_path(F.col("file_path"))).distinct().collect()
+    sources = sorted({r[0] for r in found}, reverse=True) if sources is None else tuple(sources)
+    batches = sorted({r[1] for r in found}) if batches is None else tuple(batches)
     verdict = _listed_verdicts(spark, tables_dir, sources, batches)
     stage_conditions = _stage_conditions()
     metrics = [
@@ -308,12 +327,11 @@ def run_pipeline(
 def pipeline_funnel(
     spark: SparkSession,
     tables_dir: str,
-    sources: Iterable[str] = ("web", "admin"),
-    batches: Iterable[str] = ("01", "02", "03"),
+    sources: Iterable[str] | None = None,
+    batches: Iterable[str] | None = None,
 ) -> DataFrame:
     """Rows per stage of the flow, per source and batch, in one pass:
     listed lines, well formed, valid, allowed browser, curated."""
-    sources, batches = tuple(sources), tuple(batches)
     verdict = _listed_verdicts(spark, tables_dir, sources, batches)
     counts = verdict.groupBy("source", "batch").agg(
         *[F.count_if(cond).alias(stage) for stage, cond in _stage_conditions().items()]
@@ -327,26 +345,21 @@ def pipeline_funnel(
     )
 
 
-def load_user_activity(lines: DataFrame, root: str, quarantine_dir: str) -> DataFrame:
+def load_user_activity(lines: DataFrame, root: str, quarantine_dir: str, write=append_user_activity) -> DataFrame:
     """Parses raw lines, appends the user-activity rows to one table per
     source and batch under ``root`` and writes malformed lines to
-    ``quarantine_dir``.  Returns the malformed count per file."""
-    raw = lines.select("line_id", "file_path", "value")
-    fielded = with_fields(raw).persist()
-    good, bad = split_fielded(fielded, raw.columns)
-    append_user_activity(user_activity_rows(good), root)
+    ``quarantine_dir``.  ``write(rows, root)`` may load another store, such as
+    a database.  Returns the malformed count per file."""
+    good, bad = split_staged(lines)
+    write(user_activity_rows(good), root)
     files.write_quarantine(bad, quarantine_dir)
-    counts = malformed_per_file(bad).persist()
-    counts.count()
-    fielded.unpersist()
-    return counts
+    return malformed_per_file(bad)
 
 
 def validate_and_load(curated: DataFrame, root: str, validation: DataFrame) -> DataFrame:
     """Computes the validation report first, then loads the current rows
     into the serving tables.  Returns the report (rule, violations)."""
-    report = validation.persist()
-    report.count()
+    report = staged(validation, "validation")
     load_serving_tables(serving_rows(curated), root)
     return report
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from logsift.functions import values as V
 from logsift.functions.line import PARSED_FIELDS
-from logsift.operators.parse import FIELDS, split_malformed, with_fields
+from logsift.operators.lineage import fresh_path
+from logsift.operators.parse import FIELDS, with_fields
+from logsift.plans.jobs import split_staged
 from logsift.sources import files, tables
 from logsift.sources.manifests import read_listed_files as read_listed, reconcile
 
@@ -39,9 +41,12 @@ def _count():
 def convert_raw_logs_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed lines split into the 13 parsed string fields, with line_id
     and file_path; quoted fields exactly as written, the zone offset dropped.
-    Malformed lines give no row (see :func:`logsift.plans.jobs.convert_to_csv`
-    for the CSV and quarantine writers)."""
-    good, _ = split_malformed(_lines(spark, tables_dir).select("line_id", "file_path", "value"))
+    The rows are written as headerless CSV per daily file and malformed lines
+    are quarantined, both to fresh folders on the session's shared storage."""
+    good, bad = split_staged(_lines(spark, tables_dir))
+    parts = files.with_file_partition(good).select(*PARSED_FIELDS, "source", "batch", "log_date")
+    files.write_partitioned_csv(parts, fresh_path(spark, "converted"))
+    files.write_quarantine(bad, fresh_path(spark, "quarantine"))
     return good
 
 
@@ -56,13 +61,9 @@ CONVERT_RAW_LOGS_TO_CSV_SQL = (
 
 
 def quarantine_bad_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per daily file: lines, malformed lines and their share."""
-    fielded = with_fields(_lines(spark, tables_dir).select("file_path", "value"))
-    return (
-        fielded.groupBy("file_path")
-        .agg(_count().alias("lines"), F.count_if(F.col(FIELDS).isNull()).alias("malformed"))
-        .withColumn("malformed_share", (F.col("malformed") / F.col("lines")).cast("double"))
-    )
+    """Per daily file: lines, malformed lines and their share; the malformed
+    lines are set aside in a fresh folder on the session's shared storage."""
+    return quarantine_bad_lines(spark, tables_dir, fresh_path(spark, "quarantine"))
 
 
 QUARANTINE_BAD_LINES_REPORT_SQL = f"""
@@ -76,9 +77,14 @@ from access_lines group by file_path
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Writes malformed lines with line_id and file_path to ``out_dir`` and
     returns the per-file report."""
-    _, bad = split_malformed(_lines(spark, tables_dir).select("line_id", "file_path", "value"))
+    good, bad = split_staged(_lines(spark, tables_dir))
     files.write_quarantine(bad, out_dir)
-    return quarantine_bad_lines_report(spark, tables_dir)
+    marked = good.select("file_path", F.lit(0).alias("bad")).union(bad.select("file_path", F.lit(1)))
+    return (
+        marked.groupBy("file_path")
+        .agg(_count().alias("lines"), F.sum("bad").alias("malformed"))
+        .withColumn("malformed_share", (F.col("malformed") / F.col("lines")).cast("double"))
+    )
 
 
 def late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:

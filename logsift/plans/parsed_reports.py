@@ -20,6 +20,7 @@ from logsift.operators import filters as R
 from logsift.operators import typed as X
 from logsift.operators.enrich import enrich_user_agent
 from logsift.operators.joins import broadcast_if_small
+from logsift.operators.lineage import fresh_path, staged
 from logsift.operators.parse import fill_empty, label_missing
 from logsift.operators.profile import filter_funnel, present_counts as present_counts_of, value_counts, value_sets
 from logsift.plans.models import consensus
@@ -156,14 +157,15 @@ where bytes >= 2147483648
 
 def typing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with a present time, byte size or processing time that will not
-    type, with the sorted reasons."""
-    return X.typing_rejects(_parsed(spark, tables_dir))
+    type, with the sorted reasons; they are also set aside in a fresh folder
+    on the session's shared storage."""
+    return quarantine_typing_rejects(spark, tables_dir, fresh_path(spark, "rejects"))
 
 
 def quarantine_typing_rejects(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Writes the typing rejects with their reasons to ``out_dir`` (Parquet,
-    one folder per source, replaced on rerun) and returns them."""
-    rejects = typing_rejects(spark, tables_dir)
+    one folder per daily file, replaced on rerun) and returns them."""
+    rejects = staged(X.typing_rejects(_parsed(spark, tables_dir)), "rejects")
     write_quarantine(rejects, out_dir)
     return rejects
 

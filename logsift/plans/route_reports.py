@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsift.operators.lineage import cut
 from logsift.functions import values as V
 from logsift.plans.current import CURRENT_ROWS_SQL, ROUTE_SQL, bytes_sum, count_rows, current, signed_in, with_route
 from logsift.operators.quantiles import approx_percentiles, exact_percentiles
@@ -64,7 +65,7 @@ def heavy_hitter_routes(spark: SparkSession, tables_dir: str, share: float = 0.0
     their counts.  Route counts are exact: the aggregate has one row per
     route, so it is cheap at any volume; the total is summed from it."""
     counts = with_route(current(spark, tables_dir)).groupBy("route").agg(count_rows().alias("requests_estimate"))
-    counts = counts.persist()
+    counts = cut(counts)
     total = counts.agg(F.sum("requests_estimate")).first()[0] or 0
     return counts.where(F.col("requests_estimate") >= F.lit(total * share)).select("route", "requests_estimate")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsift.operators.lineage import cut
 from logsift.plans.current import CURRENT_ROWS_SQL, ROUTE_SQL, bytes_sum, count_rows, current, signed_in, with_route
 from logsift.operators.sessions import chain_pieces, session_pieces, sessionize
 from logsift.operators.topk import top_k
@@ -144,7 +145,7 @@ def entry_exit_pages(spark: SparkSession, tables_dir: str, gap_minutes: int = 30
         ).alias("_p")
     ).select("_p.*")
     counts = ends.groupBy("route").agg(F.sum("e").cast("bigint").alias("entries"), F.sum("x").cast("bigint").alias("exits"))
-    counts = counts.persist()
+    counts = cut(counts)
     total = counts.agg(F.sum("entries")).first()[0] or 0
     return counts.select(
         "route",

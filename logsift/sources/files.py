@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from logsift.functions import values as V
 from logsift.functions.line import PARSED_FIELDS
+from logsift.operators.parse import parse_lines
 
 PARSED_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in PARSED_FIELDS])
 
@@ -37,7 +38,14 @@ CURATED_SCHEMA = T.StructType(
     ]
 )
 
-_CSV = {"header": "false", "sep": ",", "quote": '"', "escape": '"'}
+_CSV = {
+    "header": "false",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_raw_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -48,26 +56,10 @@ def read_raw_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_space_delimited(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Space-separated lines with quoted fields as the 13 parsed string columns.
-
-    The CSV reader splits on single spaces and honours double quotes; the
-    zone offset token and the '[' before the time are removed.  Lines that
-    do not have 14 tokens are dropped.
-    """
-    names = ["ip", "identifier", "email", "time", "offset", *PARSED_FIELDS[4:]]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("_corrupt_record", T.StringType())])
-    df = (
-        spark.read.schema(schema)
-        .option("sep", " ")
-        .option("quote", '"')
-        .option("escape", "\\")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .csv(list(paths))
-    )
-    return df.where(F.col("_corrupt_record").isNull() & F.col("processing_time").isNotNull()).select(
-        *[F.regexp_replace("time", r"\A\[", "").alias("time") if n == "time" else F.col(n) for n in PARSED_FIELDS]
-    )
+    """Log text as the 13 parsed string columns, quoted fields exactly as
+    written.  Lines without all fields give no row; count them with
+    :func:`logsift.operators.parse.split_malformed`."""
+    return parse_lines(read_raw_logs(spark, paths)).select(*PARSED_FIELDS)
 
 
 def read_parsed_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -149,5 +141,6 @@ def write_partitioned_parquet(
 
 
 def write_quarantine(bad: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Sets malformed or rejected rows aside as Parquet, per source folder."""
-    write_partitioned_parquet(bad.withColumn("source", V.source_of_path(F.col("file_path"))), path, ["source"], mode)
+    """Sets malformed or rejected rows aside as Parquet, one folder per daily
+    file; overwriting replaces the files in ``bad`` and keeps all others."""
+    write_partitioned_parquet(with_file_partition(bad), path, ["source", "batch", "log_date"], mode)

@@ -60,22 +60,24 @@ def reconcile(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def read_manifest_files(spark, root: str, sources=("web", "admin"), batches=("01", "02", "03")) -> DataFrame:
+def read_manifest_files(spark, root: str, sources=None, batches=None) -> DataFrame:
     """Lines of exactly the daily files that the manifest files under
     ``root`` list (``meta/<source>_log/<batch>/<source>_filename.txt``),
     each file once, in one multi-file text scan, with source, batch and
-    log_date.  Listed files that do not exist add nothing; only the file
+    log_date; all sources and batches unless some are named.  Listed files that do not exist add nothing; only the file
     names, never the log lines, pass through the driver."""
-    manifest_paths = [f"{root}/meta/{s}_log/{b}/{s}_filename.txt" for s in sources for b in batches]
-    entries = (
-        spark.read.option("ignoreMissingFiles", "true")
-        .text(manifest_paths)
-        .select(F.col("_metadata.file_path").alias("manifest_path"), F.col("value").alias("entry"))
-    )
+    empty = spark.createDataFrame([], "file_path string, value string, source string, batch string, log_date date")
+    try:
+        texts = spark.read.text(f"{root}/meta/*_log/*/*_filename.txt")
+    except AnalysisException:
+        return empty
+    entries = texts.select(F.col("_metadata.file_path").alias("manifest_path"), F.col("value").alias("entry"))
+    for place, wanted in ((1, sources), (2, batches)):
+        if wanted is not None:
+            entries = entries.where(F.regexp_extract("manifest_path", r"meta/([^/]+)_log/([^/]+)/", place).isin(*wanted))
     rel = F.regexp_extract("manifest_path", r"meta/([^/]+_log/[^/]+/[^/]+)\z", 1)
     tables_form = entries.select(F.concat(F.lit("meta/"), rel).alias("manifest_path"), "entry")
     names = sorted({r["file_path"] for r in listed_files(tables_form).distinct().collect()})
-    empty = spark.createDataFrame([], "file_path string, value string, source string, batch string, log_date date")
     if not names:
         return empty
     try:

@@ -7,12 +7,11 @@ order they landed and records its progress in the query's checkpoint.
 
 Sinks are written by ``foreachBatch`` into ``<out>/batch_id=<n>`` with
 overwrite, so a micro-batch replayed after a restart replaces its own
-output: every line is counted exactly once.  Most streams write per-batch
-partial aggregates and merge them when read (sums, sketch unions, session
-chaining); they hold no state between batches, so a file that lands days
-late is still counted in full.  The hostile-address alert stream keeps
-running counts in Spark's state store so it can raise an alert in the
-micro-batch where a window first qualifies.
+output: every line is counted exactly once.  Streams write per-batch partial
+aggregates and merge them when read (sums, sketch unions, session chaining);
+they hold no state between batches, so a file that lands days late is still
+counted in full.  The hostile-address alert stream merges them in each
+micro-batch, so it can raise an alert as soon as a minute qualifies.
 """
 
 from __future__ import annotations
@@ -43,7 +42,12 @@ LINE_SCHEMA = T.StructType(
 
 def read_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of the lines in files landing under ``landing_dir``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        # A file counts whenever it arrives, however old its modification time.
+        .option("maxFileAge", "36500d")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -244,43 +248,33 @@ def start_hostile_ip_alerts(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     threshold: int = 60,
-    lateness: str = "14 days",
     continuous: bool = False,
 ) -> StreamingQuery:
     """Alerts for addresses with at least ``threshold`` lines in one minute.
 
-    Running counts per (ip, minute) live in the state store; each
-    micro-batch emits the windows whose count changed and now qualifies.
-    State for a minute is dropped once the event-time watermark passes it
-    by ``lateness``, which bounds the state; set it above the longest delay
-    with which lines arrive."""
-    lines = counted_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger))
-    minute = V.floor_time(F.col("t"), 60)
-    lines = lines.where(V.is_present(F.col("ip"))).select(
-        "ip",
-        minute.alias("minute"),
-        # The watermark needs a zoned timestamp; this one is built from epoch
-        # microseconds, so no session time zone shifts it.
-        F.timestamp_micros(V.epoch_micros(minute)).alias("_event"),
-    )
-    counts = (
-        lines.withWatermark("_event", lateness)
-        .groupBy("ip", "_event", "minute")
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .where(F.col("requests") >= threshold)
-        .drop("_event")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_idempotent_writer(out_dir, lambda df: df))
-    )
-    return _trigger(writer, continuous).start()
+    Each micro-batch writes its counts per (ip, minute), adds those of earlier
+    batches for the minutes it touched, and emits the ones that now qualify.
+    No line is ever too late or too early to count."""
+    count_dir, alerts = os.path.join(out_dir, "counts"), os.path.join(out_dir, "alerts")
+    schema = "ip string, minute timestamp_ntz, requests bigint"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = counted_lines(batch).where(V.is_present(F.col("ip")))
+        counts = lines.groupBy("ip", V.floor_time(F.col("t"), 60).alias("minute")).agg(F.count(F.lit(1)).alias("requests"))
+        own = os.path.join(count_dir, f"batch_id={batch_id}")
+        counts.write.mode("overwrite").parquet(own)
+        touched = batch.sparkSession.read.schema(schema).parquet(own).select("ip", "minute")
+        so_far = _read_batches(batch.sparkSession, count_dir, schema).join(touched, ["ip", "minute"], "left_semi")
+        due = so_far.groupBy("ip", "minute").agg(F.sum("requests").alias("requests")).where(F.col("requests") >= threshold)
+        due.write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
+
+    landed = read_landed_lines(spark, landing_dir, max_files_per_trigger)
+    return _trigger(landed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write), continuous).start()
 
 
 def hostile_ip_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every alerted (ip, minute) with its latest count."""
-    parts = _read_batches(spark, out_dir, "ip string, minute timestamp_ntz, requests bigint")
+    parts = _read_batches(spark, os.path.join(out_dir, "alerts"), "ip string, minute timestamp_ntz, requests bigint")
     return parts.groupBy("ip", "minute").agg(F.max("requests").cast("bigint").alias("requests"))
 
 
