@@ -114,7 +114,7 @@ def shingles(words: Words, size: int) -> Words:
         return words
     factors = _POWERS[:size]
     run = np.zeros(len(h), np.uint64)
-    for j in range(size):
+    for j in range(min(size, len(h))):
         run[: len(h) - j] += h[j:] * factors[j]
     count = np.where(n > 0, np.maximum(n - size + 1, 1), 0)
     bounds = np.concatenate([[0], np.cumsum(count)])

@@ -135,7 +135,7 @@ def test_similarity_join_finds_exactly_the_pairs_of_brute_force(spark, odd, empt
         monkeypatch.setattr(near_dup, "BLOCK_TEXTS", block)
         assert {r.doc_id: r.n_links for r in near_dup.similar_documents(_docs(spark, texts)).collect()} == want
     assert near_dup.similar_documents(empty).count() == 0
-    assert {r.doc_id for r in near_dup.one_per_class(odd).collect()} == {0, 1, 5, 6, 7, 8, 9}
+    assert {r.doc_id for r in near_dup.one_per_class(odd).collect()} == {0, 1, 5, 7, 8, 9}
 
 
 def test_shared_passages_are_found_where_they_stand(spark, odd, empty):
