@@ -39,7 +39,7 @@ def user_activity_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "user-activity")
     jobs.load_user_activity(tables.access_lines(spark, tables_dir), root, fresh_path(spark, "quarantine"))
     expected, _ = jobs.user_activity(tables.access_lines(spark, tables_dir))
-    return spark.read.schema(expected.schema).parquet(root)
+    return spark.read.schema(expected.schema).parquet(root).select(expected.columns)
 
 
 def load_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
