@@ -26,6 +26,8 @@ WIDTHS, FILTERS, EMBEDDING = (2, 4), 12, 8
 #: Labelled texts that a model is fitted on at most, per language.
 SAMPLE = 1500
 UNKNOWN = "und"
+#: Texts judged at a time, which bounds a task's memory.
+TOGETHER = 500
 
 
 @dataclass
@@ -153,10 +155,12 @@ def language(net: Network, text: str = "text") -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        tables = net.tables()
-        windows, count = cut_windows(pa.Array.from_pandas(texts, type=pa.string()))
-        logs = np.concatenate([net.log_probabilities(windows[i : i + 64], tables) for i in range(0, len(windows), 64)])
-        mean = np.add.reduceat(logs, np.cumsum(count) - count) / count[:, None]
+        tables, means = net.tables(), [np.zeros((0, len(names)))]
+        for at in range(0, len(texts), TOGETHER):
+            windows, count = cut_windows(pa.Array.from_pandas(texts.iloc[at : at + TOGETHER], type=pa.string()))
+            logs = np.concatenate([net.log_probabilities(windows[i : i + 64], tables) for i in range(0, len(windows), 64)])
+            means.append(np.add.reduceat(logs, np.cumsum(count) - count) / count[:, None])
+        mean = np.concatenate(means)
         mean = np.exp(mean - mean.max(1, keepdims=True))
         return pd.DataFrame({"lang_pred": names[mean.argmax(1)], "score": mean.max(1) / mean.sum(1)})
 
