@@ -1,8 +1,9 @@
-"""Command line: list the reports, or run one over a folder of tables.
+"""Command line: list the reports, run one over a folder of tables, or convert raw logs.
 
     python -m logsift list
     python -m logsift run requests_per_browser /data/logs
     python -m logsift run curate_parsed_logs /data/logs --out /data/curated --format parquet
+    python -m logsift convert /logs/web_log/log_01 --out /data/csv --quarantine /data/malformed
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logsift.plans.catalog import reports
+from logsift.plans.jobs import convert_files_to_csv
 
 
 def main(argv=None) -> int:
@@ -25,8 +27,20 @@ def main(argv=None) -> int:
     run.add_argument("--out", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--rows", type=int, default=50, help="rows to print when --out is not given")
+    convert = sub.add_parser("convert", help="write raw log files as headerless CSV per source, batch and date")
+    convert.add_argument("paths", nargs="+", help="log files or folders")
+    convert.add_argument("--out", required=True, help="folder for the CSV")
+    convert.add_argument("--quarantine", required=True, help="folder for malformed lines")
+    convert.add_argument("--replace", action="store_true", help="replace the days that are already there")
     args = parser.parse_args(argv)
 
+    if args.command == "convert":
+        spark = SparkSession.builder.appName("logsift convert").getOrCreate()
+        mode = "overwrite" if args.replace else "errorifexists"
+        malformed = convert_files_to_csv(spark, args.paths, args.out, args.quarantine, mode)
+        for row in malformed.toLocalIterator():
+            print(*row, sep="\t")
+        return 0
     catalogue = reports()
     if args.command == "list":
         for name, fn in sorted(catalogue.items()):

@@ -222,6 +222,25 @@ def test_convert_files_never_writes_over_input(spark):
     assert folder and files.read_parsed_csv(spark, folder).count() == len(LINES) - 1
 
 
+def test_convert_command_replaces_only_when_asked(spark, capsys):
+    from logsift.__main__ import main
+
+    root = _scratch()
+    src_dir = os.path.join(root, "web_log", "log_02")
+    os.makedirs(src_dir)
+    with open(os.path.join(src_dir, "access_2024-02-05.txt"), "w") as fh:
+        fh.write("\n".join(LINES))
+    out = os.path.join(root, "csv")
+    command = ["convert", src_dir, "--out", out, "--quarantine", os.path.join(root, "q")]
+    assert main(command) == 0
+    assert capsys.readouterr().out.strip().endswith("\t1")
+    with pytest.raises(Exception, match="(?i)exists"):
+        main(command)
+    assert main([*command, "--replace"]) == 0
+    folder = os.path.join(out, "source=web", "batch=02", "log_date=2024-02-05")
+    assert files.read_parsed_csv(spark, [folder]).count() == len(LINES) - 1
+
+
 def test_whole_flow_observed_counts_equal_the_funnel_query(spark):
     tables_dir = data_dir("sf0.001")
     observed = sorted(tuple(r) for r in jobs.run_pipeline(spark, tables_dir, _scratch()).collect())
