@@ -25,6 +25,8 @@ SUBSETS = 32
 FEWEST = 16
 #: Texts marked at a time, which bounds a task's memory.
 TOGETHER = 500
+#: Terms that a task holds before it passes their counts on.
+COUNTED_TOGETHER = 8_000_000
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SUBSETS, dtype=np.uint64) | np.uint64(1)
 
@@ -40,39 +42,29 @@ def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, commone
     """Sorted hashes of the terms that at least ``rarest`` and at most
     ``commonest`` of all documents hold.
 
-    Exact in two passes: a term that frequent must be so in at least one
-    task's documents, so the first pass names candidates and the second counts
-    those alone.  There are at most (mean distinct terms) / ``rarest`` of
-    them, however many documents there are."""
-
-    def candidates(batches):
-        terms, counts, n = np.empty(0, np.uint64), np.empty(0, np.int64), 0
-        for batch in batches:
-            n += batch.num_rows
-            more, _ = _distinct(batch.column(0))
-            new, count = np.unique(more, return_counts=True)
-            terms, place = np.unique(np.concatenate([terms, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, count]), len(terms)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(terms[counts >= rarest * n].view(np.int64))], ["term"])
-
-    texts = docs.select(F.col(text).cast("string"))
-    named = np.array([r[0] for r in texts.mapInArrow(candidates, "term long").distinct().collect()], np.int64).view(np.uint64)
-    named.sort()
+    Every task counts the terms of its own documents, and Spark adds the
+    counts up.  Only the lexicon itself reaches the driver; it has at most
+    (mean distinct terms) / ``rarest`` terms, however many documents there
+    are."""
 
     def count(batches):
-        counts, n = np.zeros(len(named) + 1, np.int64), 0
+        held = []
         for batch in batches:
-            n += batch.num_rows
-            terms, _ = _distinct(batch.column(0))
-            place = np.searchsorted(named, terms)
-            counts += np.bincount(place[np.append(named, 0)[place] == terms], minlength=len(counts))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(counts[found], n))], ["place", "n"])
-
-    totals = {r[0]: r[1] for r in texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n")).collect()}
-    n = totals.pop(-1, 0)
-    kept = [place for place, count in totals.items() if rarest * n <= count <= commonest * n]
-    return named[np.sort(np.array(kept, np.int64))]
+            held.append(_distinct(batch.column(0))[0])
+            if sum(map(len, held)) > COUNTED_TOGETHER:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
+
+    def counted(held):
+        terms, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
+
+    n = docs.count()
+    totals = docs.select(F.col(text).cast("string")).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    kept = totals.where(F.col("n").between(rarest * n, commonest * n)).select("term").toPandas()
+    return np.sort(kept["term"].to_numpy(np.int64).view(np.uint64))
 
 
 def fingerprints(texts: pa.Array, terms: np.ndarray) -> list[str]:
