@@ -212,14 +212,14 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` (with doc_id and text) with one row of each group of equal
-    texts, the one with the least doc_id; of rows equal in both, any one."""
+    texts, the one with the least doc_id; of rows equal in both, any one.
+    Different texts under one doc_id are judged each on its own."""
     kept = exact_copies(docs).where("doc_id <=> keep_id")
-    once = kept.groupBy(F.col("doc_id").alias("_id"), "digest").agg(F.count(F.lit(1)).alias("_rows"))
-    spare = F.unhex(F.sha2(normalised("text"), 256))
-    found = docs.join(once, docs["doc_id"].eqNullSafe(once["_id"]))
-    single = found.where("_rows = 1").select(docs.columns)
-    several = found.where((F.col("_rows") > 1) & (spare == F.col("digest"))).dropDuplicates(["doc_id", "digest"])
-    return single.union(several.select(docs.columns))
+    once = kept.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(F.count(F.lit(1)).alias("_rows"))
+    marked = docs.withColumn("_own", F.unhex(F.sha2(normalised("text"), 256)))
+    found = marked.join(once, marked["doc_id"].eqNullSafe(once["_id"]) & (F.col("_own") == F.col("_digest")))
+    several = found.where("_rows > 1").dropDuplicates(["_id", "_digest"])
+    return found.where("_rows = 1").select(docs.columns).union(several.select(docs.columns))
 
 
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ def train(texts: list[str], labels: list[str], steps: int = 500, batch: int = 64
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
     """A network for rows (text, lang); null texts and languages are left out.
 
-    It is fitted on at most ``sample`` texts of each language, chosen by hash.
+    It is fitted on about ``sample`` texts of each language at most, chosen by
+    hash; copies of a text are chosen together and count once.
     Languages count as few; without any labelled text this raises ValueError."""
     rows = labelled.where("text is not null and lang is not null and length(text) > 0")
     share = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
@@ -142,8 +143,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 40)) / float(1 << 40)
     # A text's first part is enough to learn from; prediction reads all of it.
     part = F.substring("text", 1, 16 * WINDOW)
-    chosen = rows.where(draw < odds[F.col("lang")]).select(part.alias("text"), "lang").toPandas()
-    chosen = chosen.sort_values(["lang", "text"]).groupby("lang").head(2 * sample)
+    chosen = rows.where(draw < odds[F.col("lang")]).select(part.alias("text"), "lang").distinct().toPandas()
+    chosen = chosen.sort_values(["lang", "text"])
     return train(chosen["text"].tolist(), chosen["lang"].tolist())
 
 

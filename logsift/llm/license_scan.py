@@ -88,15 +88,16 @@ def matches(texts: pa.Array, notices: tuple[Notice, ...], rarity: dict[int, floa
     probes = [sorted(range(len(p)), key=lambda i, p=p: (-rarity[int(p[i])], i))[:PROBES] for p in parts]
     wanted = np.unique([p[i] for p, at in zip(parts, probes, strict=True) for i in at])
     rare = np.flatnonzero(np.isin(seen.hashes, wanted))
-    rare_hashes, found = seen.hashes[rare], []
+    rare_hashes, rare_text, found = seen.hashes[rare], np.searchsorted(seen.bounds, rare, "right") - 1, []
     for k, (notice, part, at) in enumerate(zip(notices, parts, probes, strict=True)):
-        starts, votes = np.unique(np.concatenate([rare[rare_hashes == part[i]] - i for i in at]), return_counts=True)
+        # A notice cut off by its text's start or end may begin outside of it.
+        begins = [np.stack([rare_text[hit], rare[hit] - i], 1) for i in at for hit in [rare_hashes == part[i]]]
+        begins, votes = np.unique(np.concatenate(begins), axis=0, return_counts=True)
         # Enough of the rare words must agree on where the notice begins.
-        starts = starts[votes >= (len(at) if notice.least == 1 else len(at) - 1)]
-        owner = np.searchsorted(seen.bounds, starts + max(at), "right") - 1 if len(starts) else starts
+        begins = begins[votes >= (len(at) if notice.least == 1 else len(at) - 1)]
         key = _hashes(notice.key)
         key_at = next(i for i in range(len(part)) if (part[i : i + len(key)] == key).all() and i + len(key) <= len(part))
-        for start, text in zip(starts.tolist(), owner.tolist(), strict=True):
+        for text, start in begins.tolist():
             low, high = seen.bounds[text], seen.bounds[text + 1]
             stands = np.zeros(len(part), bool)
             a, b = max(start, low), min(start + len(part), high)

@@ -13,7 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm.runs import runs
@@ -110,10 +110,10 @@ def similar(texts: pa.Array, block: np.ndarray | None = None, threshold: float =
 def _verify(threshold: float):
     def verify(batches):
         for group in runs(batches, 3):
-            block, text_id, copies = (np.asarray(group.column(i).combine_chunks()) for i in (3, 4, 5))
+            block, node, copies = (np.asarray(group.column(i).combine_chunks()) for i in (3, 4, 5))
             across = group.column(1)[0].as_py() != group.column(2)[0].as_py()
-            _, once = np.unique(text_id, return_index=True)
-            texts, block, text_id, copies = group.column(6).combine_chunks().take(pa.array(once)), block[once], text_id[once], copies[once]
+            _, once = np.unique(node, return_index=True)
+            texts, block, node, copies = group.column(6).combine_chunks().take(pa.array(once)), block[once], node[once], copies[once]
             links, root = np.zeros(len(once), np.int64), np.arange(len(once))
             for i, others in similar(texts, block if across else None, threshold):
                 links[i] += copies[others].sum()
@@ -123,12 +123,16 @@ def _verify(threshold: float):
                     root[np.isin(root, joined)] = joined[0]
             linked = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(text_id[linked]), pa.array(text_id[root[linked]]), pa.array(links[linked])], ["text_id", "to", "links"]
+                [pa.array(node[linked]), pa.array(node[root[linked]]), pa.array(links[linked])], ["node", "to", "links"]
             )
 
     return verify
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit(""))))
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text_id`` (least doc_id with exactly
     this text), ``class_id`` (least doc_id that links lead to, directly or in a
@@ -138,11 +142,17 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, key: str =
     Keys are integers.  Words are runs of non-space characters; a text of fewer
     than five words has one n-gram, all its words.  Null texts are empty; texts
     without words link only to their exact copies.  Rows without a key come
-    back with null ids.  Repeated rows count as copies, and other columns are
-    ignored.
+    back with null ids.  Repeated rows count as copies, different texts under
+    one key are compared each on its own, and other columns are ignored.
     """
+    return _classified(docs, threshold, key, text).drop("digest", "stays")
+
+
+def _classified(docs: DataFrame, threshold: float, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``similar_documents`` with each text's ``digest`` and whether the row
+    ``stays`` if only the first document of each class does."""
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("digest", F.unhex(F.md5("text")))
+    rows = rows.withColumn("digest", _digest("text"))
 
     def sign(batches):
         for batch in batches:
@@ -162,41 +172,48 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, key: str =
         signed.where("doc_id is not null").groupBy("digest")
         .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.first("chars").alias("chars"), F.first("bands").alias("bands"))
     )
-    texts = stored(texts, "texts")
-    keyed = texts.select("text_id", F.explode("bands").alias("band"))
-    leads = keyed.groupBy("band").agg(F.min("text_id").alias("lead"), F.max("text_id").alias("last")).where("lead <> last")
-    near = connected_components(keyed.join(leads, "band").select("text_id", "lead").where("text_id <> lead"), "text_id", "lead")
+    # Texts are told apart by a number of their own, as a doc_id may repeat.
+    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
+    keyed = texts.select("node", F.explode("bands").alias("band"))
+    leads = keyed.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
+    near = connected_components(keyed.join(leads, "band").select("node", "lead").where("node <> lead"), "node", "lead")
 
-    members = near.withColumnRenamed("node", "text_id").join(texts.drop("bands"), "text_id")
+    members = near.join(texts.drop("bands"), "node")
     blocks = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("long").alias("blocks")
     )
-    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks"))
-    wanted = placed.select(F.col("text_id").alias("doc_id"), "digest", "component", "block", "blocks", "copies")
+    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    wanted = placed.select(F.col("text_id").alias("doc_id"), "digest", "node", "component", "block", "blocks", "copies")
     compared = (
         rows.join(wanted, ["doc_id", "digest"])
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"), "block", "doc_id", "copies", "text")
+        .select("component", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"), "block", "node", "copies", "text")
         .repartition("component", "lo", "hi").sortWithinPartitions("component", "lo", "hi")
     )
-    links = stored(compared.mapInArrow(_verify(threshold), "text_id long, to long, links long"), "links")
-    classes = connected_components(links, "text_id", "to").withColumnRenamed("node", "text_id")
-    counts = links.groupBy("text_id").agg(F.sum("links").alias("links"))
-    named = texts.select("digest", "text_id", "copies").join(classes, "text_id", "left").join(counts, "text_id", "left")
+    links = stored(compared.mapInArrow(_verify(threshold), "node long, to long, links long"), "links")
+    classes = connected_components(links, "node", "to")
+    own = texts.select("digest", "node", "text_id", "copies")
+    first = classes.join(own, "node").groupBy("component").agg(F.min(F.struct("text_id", "node")).alias("first"))
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    named = own.join(classes.join(first, "component").select("node", "first"), "node", "left").join(counts, "node", "left")
     known = F.col("doc_id").isNotNull()
+    leads = (F.col("doc_id") == F.col("text_id")) & F.coalesce(F.col("first.node") == F.col("node"), F.lit(True))
     return signed.select("doc_id", "digest").join(named, "digest", "left").select(
         "doc_id",
         F.when(known, F.col("text_id")).alias("text_id"),
-        F.when(known, F.coalesce("component", "text_id")).alias("class_id"),
+        F.when(known, F.coalesce("first.text_id", "text_id")).alias("class_id"),
         F.when(known, F.coalesce("links", F.lit(0)) + F.col("copies") - 1).otherwise(0).alias("n_links"),
+        "digest",
+        (~known | leads).alias("stays"),
     )
 
 
 def one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each class of similar ones, the one with
-    the least doc_id.  Rows without an id stay."""
-    dropped = similar_documents(docs, threshold).where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    the least doc_id.  Rows without an id stay, and so do rows equal in both
+    doc_id and text to one that stays."""
+    dropped = _classified(docs, threshold).where("not stays").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    return docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (_digest("text") == dropped["_digest"]), "left_anti")
 
 
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

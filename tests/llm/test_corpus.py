@@ -104,6 +104,8 @@ def test_exact_copies_match_sql(spark, odd, empty):
     assert Counter(map(tuple, got)) == Counter(want)
     assert {r.doc_id for r in exact_dedup.without_copies(odd).collect()} == {0, 1, 4, 5, 7, 8, 9}
     assert exact_dedup.without_copies(odd.union(odd)).count() == 7
+    shared_ids = spark.createDataFrame([(1, "a", "x"), (2, "a", "x"), (2, "b", "y"), (2, "c", "z"), (None, "d", "v"), (None, "e", "w")], "doc_id long, text string, digest string")
+    assert sorted(r.text for r in exact_dedup.without_copies(shared_ids).collect()) == ["a", "b", "c", "d", "e"]
     assert exact_dedup.exact_copies(empty).count() == 0
 
 
@@ -138,6 +140,15 @@ def test_similarity_join_finds_exactly_the_pairs_of_brute_force(spark, odd, empt
     assert {r.doc_id for r in near_dup.one_per_class(odd).collect()} == {0, 1, 5, 7, 8, 9}
 
 
+def test_different_texts_under_one_id_are_compared_each_on_its_own(spark):
+    one, two, other = _prose(20, 90), _prose(20, 90) + " more", _prose(21, 90)
+    docs = spark.createDataFrame([(1, one), (2, two), (2, other), (3, other + " more"), (4, "a b c"), (4, one + " end")], "doc_id long, text string")
+    assert Counter(map(tuple, near_dup.similar_documents(docs).select("doc_id", "class_id", "n_links").collect())) == Counter(
+        [(1, 1, 2), (2, 1, 2), (2, 2, 1), (3, 2, 1), (4, 4, 0), (4, 1, 2)]
+    )
+    assert Counter(map(tuple, near_dup.one_per_class(docs).collect())) == Counter([(1, one), (2, other), (4, "a b c")])
+
+
 def test_shared_passages_are_found_where_they_stand(spark, odd, empty):
     shared = _prose(50, 60)
     edited = shared.replace(shared.split()[30], "edited", 1)
@@ -228,6 +239,15 @@ def test_license_phrases_match_plain_search(spark, odd, empty):
     assert license_scan.scan(empty).count() == 0
 
 
+def test_notices_cut_off_by_a_text_end_are_read_within_their_text():
+    rarity = {int(w): 1.0 for n in license_scan.NOTICES for w in license_scan._hashes(n.words)}
+    texts = ["under cc by 4 0", "licensed under", "cc by 4 0", "licensed under cc by 4", "licensed under"]
+    n_words, found = license_scan.matches(pa.array(texts), license_scan.NOTICES, rarity)
+    labels = [{license_scan.NOTICES[k].label for text, k, *_ in found if text == i} for i in range(len(texts))]
+    assert n_words.tolist() == [5, 2, 4, 5, 2]
+    assert labels == [{"cc-by", "cc-by-4.0"}, set(), {"cc-by"}, {"cc-by", "cc-by-4.0"}, set()]
+
+
 def test_pipeline_stages_keep_columns(spark, odd):
     docs = odd.drop("score")
     for _, stage in corpus_pipeline.STAGES[:-1]:
