@@ -199,6 +199,18 @@ def append_user_activity(rows: DataFrame, root: str) -> None:
     files.write_partitioned_parquet(named, root, ["serving_table"], mode="append")
 
 
+def user_activity_to_database(url: str, properties: dict[str, str], write=write_jdbc):
+    """A writer for :func:`load_user_activity` that appends to one database
+    table per source and batch (``public.web_01`` for the root ``public``)."""
+
+    def append(rows: DataFrame, root: str) -> None:
+        for source, batch in sorted(map(tuple, rows.select("source", "batch").distinct().collect())):
+            part = rows.where((F.col("source") == source) & (F.col("batch") == batch))
+            write(part, url, f"{root}.{source}_{batch}", properties, "append")
+
+    return append
+
+
 def split_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed and malformed lines, parsed once into a staged table that both
     are read from."""
@@ -387,6 +399,14 @@ def convert_files_to_csv(
     return convert_to_csv(lines, out_dir, quarantine_dir, mode)
 
 
+def curate_files(spark: SparkSession, csv_root: str, out_dir: str, mode: str = "errorifexists", **rules) -> None:
+    """Converted CSV (as :func:`convert_files_to_csv` writes it) to curated
+    CSV per source, batch and date; ``rules`` as for :func:`curate`."""
+    if _inside(csv_root, out_dir):
+        raise ValueError(f"output {out_dir!r} overlaps the input path")
+    files.write_partitioned_csv(curate(files.read_converted_csv(spark, csv_root), **rules), out_dir, mode=mode)
+
+
 def load_curated_files(
     spark: SparkSession,
     curated_root: str,

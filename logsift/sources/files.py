@@ -77,6 +77,12 @@ CURATED_PARTITIONS = T.StructType(
 )
 
 
+def read_converted_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The converted logs under ``root``: the 13 parsed fields with the
+    source, batch and log_date of their folders."""
+    return spark.read.schema(T.StructType(PARSED_SCHEMA.fields + CURATED_PARTITIONS.fields)).options(**_CSV).csv(root)
+
+
 def read_curated_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Headerless comma CSV of the 12 curated columns, typed.  Partition
     folders such as ``source=web/batch=01/log_date=...`` become the columns

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logsift.functions.line import PARSED_FIELDS
 from logsift.operators.parse import fill_empty, parse_lines
 from logsift.plans import job_queries, jobs, models
-from logsift.sources import files, manifests
+from logsift.sources import files, manifests, tables
 from tests.conftest import data_dir
 
 LINES = [
@@ -222,7 +222,7 @@ def test_convert_files_never_writes_over_input(spark):
     assert folder and files.read_parsed_csv(spark, folder).count() == len(LINES) - 1
 
 
-def test_convert_command_replaces_only_when_asked(spark, capsys):
+def test_convert_command_replaces_only_when_asked(spark, capsys, monkeypatch):
     from logsift.__main__ import main
 
     root = _scratch()
@@ -240,6 +240,24 @@ def test_convert_command_replaces_only_when_asked(spark, capsys):
     folder = os.path.join(out, "source=web", "batch=02", "log_date=2024-02-05")
     assert files.read_parsed_csv(spark, [folder]).count() == len(LINES) - 1
 
+    curated, loaded = os.path.join(root, "curated"), []
+    assert main(["curate", out, "--out", curated]) == 0
+    want = jobs.curate(files.read_parsed_csv(spark, [folder])).collect()
+    got = files.read_curated_csv(spark, [curated])
+    assert want and sorted(map(str, got.select(*jobs.CURATED_COLUMNS).collect())) == sorted(map(str, want))
+    write = lambda df, url, table, properties, mode: loaded.append((table, df.count(), url, mode))
+    monkeypatch.setattr(jobs, "write_jdbc", write)
+    assert main(["load", curated, "--url", "jdbc:x", "--user", "u"]) == 0
+    assert loaded == [("public.web02", len(want), "jdbc:x", "append")]
+
+
+def test_user_activity_goes_to_one_database_table_per_source_and_batch(spark):
+    lines, loaded = tables.access_lines(spark, data_dir("odd")), {}
+    write = lambda df, url, table, properties, mode: loaded.update({table: df.count()})
+    jobs.load_user_activity(lines, "public", _scratch(), jobs.user_activity_to_database("jdbc:x", {}, write))
+    rows, _ = jobs.user_activity(lines)
+    assert loaded == {f"public.{r.source}_{r.batch}": r["count"] for r in rows.groupBy("source", "batch").count().collect()}
+
 
 def test_whole_flow_observed_counts_equal_the_funnel_query(spark):
     tables_dir = data_dir("sf0.001")
