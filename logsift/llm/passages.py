@@ -1,10 +1,11 @@
 """Passages that documents share, by chaining and aligning common word runs.
 
-Sampled word runs (seeds) that two documents have in common are joined, each
-document's seeds with the first document that has them.  Seeds that follow
-each other in both documents are chained, and a chain's surroundings are
-aligned word by word to find where the passage begins and ends, edits
-included.
+A seed is two short word runs near each other, with or without a word between
+them, so it survives edits and yet is rarely shared by chance.  Each document's
+seeds are joined with the first document that has them.  Seeds that follow each
+other in both documents are chained, and the words around them are aligned,
+changed words included, to find where the passage begins
+and ends.
 """
 
 from __future__ import annotations
@@ -16,29 +17,42 @@ from pyspark.sql import functions as F
 
 from logsift.llm.runs import runs
 from logsift.llm.store import documents, stored
-from logsift.llm.words import hash_words, shingles
+from logsift.llm.words import Words, hash_words, mixed, shingles
 
-SEED = 5
-#: One seed is kept of any so many in a row, so an unchanged run of
-#: ``WINDOW + SEED - 1`` words has at least one, wherever it stands.
-WINDOW = 16
+#: Words in each run of a seed.  Where one word in five differs, unchanged runs
+#: have four words.
+RUN = 4
+#: One seed is kept of so many, by its hash, so equal seeds are kept alike.
+KEPT = 16
 PASSAGE = 50
 #: Share of a passage's words that must agree in order.
 AGREEMENT = 0.8
-#: Cost per word that a chain skips in either document; a seed gains ``SEED``.
-SKIP = 0.05
-#: A passage ends between two seeds with more differing words than this.
-BREAK = 8
+#: Cost per word that a chain skips in either document; a seed gains ``GAIN``.
+SKIP, GAIN = 0.05, 5
+#: What a differing word costs where a passage's ends are chosen.
+EDIT = 3
+#: Differing words in a row, in either document, that a passage can bridge.
+BRIDGE = 12
 #: Words around a chain that are aligned.
 MARGIN = 300
+#: Texts whose seeds are found at a time, which bounds a task's memory.
+TOGETHER = 1000
 
 
-def seed_places(run_hashes: np.ndarray) -> np.ndarray:
-    """Where the least hash of each ``WINDOW`` consecutive runs stands."""
-    if len(run_hashes) <= WINDOW:
-        return np.array([run_hashes.argmin()]) if len(run_hashes) else np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(run_hashes, WINDOW)
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+def seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word of each seed that is kept."""
+    grams = shingles(words, RUN)
+    count = np.diff(grams.bounds)
+    owner = np.repeat(np.arange(len(count)), count)
+    found = []
+    for apart in (RUN, RUN + 1):
+        here = np.flatnonzero(owner[apart:] == owner[:-apart])
+        both = mixed(grams.hashes[here] * np.uint64(3) + grams.hashes[here + apart])
+        kept = both % np.uint64(KEPT) == 0
+        # 48 bits tell seeds apart and take less room when they are dealt out.
+        found.append((both[kept] >> np.uint64(16), here[kept]))
+    both, here = (np.concatenate(x) for x in zip(*found, strict=True))
+    return both, owner[here], here - grams.bounds[owner[here]]
 
 
 def chains(own: np.ndarray, source: np.ndarray) -> list[np.ndarray]:
@@ -59,7 +73,7 @@ def chains(own: np.ndarray, source: np.ndarray) -> list[np.ndarray]:
             best = max(best, tree[at])
             at &= at - 1
         gain = best[0] - reach[i]
-        score[i] = SEED + max(gain, 0)
+        score[i] = GAIN + max(gain, 0)
         before[i] = best[1] if gain > 0 else -1
         entry, at = (score[i] + reach[i], i), int(rank[i])
         while at < size:
@@ -72,72 +86,109 @@ def chains(own: np.ndarray, source: np.ndarray) -> list[np.ndarray]:
             free[i] = False
             chain.append(i)
             i = before[i]
-        if len(chain) > 1:
+        if chain:
             found.append(np.array(chain[::-1]))
     return found
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two word sequences agree from their start, and in how many
-    words, giving up after several disagreements."""
-    n = min(len(a), len(b))
-    if not n:
-        return 0, 0
-    same = a[:n] == b[:n]
-    score = np.cumsum(np.where(same, 1, -3))
-    high = np.maximum.accumulate(np.maximum(score, 0))
-    lost = np.flatnonzero(score < high - 9)
-    score = score[: lost[0]] if len(lost) else score
-    if not len(score) or score.max() <= 0:
-        return 0, 0
-    far = int(score.argmax()) + 1
-    return far, int(same[:far].sum())
-
-
-def _between(a: np.ndarray, b: np.ndarray) -> int:
-    """Words that agree between two seeds: from the front and from the back."""
-    n = min(len(a), len(b))
-    if len(a) == len(b):
-        return int((a == b).sum())
-    front = int(np.append(a[:n] != b[:n], True).argmax())
-    rest = n - front
-    return front + int(np.append((a[len(a) - rest :] != b[len(b) - rest :])[::-1], True).argmax())
-
-
-def align(a: np.ndarray, b: np.ndarray, own: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-    """Passages along a chain of seeds at ``own`` in ``a`` and ``source`` in
+def _ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where a passage that begins with both word sequences may end: rows of
+    words in ``a``, words in ``b`` and words in agreement."""
+    at, there, agreed, found = 0, 0, 0, [(0, 0, 0)]
+    while True:
+        n = min(len(a) - at, len(b) - there)
+        same = 0
+        while same < n:
+            differ = a[at + same : at + min(same + 64, n)] != b[there + same : there + min(same + 64, n)]
+            first = int(differ.argmax())
+            if differ[first]:
+                same += first
+                break
+            same += len(differ)
+        at, there, agreed = at + same, there + same, agreed + same
+        found.append((at, there, agreed))
+        x, y = a[at : at + BRIDGE + 2], b[there : there + BRIDGE + 2]
+        equal = x[:, None] == y
+        # The nearest place where two words in a row agree again, three if possible.
+        pairs = equal[:-1, :-1] & equal[1:, 1:]
+        triples = pairs[:-1, :-1] & pairs[1:, 1:]
+        i, j = np.nonzero(triples if triples.any() else pairs)
+        i, j = i[i == j], j[i == j]
+        alone = np.flatnonzero(np.diagonal(equal))
+        if not len(i):
+            return np.array(found + [(at + k + 1, there + k + 1, agreed + n + 1) for n, k in enumerate(alone.tolist())])
+        best = int((np.maximum(i, j) * 2 + np.abs(i - j)).argmin())
+        i, j = int(i[best]), int(j[best])
+        if i == j:
+            agreed += int((alone < i).sum())
+        at, there = at + i, there + j
+
+
+def align(
+    a: np.ndarray, b: np.ndarray, own: np.ndarray, source: np.ndarray, passage: int = PASSAGE, agreement: float = AGREEMENT
+) -> list[tuple[int, int, int, int, int]]:
+    """Passages through a chain of seeds at ``own`` in ``a`` and ``source`` in
     ``b``: first and last+1 word in ``a`` and in ``b``, and the words in
-    agreement.  A passage ends where too many words between two seeds differ."""
-    found, at, agreed = [], 0, 0
-    for i in range(len(own)):
-        last = i == len(own) - 1
-        if not last:
-            gap_a, gap_b = a[own[i] : own[i + 1]], b[source[i] : source[i + 1]]
-            same = _between(gap_a, gap_b)
-            if max(len(gap_a), len(gap_b)) - same <= BREAK:
-                agreed += same
-                continue
-        back, agreed_back = _extend(a[: own[at]][::-1], b[: source[at]][::-1])
-        ahead, agreed_ahead = _extend(a[own[i] :], b[source[i] :])
-        found.append((own[at] - back, own[i] + ahead, source[at] - back, source[i] + ahead, agreed + agreed_back + agreed_ahead))
-        at, agreed = i + 1, 0
+    agreement.  Of the ends that make a passage long and alike enough, those
+    with the most agreeing and fewest differing words count."""
+    found, done = [], 0
+    for x, y in zip(own.tolist(), source.tolist(), strict=True):
+        if x < done:
+            continue
+        ahead, back = _ends(a[x:], b[y:]), _ends(a[:x][::-1], b[:y][::-1])
+        done = x + int(ahead[-1, 0])
+        n_a, n_b, agreed = (ahead[:, None] + back).transpose(2, 0, 1)
+        longer = np.maximum(n_a, n_b)
+        score = np.where((n_a >= passage) & (agreed >= agreement * longer), agreed - EDIT * (longer - agreed), -np.inf)
+        i, j = np.unravel_index(score.argmax(), score.shape)
+        if score[i, j] > -np.inf:
+            found.append((x - int(back[j, 0]), x + int(ahead[i, 0]), y - int(back[j, 1]), y + int(ahead[i, 1]), int(agreed[i, j])))
+            done = found[-1][1]
     return found
 
 
+SHARED = "doc_id long, version int, source_id long, source_version int, place int, source_place int"
+CHAINS = "doc_id long, version int, source_id long, source_version int, own array<int>, source array<int>"
+
+
+def _first_holders(batches):
+    """Each seed of a document beside the same seed in the first document that
+    has it, for rows (seed, doc_id, version, place) sorted by all of them."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [np.asarray(c) for c in batch.columns]
+        held = held or [c[0] for c in columns]
+        seed = columns[0]
+        new = np.append(seed[0] != held[0], seed[1:] != seed[:-1])
+        # Rows that go on with the seed of the batch before point to the end, where it is added.
+        lead = np.maximum.accumulate(np.where(new, np.arange(len(seed)), -1))
+        first = [np.append(c, h)[lead] for c, h in zip(columns, held, strict=True)]
+        held = [c[-1] for c in first]
+        later = np.flatnonzero(columns[1] != first[1])
+        out = [columns[1], columns[2], first[1], first[2], columns[3], first[3]]
+        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in out], [f.split()[0] for f in SHARED.split(", ")])
+
+
 def _chain(batches):
-    """Chains of the rows (doc_id, source_id, place, source_place) of each pair."""
-    for group in runs(batches, 1):
-        doc, source, own, there = (np.asarray(group.column(i).combine_chunks()) for i in range(4))
-        borders = np.flatnonzero(np.diff(source)) + 1
+    """Chains of the seeds that each pair of texts shares."""
+    for group in runs(batches, 2):
+        doc, version, source, other, own, there = (np.asarray(c.combine_chunks()) for c in group.columns)
+        borders = np.flatnonzero((np.diff(source) != 0) | (np.diff(other) != 0)) + 1
         rows = []
         for at, end in zip([0, *borders], [*borders, len(source)], strict=True):
-            if end - at > 1:
-                for chain in chains(own[at:end], there[at:end]):
-                    rows.append({"doc_id": doc[0], "source_id": source[at], "own": own[at:end][chain], "source": there[at:end][chain]})
-        if rows:
-            yield pa.RecordBatch.from_pylist(
-                rows, schema=pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "own": pa.list_(pa.int32()), "source": pa.list_(pa.int32())})
-            )
+            x, y = own[at:end], there[at:end]
+            # Of close seeds at one distance, the first and the last stand for all.
+            on = (np.diff(x - y) == 0) & (np.diff(x) < PASSAGE)
+            ends = ~(np.append(False, on) & np.append(on, False))
+            x, y = x[ends], y[ends]
+            for chain in chains(x, y):
+                rows.append((doc[0], version[0], source[at], other[at], x[chain], y[chain]))
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], [f.split()[0] for f in CHAINS.split(", ")]
+        )
 
 
 def _aligned(passage: int, agreement: float):
@@ -148,9 +199,8 @@ def _aligned(passage: int, agreement: float):
             out = []
             for doc, source, own, there, a_from, b_from, a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 a, b = np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)
-                for a0, a1, b0, b1, agreed in align(a, b, np.array(own) - a_from, np.array(there) - b_from):
-                    if a1 - a0 >= passage and agreed >= agreement * max(a1 - a0, b1 - b0):
-                        out.append((doc, a0 + a_from, a1 - a0, source, b0 + b_from, b1 - b0, agreed))
+                for a0, a1, b0, b1, agreed in align(a, b, np.array(own) - a_from, np.array(there) - b_from, passage, agreement):
+                    out.append((doc, a0 + a_from, a1 - a0, source, b0 + b_from, b1 - b0, agreed))
             out = sorted(set(out))
             columns = list(zip(*out, strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(list(map(int, c)), pa.int64()) for c in columns], names)
@@ -173,43 +223,42 @@ def repeated_passages(
     are repeated rows; other columns are ignored.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null and text is not null")
+    rows = rows.select("doc_id", F.lit(0).alias("version"), "text")
 
-    def seeds(batches):
-        for batch in batches:
-            grams = shingles(hash_words(batch.column(1)), SEED)
-            places = [seed_places(grams.of(i)) for i in range(batch.num_rows)]
-            owner = np.repeat(np.arange(batch.num_rows), [len(p) for p in places])
-            place = np.concatenate([*places, np.empty(0, np.int64)]).astype(np.int64)
+    def sow(batches):
+        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
+            seed, owner, place = seeds(hash_words(batch.column(2)))
+            owner = pa.array(owner)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.hashes[grams.bounds[owner] + place].view(np.int64)), batch.column(0).take(pa.array(owner)), pa.array(place, pa.int32())],
-                ["seed", "doc_id", "place"],
+                [pa.array(seed.view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(place, pa.int32())],
+                ["seed", "doc_id", "version", "place"],
             )
 
     def codes(batches):
         for batch in batches:
-            words = hash_words(batch.column(1))
+            words = hash_words(batch.column(2))
             data = words.hashes.astype(np.uint16)
             offsets = (words.bounds * 2).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])], ["doc_id", "words"]
+                [batch.column(0), batch.column(1), pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
+                ["doc_id", "version", "words"],
             )
 
-    sown = rows.mapInArrow(seeds, "seed long, doc_id long, place int")
-    first = sown.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id <> last")
-    shared = sown.join(first, "seed").where("doc_id <> first.doc_id").select(
-        "doc_id", F.col("first.doc_id").alias("source_id"), "place", F.col("first.place").alias("source_place")
-    )
-    dealt = shared.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place")
-    chained = stored(dealt.mapInArrow(_chain, "doc_id long, source_id long, own array<int>, source array<int>"), "chains")
+    order = ["seed", "doc_id", "version", "place"]
+    sown = rows.mapInArrow(sow, "seed long, doc_id long, version int, place int").repartition("seed").sortWithinPartitions(*order)
+    pairs = ["doc_id", "version", "source_id", "source_version"]
+    dealt = sown.mapInArrow(_first_holders, SHARED).repartition("doc_id", "version").sortWithinPartitions(*pairs, "place", "source_place")
+    chained = stored(dealt.mapInArrow(_chain, CHAINS), "chains")
 
-    coded = rows.mapInArrow(codes, "doc_id long, words binary").dropDuplicates(["doc_id"])
+    coded = rows.mapInArrow(codes, "doc_id long, version int, words binary").dropDuplicates(["doc_id", "version"])
     around = lambda places, words, low: F.substring(words, low * 2 + 1, (F.element_at(places, -1) - low + MARGIN) * 2)
     low = lambda places: F.greatest(F.element_at(places, 1) - MARGIN, F.lit(0))
-    sides = chained.join(coded, "doc_id").select(
-        "doc_id", "source_id", "own", "source", low("own").alias("own_from"), low("source").alias("source_from"), around(F.col("own"), F.col("words"), low("own")).alias("a")
+    sides = chained.join(coded, ["doc_id", "version"]).select(
+        "doc_id", "source_id", "source_version", "own", "source", low("own").alias("own_from"), low("source").alias("source_from"),
+        around(F.col("own"), F.col("words"), low("own")).alias("a"),
     )
-    there = coded.select(F.col("doc_id").alias("source_id"), "words")
-    both = sides.join(there, "source_id").select(
+    there = coded.select(F.col("doc_id").alias("source_id"), F.col("version").alias("source_version"), "words")
+    both = sides.join(there, ["source_id", "source_version"]).select(
         "doc_id", "source_id", "own", "source", "own_from", "source_from", "a", around(F.col("source"), F.col("words"), F.col("source_from")).alias("b")
     )
     return both.mapInArrow(

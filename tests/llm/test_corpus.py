@@ -160,6 +160,21 @@ def test_shared_passages_are_found_where_they_stand(spark, odd, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def _found(spark, texts):
+    return {(r.doc_id, r.source_id) for r in passages.repeated_passages(_docs(spark, texts)).collect()}
+
+
+def test_passages_of_everyday_phrases_are_found(spark):
+    copies = 40
+    shared = [_prose(1000 + i, 60) for i in range(copies)]
+    phrases = [" ".join(s.split()[i : i + 6]) for s in shared for i in range(0, 55, 2)]
+    random.Random(1).shuffle(phrases)
+    earlier = [f"{_prose(2000 + i, 30)} {p} {_prose(3000 + i, 30)}" for i, p in enumerate(phrases)]
+    texts = earlier + [f"{_prose(4000 + i % copies + i, 40)} {s} {_prose(5000 + i, 40)}" for i, s in enumerate(shared * 2)]
+    n = len(earlier)
+    assert _found(spark, texts) == {(n + copies + i, n + i) for i in range(copies)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, empty):
     docs = _docs(spark, [_prose(i, 20 + i % 50) for i in range(800)])
     plan = {r.source: r for r in mixing.source_targets(docs.selectExpr("source", "size(split(text, ' ')) as size")).collect()}
