@@ -23,7 +23,7 @@ from logsift.llm.words import Words, hash_words, mixed, shingles
 #: have four words.
 RUN = 4
 #: One seed is kept of so many, by its hash, so equal seeds are kept alike.
-KEPT = 16
+KEPT = 2
 PASSAGE = 50
 #: Share of a passage's words that must agree in order.
 AGREEMENT = 0.8

@@ -160,6 +160,11 @@ def test_shared_passages_are_found_where_they_stand(spark, odd, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def _edited(text: str, every: int, first: int = 0) -> str:
+    """``text`` with one word changed in every so many."""
+    return " ".join(f"x{i}" if i % every == first else w for i, w in enumerate(text.split()))
+
+
 def _found(spark, texts):
     return {(r.doc_id, r.source_id) for r in passages.repeated_passages(_docs(spark, texts)).collect()}
 
@@ -175,6 +180,15 @@ def test_passages_of_everyday_phrases_are_found(spark):
     assert _found(spark, texts) == {(n + copies + i, n + i) for i in range(copies)}
 
 
+@pytest.mark.parametrize(("every", "least"), [(10, 60), (7, 59), (5, 57)])
+def test_passages_with_spread_edits_are_found(spark, every, least):
+    shared = [_prose(6000 + i, 60) for i in range(60)]
+    texts = [f"{_prose(7000 + i, 40)} {s} {_prose(7100 + i, 40)}" for i, s in enumerate(shared)]
+    texts += [f"{_prose(7200 + i, 40)} {_edited(s, every, every - 1)} {_prose(7300 + i, 40)}" for i, s in enumerate(shared)]
+    found = _found(spark, texts)
+    assert found <= {(60 + i, i) for i in range(60)} and len(found) >= least
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, empty):
     docs = _docs(spark, [_prose(i, 20 + i % 50) for i in range(800)])
     plan = {r.source: r for r in mixing.source_targets(docs.selectExpr("source", "size(split(text, ' ')) as size")).collect()}
