@@ -4,7 +4,7 @@ A seed is two short word runs near each other, with or without a word between
 them, so it survives edits and yet is rarely shared by chance.  Each document's
 seeds are joined with the first document that has them.  Seeds that follow each
 other in both documents are chained, and the words around them are aligned,
-changed words included, to find where the passage begins
+changed, inserted and missing words included, to find where the passage begins
 and ends.
 """
 
@@ -113,7 +113,6 @@ def _ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         pairs = equal[:-1, :-1] & equal[1:, 1:]
         triples = pairs[:-1, :-1] & pairs[1:, 1:]
         i, j = np.nonzero(triples if triples.any() else pairs)
-        i, j = i[i == j], j[i == j]
         alone = np.flatnonzero(np.diagonal(equal))
         if not len(i):
             return np.array(found + [(at + k + 1, there + k + 1, agreed + n + 1) for n, k in enumerate(alone.tolist())])

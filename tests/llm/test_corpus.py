@@ -165,6 +165,13 @@ def _edited(text: str, every: int, first: int = 0) -> str:
     return " ".join(f"x{i}" if i % every == first else w for i, w in enumerate(text.split()))
 
 
+def _inserted(text: str, *places: int) -> str:
+    words = text.split()
+    for n, i in enumerate(places):
+        words.insert(i + n, "inserted")
+    return " ".join(words)
+
+
 def _found(spark, texts):
     return {(r.doc_id, r.source_id) for r in passages.repeated_passages(_docs(spark, texts)).collect()}
 
@@ -189,6 +196,15 @@ def test_passages_with_spread_edits_are_found(spark, every, least):
     assert found <= {(60 + i, i) for i in range(60)} and len(found) >= least
 
 
+def test_passages_with_inserted_and_missing_words_near_their_ends_are_found(spark):
+    shared = [_prose(8000 + i, 55) for i in range(80)]
+    places = [(12,), (43,), (4, 50), (12, 13, 40)]
+    longer = [_inserted(s, *places[i % 4]) for i, s in enumerate(shared)]
+    texts = [f"{_prose(8100 + i, 40)} {s if i % 2 else t} {_prose(8200 + i, 40)}" for i, (s, t) in enumerate(zip(shared, longer, strict=True))]
+    texts += [f"{_prose(8300 + i, 40)} {t if i % 2 else s} {_prose(8400 + i, 40)}" for i, (s, t) in enumerate(zip(shared, longer, strict=True))]
+    assert _found(spark, texts) == {(80 + i, i) for i in range(80)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, empty):
     docs = _docs(spark, [_prose(i, 20 + i % 50) for i in range(800)])
     plan = {r.source: r for r in mixing.source_targets(docs.selectExpr("source", "size(split(text, ' ')) as size")).collect()}
