@@ -219,10 +219,12 @@ def repeated_passages(
     one per pair.  Overlapping rows may name different sources.  Keys are
     integers; rows without one, null texts and texts under ``passage`` words
     give nothing.  Repeats within one document are not reported, so neither
-    are repeated rows; other columns are ignored.
+    are repeated rows; different texts under one doc_id are compared with other
+    documents each on its own.  Other columns are ignored.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null and text is not null")
-    rows = rows.select("doc_id", F.lit(0).alias("version"), "text")
+    # Different texts under one doc_id are told apart by their hash.
+    rows = rows.select("doc_id", F.hash("text").alias("version"), "text")
 
     def sow(batches):
         for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):

@@ -205,6 +205,13 @@ def test_passages_with_inserted_and_missing_words_near_their_ends_are_found(spar
     assert _found(spark, texts) == {(80 + i, i) for i in range(80)}
 
 
+def test_passages_of_different_texts_under_one_id_are_found(spark):
+    one, two = _prose(90, 70), _prose(91, 70)
+    rows = [(1, f"{_prose(92, 30)} {one}"), (1, two), (2, f"{two} {_prose(93, 9)}"), (2, f"{_prose(94, 300)} {one}"), (2, two)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.source_id, r.source_first_word) for r in found} == {(2, 0, 1, 0), (2, 300, 1, 30)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, empty):
     docs = _docs(spark, [_prose(i, 20 + i % 50) for i in range(800)])
     plan = {r.source: r for r in mixing.source_targets(docs.selectExpr("source", "size(split(text, ' ')) as size")).collect()}
