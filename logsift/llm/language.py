@@ -141,8 +141,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
         raise ValueError("no labelled text to learn languages from")
     odds = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 40)) / float(1 << 40)
-    # A text's first part is enough to learn from; prediction reads all of it.
-    part = F.substring("text", 1, 16 * WINDOW)
+    # A part of each text is enough to learn from.  It may be anywhere, as texts
+    # can open with a notice in another language; prediction reads all of them.
+    spare = F.greatest(F.length("text") - 16 * WINDOW, F.lit(0))
+    start = F.pmod(F.xxhash64(F.lit("part"), "text"), spare + 1).cast("int") + 1
+    part = F.substring("text", start, F.lit(16 * WINDOW))
     chosen = rows.where(draw < odds[F.col("lang")]).select(part.alias("text"), "lang").distinct().toPandas()
     chosen = chosen.sort_values(["lang", "text"])
     return train(chosen["text"].tolist(), chosen["lang"].tolist())

@@ -237,6 +237,17 @@ def test_language_of_held_out_texts(spark):
     assert sum(r.lang == r.lang_pred for r in held) / len(held) > 0.97
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    notice = _prose(400, 1200)
+    assert len(notice) > 16 * language.WINDOW
+    body = {"aa": lambda i, n: _prose(i, n).replace("k", "z"), "bb": lambda i, n: _prose(i, n).replace("l", "w").replace("d", "v")}
+    rows = [(f"{notice} {make(500 + i, 6000)}", lang) for lang, make in body.items() for i in range(40)]
+    net = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(make(600 + i, 300), lang) for lang, make in body.items() for i in range(20)], "text string, lang string")
+    found = new.select("lang", language.language(net).alias("found")).collect()
+    assert sum(r.lang == r.found.lang_pred for r in found) >= 38
+
+
 def test_texts_without_letters_have_no_language(odd, empty):
     net = language.train(["the cat and the dog"] * 5 + ["der hund und die katze"] * 5, ["en"] * 5 + ["de"] * 5, steps=20)
     kept = language.in_known_language(odd, net, 0.0)
