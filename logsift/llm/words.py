@@ -99,7 +99,11 @@ def hash_words(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
             continue
         lengths = np.diff(word, append=len(value))
         place = np.arange(word[0], len(value)) - np.repeat(word, lengths)
-        terms = _POWERS[place & (_POSITIONS - 1)] * value[word[0] :]
+        factors = _POWERS[place & (_POSITIONS - 1)]
+        far = place >= _POSITIONS
+        if far.any():
+            factors[far] *= mixed((place[far] // _POSITIONS).astype(np.uint64)) | np.uint64(1)
+        terms = factors * value[word[0] :]
         hashes.append(mixed(np.add.reduceat(terms, word - word[0])))
         places.append(word + at)
     return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(places), starts))
