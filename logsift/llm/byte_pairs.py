@@ -1,10 +1,11 @@
 """Byte-pair token ids of texts, with every distinct word encoded once.
 
 Texts are split into words (letters, digits, punctuation or space, as a
-pattern says), and the word table is shuffled instead of the text: each part of
-the documents sends its distinct words with their numbers, each distinct word
-of the whole corpus is encoded by one task, and its ids are joined back and put
-where the word stood.  Very frequent words cost one row per part.
+pattern says), and words are shuffled instead of text: each part of the
+documents sends its distinct words, packed by group, so that each distinct word
+of the whole corpus is encoded by one task.  The ids are joined back to the
+parts and put where the words stood.  A very frequent word costs one entry per
+part.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import os
 import re
 from collections import defaultdict
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +87,38 @@ def _joined(blocks: list[np.ndarray], sizes: np.ndarray, counts: np.ndarray) ->
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
 
 
-def _split(pattern: str):
-    """Turns each batch of documents into one row: its distinct words, and the
-    words' numbers in text order."""
+def _squeezed(*parts: bytes) -> bytes:
+    data = b"".join(parts)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _opened(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones, and so on, which compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return planes.reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _packed(values: list[bytes]) -> bytes:
+    return _squeezed(len(values).to_bytes(4, "little"), _planes(np.array([len(v) for v in values], np.uint32)), *values)
+
+
+def _unpacked(packed: bytes) -> pa.Array:
+    data = _opened(packed)
+    n = int(data[:4].view("<u4")[0])
+    ends = np.append(0, np.cumsum(_numbers(data[4 : 4 + 4 * n]), dtype=np.int64))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(data[4 + 4 * n :])])
+
+
+def _split(pattern: str, groups: int):
+    """Turns each batch of documents into one row: the numbers of its words in
+    text order, and its distinct words by number, packed by group."""
 
     def split(batches):
         words_of = re.compile(pattern).findall
@@ -96,30 +127,45 @@ def _split(pattern: str):
             places = [np.fromiter(map(numbers.__getitem__, words_of(t.as_py() or "")), np.uint32) for t in batch.column(1)]
             if not places:
                 continue
-            kind = np.min_scalar_type(len(numbers))
-            packed = pa.compress(np.concatenate(places).astype(kind).tobytes(), codec="zstd", asbytes=True)
+            words = [w.encode() for w in numbers]
+            group = np.fromiter(map(crc32, words), np.uint32) % groups
+            order = np.argsort(group, kind="stable")
+            borders = np.searchsorted(group[order], np.arange(groups + 1))
+            packed = [_packed([words[i] for i in order[a:b]]) if b > a else None for a, b in itertools.pairwise(borders)]
             whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([TaskContext.get().partitionId() << 32 | n]),
                     whole(batch.column(0)),
                     whole(pa.array([len(p) for p in places], pa.int64())),
-                    pa.array([packed], pa.binary()),
-                    whole(pa.array(list(numbers), pa.string())),
+                    pa.array([_squeezed(_planes(np.concatenate(places)))], pa.binary()),
+                    pa.array([_squeezed(_planes(group))], pa.binary()),
+                    whole(pa.array(packed, pa.binary())),
                 ],
-                ["part", "keys", "counts", "places", "words"],
+                ["part", "keys", "counts", "places", "groups", "words"],
             )
 
     return split
 
 
 def _encode_words(ranks: dict[bytes, int]):
+    """Encodes each distinct word of a group once, for all parts that have it;
+    rows of a group come one after another."""
+
     def encode(batches):
         # The pattern takes any text as one word, which is then merged as a whole.
         whole = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        last, known = None, {}
         for batch in batches:
-            ids = [np.array(whole.encode_ordinary(w.as_py()), "<u4").tobytes() for w in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "tokens"])
+            tokens = []
+            for group, words in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
+                if group != last:
+                    last, known = group, {}
+                words = _unpacked(words.as_py()).cast(pa.large_string()).to_pylist()
+                for word in set(words) - known.keys():
+                    known[word] = np.array(whole.encode_ordinary(word), "<u4").tobytes()
+                tokens.append(_packed([known[w] for w in words]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.binary())], ["group", "part", "tokens"])
 
     return encode
 
@@ -131,26 +177,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, key
     ``ranks`` holds every single byte.  A null text is empty, and an empty text
     has empty ``tokens``.  Rows are independent: repeated rows and null keys
     come back as often as they are there.  Other columns are ignored, and an
-    empty table gives an empty result.
+    empty table gives an empty result.  Words are dealt by checksum to as many
+    groups as the session has shuffle partitions, and a task holds the distinct
+    words of one group at a time.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    schema = f"part long, keys array<{kind}>, counts array<long>, places binary, words array<string>"
-    parts = stored(docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(_split(splitting(pattern)), schema), "words")
-    words = parts.select("part", F.posexplode("words").alias("place", "word"))
-    encoded = words.select("word").distinct().mapInArrow(_encode_words(ranks), "word string, tokens binary")
-    ids = words.join(encoded, "word").select("part", "place", "tokens")
-
-    def reassemble(part: pa.Table, ids: pa.Table) -> pa.Table:
-        entries = ids.sort_by("place")["tokens"].combine_chunks()
-        row = {c: part[c].combine_chunks() for c in ("keys", "counts", "places")}
-        counts = np.asarray(row["counts"].flatten())
-        number = np.min_scalar_type(len(entries))
-        places = pa.decompress(row["places"][0].as_py(), int(counts.sum()) * number.itemsize, "zstd", asbytes=True)
-        tokens = _joined(*looked_up(entries, np.frombuffer(places, number)), counts)
+    kind, groups = docs.schema[key].dataType.simpleString(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = f"part long, keys array<{kind}>, counts array<long>, places binary, groups binary, words array<binary>"
+    parts = docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(_split(splitting(pattern), groups), schema)
+    parts = stored(parts, "words", **{"parquet.block.size.row.check.min": "1"})
+    words = parts.select(F.posexplode("words").alias("group", "words"), "part").where("words is not null").select("group", "part", "words")
+    dealt = words.repartition(groups, "group").sortWithinPartitions("group")
+    encoded = dealt.mapInArrow(_encode_words(ranks), "group int, part long, tokens binary")
+
+    def reassemble(part: pa.Table, encoded: pa.Table) -> pa.Table:
+        row = {c: part[c].combine_chunks() for c in ("keys", "counts", "places", "groups")}
+        groups, places = (_numbers(_opened(row[c][0].as_py())) for c in ("groups", "places"))
+        entry = np.empty(len(groups), np.uint32)
+        entry[np.argsort(groups, kind="stable")] = np.arange(len(groups))
+        entries = pa.concat_arrays([pa.array([], pa.large_binary()), *(_unpacked(t.as_py()) for t in encoded.sort_by("group")["tokens"])])
+        tokens = _joined(*looked_up(entries, entry[places]), np.asarray(row["counts"].flatten()))
         return pa.Table.from_arrays([row["keys"].flatten(), tokens], ["doc_id", "tokens"])
 
-    texts = parts.select(F.col("part").alias("own_part"), "keys", "counts", "places")
-    grouped = texts.groupBy("own_part").cogroup(ids.groupBy("part"))
+    texts = parts.select(F.col("part").alias("own_part"), "keys", "counts", "places", "groups")
+    grouped = texts.groupBy("own_part").cogroup(encoded.groupBy("part"))
     return grouped.applyInArrow(reassemble, f"doc_id {kind}, tokens binary")
 
 
