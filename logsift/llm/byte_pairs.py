@@ -31,7 +31,7 @@ from logsift.llm.store import documents, stored
 #: space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Values looked up at a time, which bounds the memory of index arrays.
-LOOKED_UP = 1 << 20
+LOOKED_UP = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,12 +65,18 @@ def splitting(pattern: str = PATTERN) -> str:
     return re.sub(rf"(\[[^\]]*\])|({kinds})", lambda m: m[1] or f"[{_members(m[2])}]", pattern)
 
 
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of binary ``values``, and where each starts in them (with the
+    end added)."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1] if offsets else np.zeros(1, np.int64)
+    return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets
+
+
 def looked_up(entries: pa.Array, picks: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The bytes of ``entries[picks]`` end to end, in blocks, and each length."""
-    entries = entries.cast(pa.large_binary())
-    _, offsets, data = entries.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[entries.offset : entries.offset + len(entries) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
+    data, offsets = _buffers(entries)
     starts, sizes, blocks = offsets[:-1], np.diff(offsets), []
     for at in range(0, len(picks), LOOKED_UP):
         pick = picks[at : at + LOOKED_UP]
@@ -213,9 +219,9 @@ def decode(tokens: str, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def join_bytes(column: pa.Array) -> pa.Array:
-        blocks, sizes = looked_up(column.fill_null(b""), np.arange(len(column)))
-        ids = np.concatenate([np.empty(0, np.uint8), *blocks]).view("<u4")
-        return _joined(*looked_up(pa.array(entries, pa.binary()), ids), sizes // 4)
+        data, ends = _buffers(column.fill_null(b""))
+        ids = data[ends[0] : ends[-1]].view("<u4")
+        return _joined(*looked_up(pa.array(entries, pa.binary()), ids), np.diff(ends) // 4)
 
     return F.when(F.col(tokens).isNotNull(), join_bytes(tokens))
 
