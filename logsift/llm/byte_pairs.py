@@ -20,16 +20,19 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.store import documents, stored
+from logsift.llm.store import documents, stored_by
 
 #: Contractions, then runs of letters, digits or other characters with the
 #: space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes of text in a part of the documents, unless one text has more.
+PART_BYTES = 8 << 20
 #: Values looked up at a time, which bounds the memory of index arrays.
 LOOKED_UP = 1 << 17
 
@@ -74,22 +77,23 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets
 
 
-def looked_up(entries: pa.Array, picks: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The bytes of ``entries[picks]`` end to end, in blocks, and each length."""
+def looked_up(entries: pa.Array, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``entries[picks]`` end to end, and where each value starts in
+    them (with the end added)."""
     data, offsets = _buffers(entries)
-    starts, sizes, blocks = offsets[:-1], np.diff(offsets), []
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    borders = np.append(0, np.cumsum(sizes[picks]))
+    out = np.empty(borders[-1], np.uint8)
     for at in range(0, len(picks), LOOKED_UP):
         pick = picks[at : at + LOOKED_UP]
-        size = sizes[pick]
-        ends = np.cumsum(size)
-        blocks.append(data[np.arange(ends[-1]) + np.repeat(starts[pick] - ends + size, size)])
-    return blocks, sizes[picks]
+        begin, end = borders[at], borders[at + len(pick)]
+        out[begin:end] = data[np.arange(end - begin) + np.repeat(starts[pick] - borders[at : at + len(pick)] + begin, sizes[pick])]
+    return out, borders
 
 
-def _joined(blocks: list[np.ndarray], sizes: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """One binary value per text, made of ``counts`` looked-up entries each."""
-    ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))].astype(np.int64)
-    data = np.concatenate(blocks) if blocks else np.empty(0, np.uint8)
+def _joined(data: np.ndarray, borders: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One binary value per text, made of ``counts`` looked-up values each."""
+    ends = borders[np.append(0, np.cumsum(counts))].astype(np.int64)
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
 
 
@@ -122,17 +126,23 @@ def _unpacked(packed: bytes) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(data[4 + 4 * n :])])
 
 
+def _parts(batches):
+    for batch in batches:
+        size = np.cumsum(pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        for rows in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // PART_BYTES)) + 1):
+            if len(rows):
+                yield batch.slice(rows[0], len(rows))
+
+
 def _split(pattern: str, groups: int):
-    """Turns each batch of documents into one row: the numbers of its words in
+    """Turns each part of the documents into one row: the numbers of its words in
     text order, and its distinct words by number, packed by group."""
 
     def split(batches):
         words_of = re.compile(pattern).findall
-        for n, batch in enumerate(batches):
+        for n, batch in enumerate(_parts(batches)):
             numbers = defaultdict(itertools.count().__next__)
             places = [np.fromiter(map(numbers.__getitem__, words_of(t.as_py() or "")), np.uint32) for t in batch.column(1)]
-            if not places:
-                continue
             words = [w.encode() for w in numbers]
             group = np.fromiter(map(crc32, words), np.uint32) % groups
             order = np.argsort(group, kind="stable")
@@ -190,7 +200,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, key
     kind, groups = docs.schema[key].dataType.simpleString(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = f"part long, keys array<{kind}>, counts array<long>, places binary, groups binary, words array<binary>"
     parts = docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(_split(splitting(pattern), groups), schema)
-    parts = stored(parts, "words", **{"parquet.block.size.row.check.min": "1"})
+    parts = stored_by(parts, "part", groups, "words", **{"parquet.block.size.row.check.min": "1"})
     words = parts.select(F.posexplode("words").alias("group", "words"), "part").where("words is not null").select("group", "part", "words")
     dealt = words.repartition(groups, "group").sortWithinPartitions("group")
     encoded = dealt.mapInArrow(_encode_words(ranks), "group int, part long, tokens binary")

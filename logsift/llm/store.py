@@ -26,6 +26,20 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, buckets: int, name: str, **options: str) -> DataFrame:
+    """``stored``, dealt by ``key`` into ``buckets`` as it is written, so that
+    grouping by the key moves none of these rows again."""
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark)}/{table}"
+    _written.append(path)
+    df.write.bucketBy(buckets, key).options(path=path, compression="zstd", **options).saveAsTable(table)
+    held = spark.table(table)
+    # The frame keeps the files and how they are dealt; the name is not needed.
+    spark.sql(f"DROP TABLE {table}")
+    return held
+
+
 def discard_stored(spark: SparkSession) -> int:
     """Deletes the tables that ``stored`` wrote in this process; returns how
     many.  Call it once no frame built on them is needed any more."""
