@@ -53,6 +53,27 @@ LINE_PATTERN = (
     + r"\z"
 )
 
+# A quoted field that ends at a quote after an even number of backslashes,
+# which is therefore not escaped; {0} are the characters it may hold.
+_ENDS_UNESCAPED = r'"((?:{0}*[^\\{1}])?(?:\\\\)*+)"'
+
+# Java regex for a line that was set aside because of spaces in its url or
+# unescaped quotes in its user agent; groups 1..13 are PARSED_FIELDS.  As the
+# later fields must look right, the shortest url that fits is the right one.
+RECOVERY_PATTERN = (
+    r"(?s)\A"
+    + " ".join([_TOKEN] * 3)
+    + r" \[([^ ]*+) [^ ]*\] "
+    + _TOKEN
+    + r" (.+?) (-|HTTP/[^ ]++) ([0-9]{3}) ([0-9]++|-) "
+    + _QUOTED
+    + " "
+    + _ENDS_UNESCAPED.format(".", "")
+    + " "
+    + _ENDS_UNESCAPED.format('[^"]', '"')
+    + r" (-|[0-9]++(?:\.[0-9]++)?)\z"
+)
+
 _SEP = "\u0001"
 _JOINED = _SEP.join(f"${i}" for i in range(1, 14))
 
@@ -91,3 +112,12 @@ def is_well_formed(value: Column) -> Column:
 def field(fields: Column, name: str) -> Column:
     """One named field out of the array made by :func:`split_line`."""
     return F.get(fields, PARSED_FIELDS.index(name))
+
+
+def recovered_fields(value: Column) -> Column:
+    """ARRAY<STRING> of the 13 fields of a malformed line that differs from the
+    grammar only by spaces in the url or quotes in the user agent, else NULL.
+    Meant for the few malformed lines, not for every line."""
+    return F.when(
+        value.rlike(RECOVERY_PATTERN), F.array(*[F.regexp_extract(value, RECOVERY_PATTERN, i) for i in range(1, 14)])
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.line import PARSED_FIELDS, finish_fields, joined_fields
+from logsift.functions.line import PARSED_FIELDS, finish_fields, joined_fields, recovered_fields
 
 FIELDS = "_fields"
 
@@ -53,6 +53,13 @@ def split_fielded(fielded: DataFrame, columns, value: str = "value") -> tuple[Da
     return good, bad
 
 
+def with_recovered_fields(bad: DataFrame, value: str = "value") -> DataFrame:
+    """Malformed rows with ``_fields``: the 13 fields where the line can still be
+    read (see :func:`logsift.functions.line.recovered_fields`), else NULL.
+    :func:`split_fielded` tells the two apart."""
+    return bad.withColumn(FIELDS, recovered_fields(F.col(value)))
+
+
 def malformed_per_file(bad: DataFrame, file_col: str = "file_path") -> DataFrame:
     """Count of malformed rows per file."""
     return bad.groupBy(file_col).agg(F.count(F.lit(1)).alias("malformed"))

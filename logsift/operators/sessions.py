@@ -27,8 +27,8 @@ def session_pieces(df: DataFrame, user: str, ts: str, gap_seconds: int, measures
 def chain_pieces(pieces: DataFrame, user: str, gap_seconds: int, measures: dict[str, str]) -> DataFrame:
     """Joins pieces whose gap is at most ``gap_seconds`` into sessions.
     ``measures`` maps each partial column to how pieces combine: 'sum',
-    'min', 'max', or 'first' / 'last' for the value of the earliest /
-    latest piece."""
+    'min', 'max', 'first' / 'last' for the value of the earliest / latest
+    piece, or 'joined' for arrays that follow each other in time."""
     order = Window.partitionBy(user).orderBy("_start")
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     prev_end = F.lag("_end").over(order)
@@ -43,6 +43,8 @@ def chain_pieces(pieces: DataFrame, user: str, gap_seconds: int, measures: dict[
             return F.min_by(name, F.struct("_start", name))
         if how == "last":
             return F.max_by(name, F.struct("_end", name))
+        if how == "joined":
+            return F.flatten(F.array_sort(F.collect_list(F.struct("_start", name)))[name])
         return {"sum": F.sum, "min": F.min, "max": F.max}[how](name)
 
     return numbered.groupBy(user, "_session").agg(

@@ -13,17 +13,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.plans import (
+    capacity,
     curated_reports,
     graphs,
     job_queries,
     line_reports,
     models,
+    navigation,
     parsed_reports,
+    repairs,
     route_reports,
     user_reports,
 )
 
-MODULES = (curated_reports, route_reports, user_reports, parsed_reports, line_reports, job_queries, graphs, models)
+MODULES = (curated_reports, route_reports, user_reports, parsed_reports, line_reports, job_queries, graphs, models, repairs, capacity, navigation)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
