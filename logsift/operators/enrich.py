@@ -15,6 +15,15 @@ def enrich_user_agent(df: DataFrame, agent: str = "user_agent", keep_raw: bool =
     return out if keep_raw else out.drop(agent)
 
 
+def enrich_groups(groups: DataFrame, agent: str = "user_agent") -> DataFrame:
+    """Appends browser, os and device to aggregated rows that include the agent.
+    Each distinct agent is labelled once, however many groups it is in; an agent
+    must be in no more groups than one row can hold."""
+    others = F.collect_list(F.struct(*[c for c in groups.columns if c != agent])).alias("_groups")
+    labelled = groups.groupBy(agent).agg(others).select(agent, "_groups", F.inline(F.array(agent_labels(F.col(agent)))))
+    return labelled.select(agent, "browser", "os", "device", F.inline("_groups"))
+
+
 def with_browser(df: DataFrame, agent: str = "user_agent") -> DataFrame:
     return df.withColumn("browser", browser(F.col(agent)))
 

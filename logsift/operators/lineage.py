@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,17 @@ def staged(df: DataFrame, name: str = "staged") -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staging(df: DataFrame, name: str = "staged", partition_by: tuple[str, ...] = ()):
+    """``staged`` for the length of a ``with`` block: the copy is deleted at its
+    end, so everything read from it must have been written by then."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        copy = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(copy, True)

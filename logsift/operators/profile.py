@@ -74,18 +74,20 @@ def profile(df: DataFrame, cols: Sequence[str], count_col: str = "requests") ->
     )
 
 
-def filter_funnel(df: DataFrame, stages: Sequence[tuple[str, Column]], first: str = "all") -> DataFrame:
-    """Rows left after each successive filter, in one pass.
+def filter_funnel(df: DataFrame, stages: Sequence[tuple[str, Column]], first: str = "all", rows: str | None = None) -> DataFrame:
+    """Rows left after each successive filter, in one pass.  Aggregated input
+    names the column that says how many ``rows`` each of its rows stands for.
 
     Stage 0 is every row; stage ``i`` keeps the rows that pass filters 1 to
     ``i``.  ``removed`` is the previous stage's rows minus this one's, and
     ``removed_pct`` is 100 times that over the previous rows (NULL for stage
     0 or when the previous stage is empty)."""
     cond = F.lit(True)
-    aggs = [F.count(F.lit(1)).alias("s0")]
+    each = F.col(rows) if rows else F.lit(1)
+    aggs = [F.coalesce(F.sum(each), F.lit(0)).alias("s0")]
     for i, (_, c) in enumerate(stages, 1):
         cond = cond & F.coalesce(c, F.lit(False))
-        aggs.append(F.count_if(cond).alias(f"s{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(cond, each)), F.lit(0)).alias(f"s{i}"))
     names = [first] + [name for name, _ in stages]
     counts = df.agg(*aggs)
     long = counts.select(
@@ -108,10 +110,9 @@ def filter_funnel(df: DataFrame, stages: Sequence[tuple[str, Column]], first: st
     )
 
 
-def value_sets(df: DataFrame, key: str, col: str, set_col: str | None = None) -> DataFrame:
+def value_sets(df: DataFrame, key: str, col: str, set_col: str | None = None, rows: str | None = None) -> DataFrame:
     """Per value of ``key``: the sorted set of ``col`` values seen with it and
     the row count.  Sets are deduplicated map-side, so they stay as small as
-    the number of distinct values."""
-    return df.groupBy(key).agg(
-        F.sort_array(F.collect_set(col)).alias(set_col or f"{col}_set"), F.count(F.lit(1)).alias("requests")
-    )
+    the number of distinct values.  ``rows`` is as for :func:`filter_funnel`."""
+    requests = F.sum(rows) if rows else F.count(F.lit(1))
+    return df.groupBy(key).agg(F.sort_array(F.collect_set(col)).alias(set_col or f"{col}_set"), requests.alias("requests"))

@@ -6,6 +6,7 @@ the partitioned writers and sinks sit at the edges.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ from logsift.operators import filters as R
 from logsift.operators import typed as X
 from logsift.operators.enrich import enrich_user_agent
 from logsift.functions.agent import ALLOWED_BROWSERS
-from logsift.operators.lineage import staged
+from logsift.operators.lineage import staged, staging
 from logsift.operators.parse import (
     FIELDS,
     drop_redundant,
@@ -179,24 +180,25 @@ def load_serving_tables(rows: DataFrame, root: str) -> None:
     each daily file's rows rather than appending, so a rerun or a restart
     after a stop leaves the same content.  A day that moved to another batch
     is emptied in its source's other tables."""
-    files.write_partitioned_parquet(rows, root, ["serving_table", "log_date"], mode="overwrite")
-    spark = rows.sparkSession
-    source = F.regexp_replace("serving_table", r"[0-9]+\z", "")
-    loaded = rows.select(F.col("serving_table").alias("_new"), source.alias("source"), "log_date").distinct()
-    held = spark.read.schema(rows.schema).parquet(root).select("serving_table", source.alias("source"), "log_date").distinct()
-    moved = held.join(loaded, ["source", "log_date"]).groupBy("serving_table", "log_date").agg(
-        F.max((F.col("serving_table") == F.col("_new")).cast("int")).alias("current")
-    )
-    nothing = rows.drop("serving_table", "log_date").limit(0)
-    for old in moved.where("current = 0").collect():
-        nothing.write.mode("overwrite").parquet(f"{root}/serving_table={old['serving_table']}/log_date={old['log_date']}")
+    day_of = lambda p: (re.sub(r"[0-9]+$", "", p[0]), p[1])
+
+    def moved(written, held):
+        days = {day_of(p) for p in written}
+        return {p for p in held - written if day_of(p) in days}
+
+    keys = ("serving_table", "log_date")
+    files.overwrite_partitions(rows, root, keys, lambda: files.write_partitioned_parquet(rows, root, keys), moved)
 
 
-def append_user_activity(rows: DataFrame, root: str) -> None:
-    """Appends user-activity rows to one table per source and batch
-    (``web_01``) under ``root``."""
-    named = rows.withColumn("serving_table", F.concat_ws("_", "source", "batch"))
-    files.write_partitioned_parquet(named, root, ["serving_table"], mode="append")
+def with_activity_table(rows: DataFrame) -> DataFrame:
+    """Adds ``serving_table``: source and batch, such as ``web_01``."""
+    return rows.withColumn("serving_table", F.concat_ws("_", "source", "batch"))
+
+
+def store_user_activity(rows: DataFrame, root: str) -> None:
+    """Writes user-activity rows to one table per source and batch (``web_01``)
+    under ``root``, replacing the rows of each daily file in ``rows``."""
+    files.write_partitioned_parquet(with_activity_table(rows), root, ["serving_table", "log_date"])
 
 
 def user_activity_to_database(url: str, properties: dict[str, str], write=write_jdbc):
@@ -218,19 +220,33 @@ def split_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_fielded(staged(with_fields(raw), "lines"), raw.columns)
 
 
+def _quarantine(bad: DataFrame, quarantine_dir: str, days: set[tuple[str, ...]]) -> DataFrame:
+    """Writes the malformed lines of ``days``, replacing those of earlier runs,
+    and returns their number per file."""
+    files.overwrite_partitions(
+        files.with_file_partition(bad), quarantine_dir, files.DAILY, lambda: files.write_quarantine(bad, quarantine_dir), lambda *_: days
+    )
+    counts = malformed_per_file(bad)
+    return bad.sparkSession.createDataFrame(counts.collect(), counts.schema)
+
+
 def convert_to_csv(lines: DataFrame, out_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Writes well-formed lines as headerless 13-column CSV, one folder per
     source, batch and log date, and malformed lines to ``quarantine_dir``.
 
     Returns malformed counts per file.  The output folders must differ from
-    the input; with ``mode='overwrite'`` a rerun replaces its own partitions.
+    the input.  With ``mode='overwrite'`` the daily files in ``lines`` are
+    replaced in both outputs, also where one of them has no lines left.
     """
-    good, bad = split_staged(lines)
-    files.write_partitioned_csv(
-        files.with_file_partition(good).select(*PARSED_FIELDS, "source", "batch", "log_date"), out_dir, mode=mode
-    )
-    files.write_quarantine(bad, quarantine_dir, mode="overwrite" if mode == "overwrite" else "errorifexists")
-    return malformed_per_file(bad)
+    raw = lines.select("line_id", "file_path", "value")
+    if mode != "overwrite" and files.partition_files(raw.sparkSession, quarantine_dir, files.DAILY):
+        raise FileExistsError(f"{quarantine_dir} already exists and holds malformed lines")
+    with staging(with_fields(raw), "lines") as fielded:
+        good, bad = split_fielded(fielded, raw.columns)
+        days = files.covered(files.with_file_partition(fielded.select("file_path").distinct()))
+        rows = files.with_file_partition(good).select(*PARSED_FIELDS, *files.DAILY)
+        files.overwrite_partitions(rows, out_dir, files.DAILY, lambda: files.write_partitioned_csv(rows, out_dir, mode=mode), lambda *_: days, "csv")
+        return _quarantine(bad, quarantine_dir, days)
 
 
 FUNNEL_STAGES = ("listed", "well_formed", "valid", "allowed_browser", "curated")
@@ -283,10 +299,10 @@ def run_pipeline(
     quarantined and loaded into serving tables.  Returns the row count of
     every stage per source and batch; all that the manifests name by default.
 
-    The raw lines are parsed once: a single pass writes ``<out>/staged``
-    (curated rows and malformed lines, partitioned by kind) while
-    ``observe`` counts every stage; the CSV, quarantine and serving outputs
-    then read the staged Parquet.
+    The raw lines are parsed once: a single pass stages curated rows and
+    malformed lines while ``observe`` counts every stage; the CSV, quarantine
+    and serving outputs then read the staged Parquet, which is deleted at the
+    end.  A rerun replaces the listed daily files in all three outputs.
     """
     paths = listed_files(tables.log_manifests(spark, tables_dir))
     found = paths.select(V.source_of_path(F.col("file_path")), V.batch_of_path(F.col("file_path"))).distinct().collect()
@@ -317,16 +333,20 @@ def run_pipeline(
             "log_date",
         )
     )
-    staged_dir = f"{out_dir}/staged"
-    files.write_partitioned_parquet(out, staged_dir, ["kind", "source", "batch", "log_date"])
-    counts = observation.get
-    result = spark.read.parquet(staged_dir)
-    curated = result.where(F.col("kind") == "curated").select(*CURATED_COLUMNS, "source", "batch", "log_date")
-    files.write_partitioned_csv(curated, f"{out_dir}/curated", mode="overwrite")
-    malformed = result.where(F.col("kind") == "malformed").select("line_id", "file_path", "value")
-    files.write_quarantine(malformed, f"{out_dir}/quarantine")
-    loaded = curated.select(F.concat("source", "batch").alias("serving_table"), *SERVING_COLUMNS)
-    load_serving_tables(loaded, f"{out_dir}/serving")
+    listed = files.with_file_partition(paths.distinct()).where(F.col("source").isin(*sources) & F.col("batch").isin(*batches))
+    days = files.covered(listed)
+    serving_days = {(source + batch, day) for source, batch, day in days}
+    with staging(out, "flow", ("kind",)) as result:
+        counts = observation.get
+        curated = result.where(F.col("kind") == "curated").select(*CURATED_COLUMNS, *files.DAILY)
+        csv_dir, serving_dir = f"{out_dir}/curated", f"{out_dir}/serving"
+        files.overwrite_partitions(
+            curated, csv_dir, files.DAILY, lambda: files.write_partitioned_csv(curated, csv_dir, mode="overwrite"), lambda *_: days, "csv"
+        )
+        _quarantine(result.where(F.col("kind") == "malformed").select("line_id", "file_path", "value"), f"{out_dir}/quarantine", days)
+        loaded = curated.select(F.concat("source", "batch").alias("serving_table"), *SERVING_COLUMNS)
+        keys = ("serving_table", "log_date")
+        files.overwrite_partitions(loaded, serving_dir, keys, lambda: load_serving_tables(loaded, serving_dir), lambda *_: serving_days)
     rows = [
         (s, b, FUNNEL_STAGES.index(stage) + 1, stage, int(counts.get(f"{s}|{b}|{stage}", 0)))
         for s in sources
@@ -357,15 +377,24 @@ def pipeline_funnel(
     )
 
 
-def load_user_activity(lines: DataFrame, root: str, quarantine_dir: str, write=append_user_activity) -> DataFrame:
-    """Parses raw lines, appends the user-activity rows to one table per
-    source and batch under ``root`` and writes malformed lines to
-    ``quarantine_dir``.  ``write(rows, root)`` may load another store, such as
-    a database.  Returns the malformed count per file."""
-    good, bad = split_staged(lines)
-    write(user_activity_rows(good), root)
-    files.write_quarantine(bad, quarantine_dir)
-    return malformed_per_file(bad)
+def load_user_activity(lines: DataFrame, root: str, quarantine_dir: str, write=store_user_activity) -> DataFrame:
+    """Parses raw lines, writes the user-activity rows to one table per source
+    and batch under ``root`` and malformed lines to ``quarantine_dir``.  A rerun
+    replaces the daily files in ``lines``, also where no rows are left.
+    ``write(rows, root)`` may load another store, such as a database, which then
+    decides itself what a rerun does.  Returns the malformed count per file."""
+    raw = lines.select("line_id", "file_path", "value")
+    with staging(with_fields(raw), "lines") as fielded:
+        good, bad = split_fielded(fielded, raw.columns)
+        days = files.covered(files.with_file_partition(fielded.select("file_path").distinct()))
+        rows = user_activity_rows(good)
+        if write is store_user_activity:
+            tables_of_days = {(f"{source}_{batch}", day) for source, batch, day in days}
+            named, keys = with_activity_table(rows), ("serving_table", "log_date")
+            files.overwrite_partitions(named, root, keys, lambda: write(rows, root), lambda *_: tables_of_days)
+        else:
+            write(rows, root)
+        return _quarantine(bad, quarantine_dir, days)
 
 
 def validate_and_load(curated: DataFrame, root: str, validation: DataFrame) -> DataFrame:

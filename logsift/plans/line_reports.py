@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logsift.functions import values as V
 from logsift.functions.line import PARSED_FIELDS
 from logsift.operators.lineage import fresh_path
-from logsift.operators.parse import FIELDS, with_fields
+from logsift.operators.parse import FIELDS, split_malformed, with_fields
 from logsift.plans.jobs import split_staged
 from logsift.sources import files, tables
 from logsift.sources.manifests import read_listed_files as read_listed, reconcile
@@ -77,14 +77,12 @@ from access_lines group by file_path
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Writes malformed lines with line_id and file_path to ``out_dir`` and
     returns the per-file report."""
-    good, bad = split_staged(_lines(spark, tables_dir))
-    files.write_quarantine(bad, out_dir)
-    marked = good.select("file_path", F.lit(0).alias("bad")).union(bad.select("file_path", F.lit(1)))
-    return (
-        marked.groupBy("file_path")
-        .agg(_count().alias("lines"), F.sum("bad").alias("malformed"))
-        .withColumn("malformed_share", (F.col("malformed") / F.col("lines")).cast("double"))
-    )
+    lines = _lines(spark, tables_dir).select("line_id", "file_path", "value")
+    files.write_quarantine(split_malformed(lines)[1], out_dir)
+    written = spark.read.schema("file_path string").parquet(out_dir)
+    malformed = written.groupBy("file_path").agg(_count().alias("malformed"))
+    report = lines.groupBy("file_path").agg(_count().alias("lines")).join(malformed, "file_path", "left").fillna(0, ["malformed"])
+    return report.withColumn("malformed_share", (F.col("malformed") / F.col("lines")).cast("double"))
 
 
 def late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from logsift.functions.agent import ALLOWED_BROWSERS, agent_labels, device
 from logsift.functions.line import PARSED_FIELDS
 from logsift.operators import filters as R
 from logsift.operators import typed as X
-from logsift.operators.enrich import enrich_user_agent
+from logsift.operators.enrich import enrich_groups
 from logsift.operators.joins import broadcast_if_small
 from logsift.operators.lineage import fresh_path, staged
 from logsift.operators.parse import fill_empty, label_missing
@@ -274,47 +274,61 @@ def os_sets_per_go_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each go_agent tag, the sorted set of OS families seen with it and
     its row count: if each tag maps to OS families the agent already gives,
     go_agent adds nothing."""
-    enriched = enrich_user_agent(fill_empty(_parsed(spark, tables_dir)))
-    return value_sets(enriched, "go_agent", "os", "os_set").orderBy("go_agent")
+    groups = fill_empty(_parsed(spark, tables_dir)).groupBy("user_agent", "go_agent").agg(_count().alias("rows"))
+    return value_sets(enrich_groups(groups), "go_agent", "os", "os_set", "rows").orderBy("go_agent")
 
 
 def notebook_filter_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of valid enriched requests left after each profiling filter:
     all rows, without Electron, without OS Other, without device Other."""
-    enriched = R.filter_valid(enrich_user_agent(fill_empty(_parsed(spark, tables_dir))))
+    valid = R.filter_valid(fill_empty(_parsed(spark, tables_dir)))
     return filter_funnel(
-        enriched,
+        enrich_groups(valid.groupBy("user_agent").agg(_count().alias("rows"))),
         [
             ("without Electron", F.col("browser") != "Electron"),
             ("without OS Other", F.col("os") != "Other"),
             ("without device Other", F.col("device") != "Other"),
         ],
+        rows="rows",
     )
 
 
+def _rule_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, log-text bytes and response bytes per agent, source and week of the
+    file date, with the first curation ``rule`` that removes them, or 'kept'."""
+    filled = fill_empty(_parsed(spark, tables_dir))
+    text_bytes = sum(F.octet_length(c).cast("long") for c in PARSED_FIELDS)
+    groups = filled.groupBy(
+        "user_agent",
+        V.source_of_path(F.col("file_path")).alias("source"),
+        V.week_start(V.date_of_path(F.col("file_path"))).alias("week_start"),
+        R.valid_condition().alias("valid"),
+    ).agg(_count().alias("rows"), F.sum(text_bytes).alias("text_bytes"), F.coalesce(F.sum(V.byte_size(F.col("bytesize"))), F.lit(0)).alias("served_bytes"))
+    rule = (
+        F.when(~F.col("valid"), F.lit("invalid"))
+        .when(~F.coalesce(F.col("browser").isin(*ALLOWED_BROWSERS), F.lit(False)), F.lit("browser not allowed"))
+        .when(~F.coalesce(F.col("os") != "Other", F.lit(False)), F.lit("unknown os"))
+        .otherwise(F.lit("kept"))
+    )
+    return enrich_groups(groups).withColumn("rule", rule)
+
+
 def bytes_removed_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the curation rules remove, per week of the file date and in
     total (level 1, week_start NULL): rows in, rows removed, bytes of log
     text removed (what the removal saves in storage) and response bytes of
-    the removed rows.  One pass: each row carries its own verdict."""
-    enriched = enrich_user_agent(fill_empty(_parsed(spark, tables_dir)), keep_raw=True)
-    text_bytes = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in PARSED_FIELDS)
-    marked = enriched.select(
-        V.week_start(V.date_of_path(F.col("file_path"))).alias("week_start"),
-        (~R.curation_condition()).alias("_removed"),
-        text_bytes.alias("_text_bytes"),
-        V.byte_size(F.col("bytesize")).alias("_served"),
-    )
-    removed = F.col("_removed")
-    gid = F.grouping_id()
+    the removed rows."""
+    removed = F.col("rule") != "kept"
+    of_removed = lambda c: F.coalesce(F.sum(F.when(removed, F.col(c))), F.lit(0)).cast("bigint")
     return (
-        marked.rollup("week_start")
+        _rule_volumes(spark, tables_dir)
+        .rollup("week_start")
         .agg(
-            F.when(gid == 0, 0).otherwise(1).cast("int").alias("level"),
-            _count().alias("rows"),
-            F.count_if(removed).alias("removed_rows"),
-            F.coalesce(F.sum(F.when(removed, F.col("_text_bytes"))), F.lit(0)).cast("bigint").alias("removed_text_bytes"),
-            F.coalesce(F.sum(F.when(removed, F.col("_served"))), F.lit(0)).cast("bigint").alias("removed_served_bytes"),
+            F.when(F.grouping_id() == 0, 0).otherwise(1).cast("int").alias("level"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+            of_removed("rows").alias("removed_rows"),
+            of_removed("text_bytes").alias("removed_text_bytes"),
+            of_removed("served_bytes").alias("removed_served_bytes"),
         )
         .select("level", "week_start", "rows", "removed_rows", "removed_text_bytes", "removed_served_bytes")
     )
@@ -423,26 +437,8 @@ def rule_removal_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects a row is charged with it (invalid, browser not allowed, unknown
     OS), and 'kept' rows are listed too, so each (source, week) adds up to
     its input."""
-    enriched = enrich_user_agent(fill_empty(_parsed(spark, tables_dir)), keep_raw=True)
-    text_bytes = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in PARSED_FIELDS)
-    verdict = (
-        F.when(~R.valid_condition(), F.lit("invalid"))
-        .when(~F.coalesce(F.col("browser").isin(*ALLOWED_BROWSERS), F.lit(False)), F.lit("browser not allowed"))
-        .when(~F.coalesce(F.col("os") != "Other", F.lit(False)), F.lit("unknown os"))
-        .otherwise(F.lit("kept"))
-    )
-    marked = enriched.select(
-        V.source_of_path(F.col("file_path")).alias("source"),
-        V.week_start(V.date_of_path(F.col("file_path"))).alias("week_start"),
-        verdict.alias("rule"),
-        text_bytes.alias("_text"),
-        V.byte_size(F.col("bytesize")).alias("_served"),
-    )
-    return marked.groupBy("source", "week_start", "rule").agg(
-        _count().alias("rows"),
-        F.sum("_text").cast("bigint").alias("text_bytes"),
-        F.coalesce(F.sum("_served"), F.lit(0)).cast("bigint").alias("served_bytes"),
-    )
+    volumes = _rule_volumes(spark, tables_dir).groupBy("source", "week_start", "rule")
+    return volumes.agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows", "text_bytes", "served_bytes")])
 
 
 def agent_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ partitions, which makes a rerun leave the same content.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,6 +148,57 @@ def write_partitioned_parquet(
     )
 
 
+DAILY = ("source", "batch", "log_date")
+#: Folder name of a missing partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_files(spark: SparkSession, root: str, partition_cols: Sequence[str]) -> dict[tuple[str, ...], dict[str, str]]:
+    """The data files of each partition under ``root``, as values in
+    ``partition_cols`` to file names and their folder.  Only folders are listed,
+    no file is opened; a folder that does not exist has no partitions."""
+    try:
+        paths = spark.read.text(root).inputFiles()
+    except AnalysisException:
+        return {}
+    found: dict[tuple[str, ...], dict[str, str]] = {}
+    for path in map(unquote, paths):
+        *folders, name = path.split("/")
+        values = [unquote(f.split("=", 1)[1]) for f, c in zip(folders[-len(partition_cols) :], partition_cols, strict=True) if f.startswith(f"{c}=")]
+        if len(values) == len(partition_cols):
+            found.setdefault(tuple(values), {})[name] = "/".join(folders)
+    return found
+
+
+def covered(df: DataFrame, partition_cols: Sequence[str] = DAILY) -> set[tuple[str, ...]]:
+    """The distinct partition values of ``df``, as folder names show them."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE)).alias(c) for c in partition_cols]
+    return {tuple(r) for r in df.select(*values).distinct().collect()}
+
+
+def overwrite_partitions(
+    rows: DataFrame,
+    root: str,
+    partition_cols: Sequence[str],
+    write: Callable[[], None],
+    stale: Callable[[set[tuple[str, ...]], set[tuple[str, ...]]], Iterable[tuple[str, ...]]],
+    kind: str = "parquet",
+) -> None:
+    """Runs ``write``, which overwrites the partitions that ``rows`` have, and
+    leaves those without rows that ``stale(written, held)`` names.
+
+    Partitions were written if their files changed, so rows are not read again.
+    An emptied partition is overwritten with a file without rows."""
+    spark = rows.sparkSession
+    before = partition_files(spark, root, partition_cols)
+    write()
+    held = partition_files(spark, root, partition_cols)
+    written = {p for p, names in held.items() if names != before.get(p)}
+    nothing = spark.createDataFrame([], rows.drop(*partition_cols).schema)
+    for partition in sorted(set(stale(written, set(held))) & held.keys() - written):
+        nothing.write.mode("overwrite").format(kind).save(next(iter(held[partition].values())))
+
+
 def write_quarantine(bad: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Sets malformed or rejected rows aside as Parquet, one folder per daily
     file; overwriting replaces the files in ``bad`` and keeps all others."""

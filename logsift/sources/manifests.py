@@ -60,6 +60,11 @@ def reconcile(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _exists(spark, path: str) -> bool:
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file))
+
+
 def read_manifest_files(spark, root: str, sources=None, batches=None) -> DataFrame:
     """Lines of exactly the daily files that the manifest files under
     ``root`` list (``meta/<source>_log/<batch>/<source>_filename.txt``),
@@ -80,14 +85,11 @@ def read_manifest_files(spark, root: str, sources=None, batches=None) -> DataFra
     names = sorted({r["file_path"] for r in listed_files(tables_form).distinct().collect()})
     if not names:
         return empty
-    try:
-        scan = spark.read.text(f"{root}/*_log/log_*/*")
-    except AnalysisException:
+    # Paths are given one by one, so no other file or folder is listed or opened.
+    present = [path for path in (f"{root}/{name}" for name in names) if _exists(spark, path)]
+    if not present:
         return empty
-    # The filter is on a file-constant metadata column, so it sits on the
-    # scan itself and Spark can skip unlisted files as a whole.
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_log/[^/]+/[^/]+)\z", 1)
-    lines = scan.where(rel.isin(*names)).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    lines = spark.read.text(present).select(F.col("_metadata.file_path").alias("file_path"), "value")
     path = F.col("file_path")
     return lines.select(
         "file_path",

@@ -95,3 +95,49 @@ def test_components_of_long_chains_and_hubs(spark):
     for one_task in (1, 500_000):
         sizes = connected_components(edges, one_task=one_task).groupBy("component").count().collect()
         assert {tuple(r) for r in sizes} == {(0, 1201), (5000, 801), (20000, 1)}
+
+
+def _held(spark, path, column="value"):
+    return sorted(r[0] for r in spark.read.schema(f"{column} string").parquet(path).collect())
+
+
+def test_reruns_leave_only_what_the_new_input_gives(spark):
+    """A corrected, a fully broken and again a good copy of one daily file."""
+    day, other = "2025-01-06", "2025-01-07"
+    untouched = [(9, other, _line(ip="10.0.0.9")), (8, other, "cut 8")]
+    copies = [[(1, day, _line(ip="10.0.0.1")), (2, day, "cut 2")], [(1, day, _line(ip="10.0.0.3"))], [(1, day, "cut 1"), (2, day, "cut 2")], [(1, day, _line(ip="10.0.0.4"))]]
+    csv, aside, activity, rejected = (_scratch(n) for n in ("csv", "q", "t", "q"))
+    for i, copy in enumerate(copies):
+        lines = _lines(spark, copy + (untouched if i == 0 else []))
+        counts = jobs.convert_to_csv(lines, csv, aside, mode="overwrite")
+        jobs.load_user_activity(lines, activity, rejected)
+        broken = [v for _, _, v in copy if v.startswith("cut")]
+        addresses = sorted(["10.0.0.9", *(v.split(" ")[0] for _, _, v in copy if v not in broken)])
+        assert sum(r.malformed for r in counts.collect()) == len(broken) + (i == 0)
+        assert sorted(r.ip for r in files.read_converted_csv(spark, csv).select("ip").collect()) == addresses
+        assert _held(spark, activity, "ip") == addresses
+        assert _held(spark, aside) == _held(spark, rejected) == sorted([*broken, "cut 8"])
+    assert not [n for n in os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")) if n.startswith("lines-")]
+
+
+def test_flow_forgets_files_taken_off_the_list_and_empties_broken_days(spark):
+    root, out = _scratch("tables"), _scratch("flow")
+    days = ["2025-01-06", "2025-01-07"]
+    browser = "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0.0.0 Safari/537.36"
+
+    def run(listed, values):
+        tables_dir = tempfile.mkdtemp(prefix="run-")
+        _lines(spark, [(i, day, v) for i, (day, v) in enumerate(zip(days, values, strict=True))]).write.parquet(f"{tables_dir}/access_lines")
+        entries = [("meta/web_log/01/web_filename.txt", i, f"access_{day}.txt") for i, day in enumerate(listed)]
+        spark.createDataFrame(entries, "manifest_path string, line_no long, entry string").write.parquet(f"{tables_dir}/log_manifests")
+        jobs.run_pipeline(spark, tables_dir, out)
+        curated = spark.read.schema(files.CURATED_SCHEMA).csv(f"{out}/curated", escape='"')
+        assert _held(spark, f"{out}/serving", "ip") == sorted(r.ip for r in curated.collect())
+        return _held(spark, f"{out}/serving", "ip"), _held(spark, f"{out}/quarantine")
+
+    first, second = _line(ip="10.0.0.1", agent=browser), _line(ip="10.0.0.2", agent=browser)
+    assert run(days, [first, second]) == (["10.0.0.1", "10.0.0.2"], [])
+    # The second file is no longer listed: it keeps what was loaded before, and is not loaded again.
+    assert run(days[:1], [_line(ip="10.0.0.3", agent=browser), "not read"]) == (["10.0.0.2", "10.0.0.3"], [])
+    assert run(days[:1], ["cut off", "not read"]) == (["10.0.0.2"], ["cut off"])
+    assert run(days, [first, second]) == (["10.0.0.1", "10.0.0.2"], [])

@@ -135,20 +135,11 @@ def test_connected_components_match_union_find(spark):
             x = parent[x]
         return x
 
-    by_ip = defaultdict(list)
-    for e, ip in rows:
-        find(e)
-        if ip:
-            by_ip[ip].append(e)
-    for members in by_ip.values():
-        for m in members[1:]:
-            a, b = find(members[0]), find(m)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    groups = defaultdict(list)
-    for e in parent:
-        groups[find(e)].append(e)
-    want = {e: min(g) for g in groups.values() for e in g}
+    # Both ends of an edge are nodes; an edge without one end links nothing.
+    for a, b in (map(find, edge) for edge in rows if None not in edge):
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    want = {node: find(node) for node in list(parent)}
     df = spark.createDataFrame(rows, "email string, ip string")
     got = {r["node"]: r["component"] for r in connected_components(df, "email", "ip").collect()}
     assert got == want
