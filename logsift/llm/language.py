@@ -133,12 +133,14 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
 
     It is fitted on about ``sample`` texts of each language at most, chosen by
     hash; copies of a text are chosen together and count once.
-    Languages count as few; without any labelled text this raises ValueError."""
+    Texts are learned from in parts of ``16 * WINDOW`` characters, taken from
+    anywhere in them.  Languages count as few.  Without any labelled text the
+    network has no labels and judges nothing."""
     rows = labelled.where("text is not null and lang is not null and length(text) > 0")
     share = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     counts = {r["lang"]: r["n"] for r in share.collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return Network([], np.zeros(0), {}, {}, np.zeros(0), np.zeros(0))
     odds = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 40)) / float(1 << 40)
     # A part of each text is enough to learn from.  It may be anywhere, as texts
@@ -154,7 +156,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
 def language(net: Network, text: str = "text") -> Column:
     """``lang_pred`` and ``score`` of a text column, as a struct: the language
     and its mean probability over all windows of the text.  A text that is
-    null or has no letter gets ``und`` and 0."""
+    null or has no letter gets ``und`` and 0, and so does every text if the
+    network has no labels."""
+    none = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    if not net.labels:
+        return none
     names = np.array(net.labels, dtype=object)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -169,13 +175,15 @@ def language(net: Network, text: str = "text") -> Column:
         return pd.DataFrame({"lang_pred": names[mean.argmax(1)], "score": mean.max(1) / mean.sum(1)})
 
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    none = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return F.when(letters, judge(text)).otherwise(none)
 
 
 def in_known_language(docs: DataFrame, net: Network, least: float = 0.5) -> DataFrame:
     """``docs`` without texts of no language, or of none with at least ``least``
-    probability.  All columns are kept as they are."""
+    probability.  All columns are kept as they are; a network without labels
+    has nothing to judge by and keeps every row."""
+    if not net.labels:
+        return docs
     known = lambda found: (found["lang_pred"] != UNKNOWN) & (found["score"] >= least)
     return docs.where(F.exists(F.array(language(net)), known))
 

@@ -132,8 +132,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     same mix, and other columns are kept as they are."""
     sized = stored(docs.select("doc_id", "source", size_in_words().alias("size")), "sizes")
     plan = stored(cuts(sized, source_targets(sized, weights, share, most), seed), "cuts")
-    taken = copies_taken(docs.select("*"), plan, seed)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).where("copies > 0").select(docs.columns)
+    # Whole rows travel as one column, so that theirs may have any names.
+    taken = copies_taken(docs.select("doc_id", "source", F.struct("*").alias("document")), plan, seed)
+    return taken.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.llm.packed import packed, unpacked
 from logsift.llm.runs import runs
 from logsift.llm.store import documents, stored
 from logsift.llm.words import Words, hash_words, mixed, shingles
@@ -37,6 +38,10 @@ BRIDGE = 12
 MARGIN = 300
 #: Texts whose seeds are found at a time, which bounds a task's memory.
 TOGETHER = 1000
+#: Buckets of seeds per shuffle partition; one bucket is joined in memory.
+BUCKETS = 16
+#: Joined seeds handed on at a time.
+JOINED = 100_000
 
 
 def seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,22 +157,35 @@ CHAINS = "doc_id long, version int, source_id long, source_version int, own arra
 
 def _first_holders(batches):
     """Each seed of a document beside the same seed in the first document that
-    has it, for rows (seed, doc_id, version, place) sorted by all of them."""
-    held = None
+    has it, for rows (bucket, seeds) in order of bucket; a bucket has all places
+    of its seeds."""
+
+    def joined(parts):
+        seed, doc, version, place = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.argsort(seed)
+        same = seed[order[1:]] == seed[order[:-1]]
+        shared = order[np.append(same, False) | np.append(False, same)]
+        shared = shared[np.lexsort([c[shared] for c in (place, version, doc, seed)])]
+        new = np.append(True, np.diff(seed[shared]) != 0)[: len(shared)]
+        first = shared[np.maximum.accumulate(np.where(new, np.arange(len(shared)), 0))]
+        later = doc[shared] != doc[first]
+        at, source = shared[later], first[later]
+        for i in range(0, len(at), JOINED):
+            x, y = at[i : i + JOINED], source[i : i + JOINED]
+            out = [doc[x], version[x], doc[y], version[y], place[x], place[y]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], [f.split()[0] for f in SHARED.split(", ")])
+
+    last, parts = None, []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [np.asarray(c) for c in batch.columns]
-        held = held or [c[0] for c in columns]
-        seed = columns[0]
-        new = np.append(seed[0] != held[0], seed[1:] != seed[:-1])
-        # Rows that go on with the seed of the batch before point to the end, where it is added.
-        lead = np.maximum.accumulate(np.where(new, np.arange(len(seed)), -1))
-        first = [np.append(c, h)[lead] for c, h in zip(columns, held, strict=True)]
-        held = [c[-1] for c in first]
-        later = np.flatnonzero(columns[1] != first[1])
-        out = [columns[1], columns[2], first[1], first[2], columns[3], first[3]]
-        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in out], [f.split()[0] for f in SHARED.split(", ")])
+        for bucket, seeds in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            if bucket != last and parts:
+                yield from joined(parts)
+                parts = []
+            last = bucket
+            seed, doc, version, place = unpacked(seeds.as_py(), "<u8", "<i8", "<i4", "<i4")
+            parts.append((seed, np.cumsum(doc), version, place))
+    if parts:
+        yield from joined(parts)
 
 
 def _chain(batches):
@@ -223,17 +241,25 @@ def repeated_passages(
     documents each on its own.  Other columns are ignored.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null and text is not null")
-    # Different texts under one doc_id are told apart by their hash.
-    rows = rows.select("doc_id", F.hash("text").alias("version"), "text")
+    # Different texts under one doc_id are told apart by their hash, which is left
+    # out where no doc_id repeats, as it would travel with every seed.
+    repeated = rows.groupBy("doc_id").count().where("count > 1").limit(1).count()
+    rows = rows.select("doc_id", F.hash("text").alias("version") if repeated else F.lit(0).alias("version"), "text")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (partitions * BUCKETS - 1).bit_length()
 
     def sow(batches):
         for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
             seed, owner, place = seeds(hash_words(batch.column(2)))
-            owner = pa.array(owner)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seed.view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(place, pa.int32())],
-                ["seed", "doc_id", "version", "place"],
-            )
+            bucket, doc, version = seed & np.uint64((1 << bits) - 1), np.asarray(batch.column(0))[owner], np.asarray(batch.column(1))[owner]
+            order = np.lexsort((place, doc, bucket))
+            borders = np.flatnonzero(np.diff(bucket[order], prepend=bucket[order[:1]] + np.uint64(1)))
+            # The bucket gives a seed's low bits, and a document follows the one before.
+            parts = [
+                packed(seed[at] >> np.uint64(bits), np.diff(doc[at], prepend=0), version[at].astype("<i4"), place[at].astype("<i4"))
+                for at in np.split(order, borders[1:]) if len(at)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order[borders]].astype(np.int32)), pa.array(parts, pa.binary())], ["bucket", "seeds"])
 
     def codes(batches):
         for batch in batches:
@@ -245,8 +271,7 @@ def repeated_passages(
                 ["doc_id", "version", "words"],
             )
 
-    order = ["seed", "doc_id", "version", "place"]
-    sown = rows.mapInArrow(sow, "seed long, doc_id long, version int, place int").repartition("seed").sortWithinPartitions(*order)
+    sown = rows.mapInArrow(sow, "bucket int, seeds binary").repartition(partitions, "bucket").sortWithinPartitions("bucket")
     pairs = ["doc_id", "version", "source_id", "source_version"]
     dealt = sown.mapInArrow(_first_holders, SHARED).repartition("doc_id", "version").sortWithinPartitions(*pairs, "place", "source_place")
     chained = stored(dealt.mapInArrow(_chain, CHAINS), "chains")

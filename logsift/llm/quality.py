@@ -118,7 +118,8 @@ def grow(rows: np.ndarray, positive: np.ndarray, trees: int = 80, depth: int = 4
 
 
 def with_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``stats``, the statistics of each text (null: empty)."""
+    """``doc_id`` and ``stats``, the statistics of each text (null: empty), a row
+    for each row of ``docs``."""
 
     def measure(batches):
         for batch in batches:
@@ -134,13 +135,14 @@ def fit(measured: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Trees:
     """Trees for rows (doc_id, stats) and ``labels`` (doc_id, quality 0 or 1).
 
     About ``sample`` labelled rows at most are used, chosen by hash; null
-    labels are left out.  Without any label this raises ValueError."""
+    labels are left out, and repeated rows count as often as they are there.
+    Without any label there are no trees, which give every text 0.5."""
     labels = labels.where("quality is not null").select("doc_id", "quality")
     n = labels.count()
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
     chosen = measured.join(labels.where(draw < min(1.0, sample / max(n, 1))), "doc_id").toPandas()
     if not len(chosen):
-        raise ValueError("no labelled document to learn quality from")
+        return Trees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
     chosen = chosen.sort_values("doc_id")
     return grow(np.stack(chosen["stats"].to_numpy()), chosen["quality"].to_numpy(float))
 

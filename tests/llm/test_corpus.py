@@ -312,9 +312,26 @@ def test_notices_cut_off_by_a_text_end_are_read_within_their_text():
 
 
 def test_pipeline_stages_keep_columns(spark, odd):
-    docs = odd.drop("score")
+    docs = odd.selectExpr("*", "1 as copies", "2 as cut", "'t' as target", "0.5 as inclusion", "1L as _copy", "'w' as whole")
+    columns, schema = docs.columns, docs.schema
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "")
-        assert docs.columns == odd.drop("score").columns
-        docs = spark.createDataFrame(docs.collect(), COLUMNS)
+        assert docs.columns == columns
+        docs = spark.createDataFrame(docs.collect(), schema)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= docs.count() > 0
+
+
+def test_pipeline_and_models_take_empty_tables(spark, empty, tmp_path):
+    for name, table in (("documents", empty), ("labels", spark.createDataFrame([], "doc_id long, quality int, toxic int"))):
+        table.write.parquet(str(tmp_path / name))
+    for query in (corpus_pipeline.run, quality.score_quality, language.identify_languages, passages.find_repeated_passages):
+        assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_unlabelled_texts_get_no_verdict(spark, odd):
+    unlabelled = odd.selectExpr("doc_id", "text", "cast(null as string) as lang", "cast(null as int) as quality")
+    net = language.fit(unlabelled.select("text", "lang"))
+    assert {tuple(r[0]) for r in odd.select(language.language(net)).collect()} == {("und", 0.0)}
+    assert language.in_known_language(odd, net).count() == odd.count()
+    measured = quality.with_statistics(odd)
+    assert {r.score for r in quality.scored(measured, quality.fit(measured, unlabelled)).collect()} == {0.5}
