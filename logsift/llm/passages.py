@@ -26,9 +26,6 @@ RUN = 4
 #: One seed is kept of so many, by its hash, so equal seeds are kept alike.
 KEPT = 2
 PASSAGE = 50
-#: Common seeds per word from which a chain is surely a passage.  A text has one
-#: per word, and half of them are common if one word in twelve differs.
-DENSE = 0.5
 #: Share of a passage's words that must agree in order.
 AGREEMENT = 0.8
 #: Cost per word that a chain skips in either document; a seed gains ``GAIN``.
@@ -191,38 +188,20 @@ def _first_holders(batches):
         yield from joined(parts)
 
 
-def _uncovered(spans: list[tuple[int, int, bool]]) -> list[int]:
-    """Which of a document's chains, given as (first, -last, dense), are not
-    within a dense one: that one is a passage anyway and has all their words.
-    Without this, each of many near copies would repeat its text from several
-    others, as edited seeds have first holders of their own."""
-    reached, kept = -1, []
-    for i in sorted(range(len(spans)), key=lambda i: (spans[i][:2], not spans[i][2])):
-        _, last, dense = spans[i]
-        if -last > reached:
-            kept.append(i)
-            reached = -last if dense else reached
-    return kept
-
-
 def _chain(batches):
     """Chains of the seeds that each pair of texts shares."""
     for group in runs(batches, 2):
         doc, version, source, other, own, there = (np.asarray(c.combine_chunks()) for c in group.columns)
         borders = np.flatnonzero((np.diff(source) != 0) | (np.diff(other) != 0)) + 1
-        rows, spans = [], []
+        rows = []
         for at, end in zip([0, *borders], [*borders, len(source)], strict=True):
-            x, y = every, _ = own[at:end], there[at:end]
+            x, y = own[at:end], there[at:end]
             # Of close seeds at one distance, the first and the last stand for all.
             on = (np.diff(x - y) == 0) & (np.diff(x) < PASSAGE)
             ends = ~(np.append(False, on) & np.append(on, False))
             x, y = x[ends], y[ends]
             for chain in chains(x, y):
                 rows.append((doc[0], version[0], source[at], other[at], x[chain], y[chain]))
-                first, last = x[chain[0]], x[chain[-1]]
-                shared = np.searchsorted(every, last, "right") - np.searchsorted(every, first)
-                spans.append((first, -last, last - first + 2 * RUN >= PASSAGE and shared >= DENSE * (last - first)))
-        rows = [rows[i] for i in _uncovered(spans)]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], [f.split()[0] for f in CHAINS.split(", ")]
@@ -255,9 +234,7 @@ def repeated_passages(
 
     Each document is compared with the first document that has a seed, so a
     passage in thousands of documents gives one row for each but the first, not
-    one per pair.  Overlapping rows may name different sources, but what lies
-    within a nearly unchanged passage is not reported from another source as
-    well.  Keys are
+    one per pair.  Overlapping rows may name different sources.  Keys are
     integers; rows without one, null texts and texts under ``passage`` words
     give nothing.  Repeats within one document are not reported, so neither
     are repeated rows; different texts under one doc_id are compared with other
