@@ -196,6 +196,10 @@ def _chain(batches):
         rows = []
         for at, end in zip([0, *borders], [*borders, len(source)], strict=True):
             x, y = own[at:end], there[at:end]
+            # Where a text repeats itself, as in "a b a b", many of its places match
+            # one in the source; one in each stretch of half a passage will do.
+            once = np.sort(np.unique(y.astype(np.int64) << 32 | x // (PASSAGE // 2), return_index=True)[1])
+            x, y = x[once], y[once]
             # Of close seeds at one distance, the first and the last stand for all.
             on = (np.diff(x - y) == 0) & (np.diff(x) < PASSAGE)
             ends = ~(np.append(False, on) & np.append(on, False))
@@ -234,7 +238,8 @@ def repeated_passages(
 
     Each document is compared with the first document that has a seed, so a
     passage in thousands of documents gives one row for each but the first, not
-    one per pair.  Overlapping rows may name different sources.  Keys are
+    one per pair.  Overlapping rows may name different sources.  Where a text
+    repeats itself, rows may leave out its last words, under half a passage.  Keys are
     integers; rows without one, null texts and texts under ``passage`` words
     give nothing.  Repeats within one document are not reported, so neither
     are repeated rows; different texts under one doc_id are compared with other

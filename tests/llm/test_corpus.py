@@ -205,6 +205,13 @@ def test_passages_with_inserted_and_missing_words_near_their_ends_are_found(spar
     assert _found(spark, texts) == {(80 + i, i) for i in range(80)}
 
 
+def test_texts_that_repeat_themselves_are_covered_by_few_rows(spark):
+    texts = [f"{_prose(95, 40)} {'so on ' * 40}{_prose(96, 40)}", f"{_prose(97, 33)} {'so on ' * 200}{_prose(98, 40)}"]
+    found = passages.repeated_passages(_docs(spark, texts)).collect()
+    covered = {w for r in found for w in range(r.first_word, r.first_word + r.n_words)}
+    assert set(range(33, 408)) <= covered <= set(range(33, 433)) and len(found) <= 2 * 400 // 25 + 2
+
+
 def test_passages_of_different_texts_under_one_id_are_found(spark):
     one, two = _prose(90, 70), _prose(91, 70)
     rows = [(1, f"{_prose(92, 30)} {one}"), (1, two), (2, f"{two} {_prose(93, 9)}"), (2, f"{_prose(94, 300)} {one}"), (2, two)]
