@@ -14,10 +14,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logsift.llm import exact_dedup, fingerprint, language, license_scan, mixing, near_dup, packing, passages, quality, url_filter
-from logsift.llm.words import SPACED, hash_words, shingles
+from logsift.llm.words import ALPHANUMERIC, SPACED, hash_words, shingles
 from tests.conftest import data_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -235,6 +236,32 @@ def test_mix_meets_targets_and_repeats_itself(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_takes_documents_by_their_odds(spark):
+    sizes = spark.range(40_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', null) as source", "case id % 5 when 0 then 0 else pow(4, id % 5)  end as words")
+    sized = sizes.selectExpr("doc_id", "source", "cast(words as long) as size").withColumn("weight", mixing.length_weight())
+    plan = mixing.cuts(sized, mixing.source_targets(sized, share=0.9)).cache()
+    classes = {(r.source, r.weight): r for r in plan.collect()}
+    taken = mixing.copies_taken(sized, plan).where("size > 0").groupBy("source", "weight", "target").agg(
+        F.avg("copies").alias("copies"), F.max("copies").alias("most"), F.sum(F.col("copies") * F.col("size")).alias("words")
+    ).collect()
+    assert len(taken) == 8
+    for source in ("a", None):
+        rows = sorted((r for r in taken if r.source == source), key=lambda r: r.weight)
+        assert abs(sum(r.words for r in rows) - rows[0].target) <= 256
+        expected = [classes[source, r.weight].whole + classes[source, r.weight].inclusion for r in rows]
+        assert expected == sorted(expected) and expected[0] < expected[-1] <= 2 and max(r.most for r in rows) <= 2
+        assert all(abs(r.copies - e) < 0.03 for r, e in zip(rows, expected, strict=True))
+        free = [(r.weight, e) for r, e in zip(rows, expected, strict=True) if e < 2]
+        assert all(e / w == pytest.approx(free[0][1] / free[0][0]) for w, e in free)
+
+
+def test_mix_by_a_given_weight_leaves_out_what_has_none(spark):
+    docs = _docs(spark, [_prose(i, 30) for i in range(600)])
+    mixed = mixing.mix(docs, share=0.5, weight=F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3)).collect()
+    taken = Counter(r.doc_id % 3 for r in mixed)
+    assert taken[0] == 0 and taken[2] == pytest.approx(2 * taken[1], rel=0.25)
+
+
 def test_language_of_held_out_texts(spark):
     rows = language.identify_languages(spark, data_dir("sf0.01")).join(
         spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang"), "doc_id"
@@ -282,6 +309,14 @@ def test_fingerprints_survive_edits_only(spark):
     assert fingerprint.fingerprints(pa.array([None, "", "..."]), terms) == ["", "", ""] and like("", "") == 1 and like(None, "") == 0
 
 
+def test_one_lexicon_term_never_decides_a_fingerprint():
+    known, others = [f"known{i}" for i in range(150)], [f"other{i}" for i in range(400)]
+    terms = np.sort(hash_words(pa.array([" ".join(known)]), ALPHANUMERIC).hashes)
+    marks = fingerprint.fingerprints(pa.array([" ".join([*known[:n], *others]) for n in range(150)]), terms)
+    steps = [fingerprint._alike(a, b) for a, b in zip(marks, marks[1:], strict=False)]
+    assert min(steps) > 0.4 and np.median(steps) > 0.8
+
+
 def test_url_rules_and_trust(spark):
     pages = spark.createDataFrame(
         [
