@@ -21,8 +21,8 @@ from logsift.llm.words import ALPHANUMERIC, hash_words, mixed
 #: Share of documents that hold a term: IDF from ln 10 = 2.3 to ln 1000 = 6.9.
 RAREST, COMMONEST = 0.001, 0.1
 SUBSETS = 32
-#: A text with fewer lexicon terms is judged by all its terms.
-FEWEST = 16
+#: Other terms count too, half as many of them for every so many lexicon terms.
+HALVED_BY = 16
 #: Texts marked at a time, which bounds a task's memory.
 TOGETHER = 500
 #: Terms that a task holds before it passes their counts on.
@@ -73,12 +73,17 @@ def fingerprints(texts: pa.Array, terms: np.ndarray) -> list[str]:
 
     At level n a subset keeps one in 2**n lexicon terms; a text's level leaves
     it about one term per subset, so long and short texts are equally
-    sensitive.  A text with fewer than ``FEWEST`` lexicon terms is judged by all
-    its terms, and one without any term has an empty fingerprint."""
+    sensitive.
+
+    A text with few lexicon terms is judged by its other terms as well.  Their
+    share falls by half for every ``HALVED_BY`` lexicon terms, so that one term
+    more or less never changes what a text is judged by.  A text without any
+    term has an empty fingerprint."""
     found, bounds = _distinct(texts)
     inside = np.append(terms, 0)[np.searchsorted(terms, found)] == found
     per_text = np.add.reduceat(np.append(inside, False), bounds[:-1], dtype=np.int64) * (np.diff(bounds) > 0)
-    inside |= np.repeat(per_text < FEWEST, np.diff(bounds))
+    share = np.exp2(-per_text / HALVED_BY)
+    inside |= (mixed(found) >> np.uint64(11)) * 2.0**-53 < np.repeat(share, np.diff(bounds))
     found, owner = found[inside], np.repeat(np.arange(len(texts)), np.diff(bounds))[inside]
     count = np.bincount(owner, minlength=len(texts))
     level = np.maximum(np.round(np.log2(np.maximum(count, 1))), 0).astype(np.uint64)
