@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.plans import (
     capacity,
+    causes,
     curated_reports,
     graphs,
     job_queries,
@@ -23,10 +24,14 @@ from logsift.plans import (
     parsed_reports,
     repairs,
     route_reports,
+    savings,
+    sharing,
+    site,
+    star,
     user_reports,
 )
 
-MODULES = (curated_reports, route_reports, user_reports, parsed_reports, line_reports, job_queries, graphs, models, repairs, capacity, navigation)
+MODULES = (curated_reports, route_reports, user_reports, parsed_reports, line_reports, job_queries, graphs, models, repairs, capacity, navigation, causes, savings, sharing, site, star)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

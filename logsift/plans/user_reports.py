@@ -185,3 +185,24 @@ select route, sum(en)::BIGINT as entries, sum(ex)::BIGINT as exits,
 from p group by route
 """
 
+
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many came back in each later week.
+
+    Users shrink to one row per active week first, so a very active one costs no
+    more than others."""
+    rows = current(spark, tables_dir).where(signed_in() & F.col("datetime").isNotNull())
+    day = F.to_date("datetime")
+    weeks = rows.select("email", F.date_sub(day, F.weekday(day)).alias("week")).groupBy("email").agg(F.collect_set("week").alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")).groupBy("cohort_week", "week").agg(count_rows().alias("active_users"))
+    cohort = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "week", cohort.alias("cohort_users"), "active_users", (F.col("active_users") / cohort).alias("retention"))
+
+
+WEEKLY_USER_RETENTION_SQL = CURRENT_ROWS_SQL + """,
+a as (select distinct email, date_trunc('week', datetime)::DATE as week from cur where email <> '-' and datetime is not null),
+c as (select email, min(week) as cohort_week from a group by email),
+n as (select cohort_week, count(*) as users from c group by all)
+select c.cohort_week, a.week, n.users::BIGINT as cohort_users, count(*)::BIGINT as active_users, count(*) / n.users as retention
+from a join c using (email) join n using (cohort_week) group by c.cohort_week, a.week, n.users
+"""
