@@ -17,6 +17,7 @@ micro-batch, so it can raise an alert as soon as a minute qualifies.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions import values as V
 from logsift.functions.line import PARSED_FIELDS
+from logsift.operators.lineage import staging
 from logsift.operators.parse import FIELDS, split_fielded, with_fields
 from logsift.operators.sessions import chain_pieces, session_pieces
 from logsift.plans.jobs import CURATED_COLUMNS, curate, user_activity_rows
@@ -99,6 +101,19 @@ def _read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def _parsed_once(batch: DataFrame):
+    """``(good, bad)`` lines of a batch for the length of a ``with`` block.
+
+    Both are read from a copy under the session's checkpoint folder, so the
+    lines are parsed once and no task reads more than one split of it, however
+    large the landed files are.  A well-formed line is kept as its fields alone."""
+    raw = batch.select("line_id", "file_path", "value")
+    fielded = with_fields(raw).withColumn("value", F.when(F.col(FIELDS).isNull(), F.col("value")))
+    with staging(fielded, "lines") as parsed:
+        yield split_fielded(parsed, raw.columns)
+
+
 # ------------------------------------------------------- requests per minute
 
 
@@ -338,21 +353,16 @@ def start_curation(
     checkpoint; a replayed batch rewrites only its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fielded = with_fields(batch).persist()
-        good, bad = split_fielded(fielded, batch.columns)
-        curated = curate(good.select("file_path", *PARSED_FIELDS))
         path = F.col("file_path")
-        curated = curated.select(
-            *CURATED_COLUMNS,
-            V.source_of_path(path).alias("source"),
-            V.batch_of_path(path).alias("batch"),
-            V.date_of_path(path).alias("log_date"),
-        )
-        curated.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
-        bad.select("line_id", "file_path", "value").write.mode("overwrite").parquet(
-            os.path.join(quarantine_dir, f"batch_id={batch_id}")
-        )
-        fielded.unpersist()
+        with _parsed_once(batch) as (good, bad):
+            curated = curate(good.select("file_path", *PARSED_FIELDS)).select(
+                *CURATED_COLUMNS,
+                V.source_of_path(path).alias("source"),
+                V.batch_of_path(path).alias("batch"),
+                V.date_of_path(path).alias("log_date"),
+            )
+            curated.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+            bad.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}"))
 
     stream = read_landed_lines(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
