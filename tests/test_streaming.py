@@ -38,3 +38,12 @@ def test_curation_parses_a_batch_without_caching_it(spark, tmp_path, uncached):
     assert sorted(r["email"] for r in S.curated(spark, out).collect()) == ["-", "a@x"]
     bad = spark.read.parquet(quarantine).select("line_id", "file_path", "value").collect()
     assert sorted(map(tuple, bad)) == [(1, FILE, "cut off"), (3, FILE, "")]
+
+
+def test_user_activity_parses_a_batch_without_caching_it(spark, tmp_path, uncached):
+    landing, out, quarantine, progress = (str(tmp_path / n) for n in ("landing", "out", "quarantine", "progress"))
+    land(spark, landing, [line("a@x"), "cut off", line("-"), line("b@x")])
+    S.start_user_activity(spark, landing, out, quarantine, progress).awaitTermination()
+    assert sorted(r["line_id"] for r in S.user_activity(spark, out).collect()) == [0, 3]
+    bad = spark.read.parquet(quarantine).select("line_id", "file_path", "value").collect()
+    assert list(map(tuple, bad)) == [(1, FILE, "cut off")]
