@@ -242,11 +242,12 @@ def start_session_pieces(
 def sessions(spark: SparkSession, out_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per e-mail from all pieces so far: pieces of the same bucket
     merge, then pieces chain while the gap is at most ``gap_seconds``, so a
-    late line joins or merges sessions as if it had arrived on time."""
+    late line joins or merges sessions as if it had arrived on time.  Pieces
+    are brought together by e-mail once, for both steps."""
     parts = _read_batches(
         spark, out_dir, "email string, bucket bigint, _start timestamp_ntz, _end timestamp_ntz, requests bigint"
     )
-    pieces = parts.groupBy("email", "bucket").agg(
+    pieces = parts.repartition("email").groupBy("email", "bucket").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("requests").alias("requests")
     )
     out = chain_pieces(pieces, "email", gap_seconds, {"requests": "sum"})

@@ -47,3 +47,20 @@ def test_user_activity_parses_a_batch_without_caching_it(spark, tmp_path, uncach
     assert sorted(r["line_id"] for r in S.user_activity(spark, out).collect()) == [0, 3]
     bad = spark.read.parquet(quarantine).select("line_id", "file_path", "value").collect()
     assert list(map(tuple, bad)) == [(1, FILE, "cut off")]
+
+
+def test_session_pieces_are_shuffled_once_to_chain_them(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / n) for n in ("landing", "out", "progress"))
+    land(spark, landing, [line("a@x", "00:10:00"), line("a@x", "01:20:00"), line("b@x", "00:10:00")])
+    S.start_session_pieces(spark, landing, out, progress).awaitTermination()
+    # Lands later and closes the gap between the first two pieces of a@x.
+    land(spark, landing, [line("a@x", "00:40:00"), line("a@x", "01:00:00")])
+    S.start_session_pieces(spark, landing, out, progress).awaitTermination()
+    found = S.sessions(spark, out)
+    day = dt.datetime(2025, 1, 6)
+    assert sorted(map(tuple, found.collect())) == [
+        ("a@x", day.replace(minute=10), day.replace(hour=1, minute=20), 4),
+        ("b@x", day.replace(minute=10), day.replace(minute=10), 1),
+    ]
+    plan = S.sessions(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
