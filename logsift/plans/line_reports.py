@@ -171,12 +171,12 @@ def first_rows_by_id(df: DataFrame, id_col: str, n: int, buckets: int = 4096, ex
     """The ``n`` rows with the smallest ``id_col``, where rows sharing an id
     are identical copies.
 
-    No task ever sorts more than ``exact_below`` ids: one aggregate pass
-    counts rows per equal-width id bucket, the bucket where the running
-    count reaches ``n`` is found in that small histogram, every row below it
-    is taken by a filter, and the search repeats inside the cutoff bucket
-    until it holds few enough rows to order, or a single id (whose copies
-    are interchangeable).
+    Only ids are ever moved or ordered, at most ``exact_below`` in one task:
+    one aggregate pass counts rows per equal-width id bucket, the bucket
+    where the running count reaches ``n`` is found in that small histogram,
+    and the search repeats inside it until it holds few enough ids to order,
+    or a single one.  That gives the last id taken: rows below it are taken
+    by a filter, and its copies, being identical, by repeating one of them.
     """
     ids = df.select(id_col).where(F.col(id_col).isNotNull())
     bounds = ids.agg(F.min(id_col), F.max(id_col)).first()
@@ -188,11 +188,11 @@ def first_rows_by_id(df: DataFrame, id_col: str, n: int, buckets: int = 4096, ex
     while True:
         window = ids.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) <= F.lit(high)))
         if low == high:
-            pieces.append(df.where(F.col(id_col) == F.lit(low)).limit(n - taken))
+            pieces.append(_copies(df, id_col, low, n - taken))
             break
         width = (high - low) // buckets + 1
         hist = (
-            window.groupBy(F.floor((F.col(id_col) - F.lit(low)) / F.lit(width)).alias("b"))
+            window.groupBy(F.call_function("div", F.col(id_col) - F.lit(low), F.lit(width)).alias("b"))
             .agg(F.count(F.lit(1)).alias("c"))
             .orderBy("b")
             .collect()
@@ -214,8 +214,11 @@ def first_rows_by_id(df: DataFrame, id_col: str, n: int, buckets: int = 4096, ex
         taken = running
         low, high = cut_low, cut_high
         if count_in <= exact_below:
-            inside = df.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) <= F.lit(high)))
-            pieces.append(inside.orderBy(id_col).limit(n - taken))
+            inside = ids.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) <= F.lit(high)))
+            first = inside.orderBy(id_col).limit(n - taken)
+            last, copies = first.groupBy(id_col).agg(F.count(F.lit(1))).orderBy(F.desc(id_col)).first()
+            pieces.append(df.where((F.col(id_col) >= F.lit(low)) & (F.col(id_col) < F.lit(last))))
+            pieces.append(_copies(df, id_col, last, copies))
             break
     out = pieces[0]
     for piece in pieces[1:]:
@@ -223,6 +226,12 @@ def first_rows_by_id(df: DataFrame, id_col: str, n: int, buckets: int = 4096, ex
     return out
 
 
+def _copies(df: DataFrame, id_col: str, value: int, times: int) -> DataFrame:
+    """``times`` of the identical rows whose ``id_col`` is ``value``."""
+    row = df.where(F.col(id_col) == F.lit(value)).limit(1)
+    return row.select("*", F.explode(F.sequence(F.lit(1), F.lit(times))).alias("_copy")).select(*df.columns)
+
+
 FIRST_LINES_SAMPLE_SQL = """
 select line_id, file_path, value, received_at from access_lines order by line_id limit 1000000
 """

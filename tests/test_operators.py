@@ -194,3 +194,14 @@ def test_first_rows_by_id_matches_sort(spark):
         for exact_below in (10, 100000):
             got = sorted(r["line_id"] for r in first_rows_by_id(df, "line_id", n, buckets=8, exact_below=exact_below).collect())
             assert got == sorted(ids)[:n], (n, exact_below)
+
+
+def test_first_rows_by_id_orders_no_whole_rows(spark):
+    from logsift.plans.line_reports import first_rows_by_id
+
+    # One far id puts all others into a single bucket.
+    ids = [*range(300), 7, 7, 10**12]
+    df = spark.createDataFrame([(i, f"v{i}") for i in ids], "line_id long, value string")
+    first = first_rows_by_id(df, "line_id", 200)
+    assert sorted(map(tuple, first.collect())) == [(i, f"v{i}") for i in sorted(ids)[:200]]
+    assert "TakeOrdered" not in first._jdf.queryExecution().executedPlan().toString()
